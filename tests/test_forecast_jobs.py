@@ -1,0 +1,17 @@
+import pytest
+
+from planprep.jobs import forecast, sql_text
+from tests.conftest import assert_same_rows, duck
+
+SPLITS = ["forecast_disaggregate_week_monday", "forecast_disaggregate_week",
+          "forecast_disaggregate_day", "forecast_disaggregate_month"]
+
+
+@pytest.mark.parametrize("name", SPLITS)
+def test_split_matches_sql(spark, sf001, name):
+    assert_same_rows(getattr(forecast, name)(spark, sf001), duck(sf001, sql_text(name)))
+
+
+@pytest.mark.parametrize("name", SPLITS)
+def test_split_matches_sql_on_odd_rows(spark, odd, name):
+    assert_same_rows(getattr(forecast, name)(spark, odd), duck(odd, sql_text(name)))
