@@ -84,6 +84,8 @@ ISSUE_DDL = (
     "INPUT_COLUMN STRING, INPUT_TABLE STRING, INPUT_VALUE DOUBLE, WARNING_TYPE STRING, WARNING STRING"
 )
 
+ISSUE_COLUMNS = tuple(part.strip().split(" ")[0] for part in ISSUE_DDL.split(","))
+
 
 def schema_of(name: str) -> StructType | None:
     """The declared schema of a known table, or None for an unknown one."""
