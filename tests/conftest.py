@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import os
 import tempfile
+from datetime import timezone
 
 import duckdb
 import pandas as pd
@@ -67,6 +68,8 @@ def _norm(v):
         return (1, f"{v:.9g}")
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
+    if getattr(v, "tzinfo", None) is not None:
+        v = v.astimezone(timezone.utc).replace(tzinfo=None)
     if hasattr(v, "isoformat"):
         s = v.isoformat()
         return (1, s[:10] if s.endswith("T00:00:00") else s)
