@@ -5,8 +5,9 @@ import os
 import tempfile
 from datetime import timezone
 
+from decimal import Decimal
+
 import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -47,14 +48,31 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
-def duck(folder: str, sql: str) -> pd.DataFrame:
+class Rows:
+    """A result as column names and Python row tuples (no pandas, so dates
+    such as year 5999 survive)."""
+
+    def __init__(self, columns, rows):
+        self.columns = list(columns)
+        self.rows = [tuple(r) for r in rows]
+
+    def __len__(self):
+        return len(self.rows)
+
+
+def duck(folder: str, sql: str) -> Rows:
     """Run ``sql`` in DuckDB with every Parquet table of ``folder`` as a view."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for f in sorted(os.listdir(folder)):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(folder, f)}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    return Rows([d[0] for d in cur.description], cur.fetchall())
+
+
+def spark_rows(df) -> Rows:
+    return Rows(df.columns, [tuple(r) for r in df.collect()])
 
 
 def _norm(v):
@@ -66,8 +84,8 @@ def _norm(v):
         if v.is_integer() and abs(v) < 2**53:
             return (1, str(int(v)))
         return (1, f"{v:.9g}")
-    if isinstance(v, pd.Timestamp):
-        v = v.to_pydatetime()
+    if isinstance(v, Decimal):
+        return _norm(float(v))
     if getattr(v, "tzinfo", None) is not None:
         v = v.astimezone(timezone.utc).replace(tzinfo=None)
     if hasattr(v, "isoformat"):
@@ -76,24 +94,18 @@ def _norm(v):
     return (1, str(v))
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    out = []
-    for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, str) and not hasattr(x, "__len__") and pd.isna(x))
-                               else x) for x in rec))
-    return sorted(out)
-
-
-def assert_same_rows(spark_df, expected: pd.DataFrame, ordered: bool = False) -> None:
-    """Multiset equality of a Spark result and a pandas frame, by column name."""
-    got = spark_df.toPandas()
-    cols = list(got.columns)
-    assert sorted(cols) == sorted(expected.columns), (cols, list(expected.columns))
-    if ordered:
-        g = [tuple(_norm(None if pd.isna(x) else x) for x in r) for r in got[cols].itertuples(index=False, name=None)]
-        e = [tuple(_norm(None if pd.isna(x) else x) for x in r) for r in expected[cols].itertuples(index=False, name=None)]
-        assert g == e
-        return
-    g, e = rows_of(got, cols), rows_of(expected, cols)
+def normalized(result: Rows, columns: list[str]) -> list[tuple]:
+    idx = [result.columns.index(c) for c in columns]
+    return [tuple(_norm(r[i]) for i in idx) for r in result.rows]
+
+
+def assert_same_rows(spark_df, expected: Rows, ordered: bool = False) -> None:
+    """Multiset (or, with ``ordered``, sequence) equality of a Spark result
+    and expected rows, matching columns by name."""
+    got = spark_rows(spark_df)
+    assert sorted(got.columns) == sorted(expected.columns), (got.columns, expected.columns)
+    g, e = normalized(got, got.columns), normalized(expected, got.columns)
     assert len(g) == len(e), (len(g), len(e))
+    if not ordered:
+        g, e = sorted(g), sorted(e)
     assert g == e
