@@ -146,41 +146,89 @@ def plan_pairs(columns: dict[str, Sequence[str]], pairs: Sequence[tuple[str, str
     return out
 
 
-def cross_consistency(tables: dict[str, DataFrame], pairs: Sequence[Pair]) -> DataFrame | None:
-    """Orphan keys for many ordered pairs in one grouped union per key set.
+@dataclass(frozen=True)
+class KeySet:
+    """Ordered pairs that share one key set, with a bit per table."""
+    label: str
+    keys: tuple[str, ...]
+    bits: dict
+    pairs: tuple[Pair, ...]
 
-    Pairs with the same key columns share one aggregation: every table that
-    takes part contributes its keys once, tagged with its own bit, and each
-    group's mask tells at once which ordered pairs it is an orphan for.  Seven
-    tables and 42 pairs thus cost one shuffle per distinct key set rather
-    than one join per pair.  Returns None when no pair has keys.
-    """
-    by_keys: dict[frozenset, list[Pair]] = {}
+
+def plan_key_sets(pairs: Sequence[Pair]) -> list[KeySet]:
+    groups: dict[frozenset, list[Pair]] = {}
     for p in pairs:
-        by_keys.setdefault(frozenset(p.keys), []).append(p)
-    results = []
-    for keyset, group in by_keys.items():
-        keys = list(group[0].keys)
-        names = []
+        groups.setdefault(frozenset(p.keys), []).append(p)
+    out = []
+    for i, group in enumerate(groups.values()):
+        names: list[str] = []
         for p in group:
             for n in (p.a, p.b):
                 if n not in names:
                     names.append(n)
-        bit = {n: 1 << i for i, n in enumerate(names)}
-        present = key_presence([(tables[n], bit[n]) for n in names], keys)
-        m = F.col("__mask")
-        labels = F.array(*[F.struct(F.lit(bit[p.a]).cast("long").alias("a"),
-                                    F.lit(bit[p.b]).cast("long").alias("b"),
-                                    F.lit(f"{p.a} && {p.b}").alias("INPUT_TABLE"),
-                                    F.lit(f"IDs from {p.a} not found in {p.b}").alias("WARNING"))
-                           for p in group])
-        hits = F.filter(labels, lambda x: ((m.bitwiseAND(x["a"])) != 0) & ((m.bitwiseAND(x["b"])) == 0))
-        out = (present.where(m.isNotNull())
-               .select(*keys, F.explode(hits).alias("__p"))
-               .select(*keys, F.col("__p.INPUT_TABLE").alias("INPUT_TABLE"),
-                       F.lit(CROSS).alias("WARNING_TYPE"), F.col("__p.WARNING").alias("WARNING")))
-        results.append(out)
-    return union_all(results) if results else None
+        out.append(KeySet(f"k{i}", group[0].keys, {n: 1 << j for j, n in enumerate(names)}, tuple(group)))
+    return out
+
+
+def all_keys(key_sets: Sequence[KeySet]) -> list[str]:
+    keys: list[str] = []
+    for ks in key_sets:
+        keys += [k for k in ks.keys if k not in keys]
+    return keys
+
+
+def presence_events(tables: dict[str, DataFrame], key_sets: Sequence[KeySet]) -> DataFrame:
+    """One row per table row and key set it takes part in: the key set's
+    label, the key columns (null where the key set lacks one) and the
+    table's bit.  Works on batch and streaming frames alike."""
+    cols = all_keys(key_sets)
+    parts = []
+    for ks in key_sets:
+        for name, bit in ks.bits.items():
+            parts.append(tables[name].select(
+                F.lit(ks.label).alias("__keyset"),
+                *[(F.col(c) if c in ks.keys else F.lit(None)).cast("long").alias(c) for c in cols],
+                F.lit(bit).cast("long").alias("__bit")))
+    return union_all(parts)
+
+
+def presence_of(events: DataFrame, key_sets: Sequence[KeySet]) -> DataFrame:
+    return events.groupBy("__keyset", *all_keys(key_sets)).agg(F.bit_or("__bit").alias("__mask"))
+
+
+def orphans_from_presence(presence: DataFrame, key_sets: Sequence[KeySet]) -> DataFrame:
+    """Explode each key combination into the ordered pairs it is an orphan
+    for: present in the pair's first table, absent from its second."""
+    m = F.col("__mask")
+    labels = None
+    for ks in key_sets:
+        arr = F.array(*[F.struct(F.lit(ks.bits[p.a]).cast("long").alias("a"),
+                                 F.lit(ks.bits[p.b]).cast("long").alias("b"),
+                                 F.lit(f"{p.a} && {p.b}").alias("INPUT_TABLE"),
+                                 F.lit(f"IDs from {p.a} not found in {p.b}").alias("WARNING"))
+                        for p in ks.pairs])
+        cond = F.col("__keyset") == F.lit(ks.label)
+        labels = F.when(cond, arr) if labels is None else labels.when(cond, arr)
+    hits = F.filter(labels, lambda x: (m.bitwiseAND(x["a"]) != 0) & (m.bitwiseAND(x["b"]) == 0))
+    cols = all_keys(key_sets)
+    return (presence.select(*cols, F.explode(hits).alias("__p"))
+            .select(*cols, F.col("__p.INPUT_TABLE").alias("INPUT_TABLE"),
+                    F.lit(CROSS).alias("WARNING_TYPE"), F.col("__p.WARNING").alias("WARNING")))
+
+
+def cross_consistency(tables: dict[str, DataFrame], pairs: Sequence[Pair]) -> DataFrame | None:
+    """Orphan keys for many ordered pairs in one grouped union.
+
+    Every table contributes its keys once per key set it takes part in,
+    tagged with the key set and its own bit; one aggregation over all key
+    sets gives each key combination's presence mask, which tells at once
+    which ordered pairs it is an orphan for.  Seven tables and 42 pairs cost
+    one shuffle, not one join per pair.  Returns None when no pair has keys.
+    """
+    if not pairs:
+        return None
+    key_sets = plan_key_sets(pairs)
+    return orphans_from_presence(presence_of(presence_events(tables, key_sets), key_sets), key_sets)
 
 
 # ---------------------------------------------------------------- time checks
