@@ -2,30 +2,18 @@
 
 Stateless checks (value range, the forecast split) run unchanged on a
 streaming frame and append to a file sink, which the checkpoint makes
-exactly-once.  Stateful ones keep their state in Spark's state store:
-streaming aggregations for counts and key presence, and
-``applyInPandasWithState`` for the per-series set of distinct days.
+exactly-once.  Stateful ones are streaming aggregations that keep their
+state in Spark's state store (counts, first stamps, sets of days, key
+presence masks), all evaluated in the JVM.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-# The state function below is shipped to Python workers by value, so the
-# workers need only pandas and numpy, not this package on their path.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SERIES = ("PRODUCT_ID", "LOCATION_ID")
 PERIOD_COUNTS_SCHEMA = "PRODUCT_ID BIGINT, LOCATION_ID BIGINT, PERIOD_COUNT BIGINT, ROW_COUNT BIGINT"
-_DAYS_STATE = "DAYS ARRAY<INT>, ROWS BIGINT"
 
 
 def orphan_ids(stream: DataFrame, dimension: DataFrame, key: str = "PRODUCT_ID",
@@ -43,32 +31,15 @@ def orphan_ids(stream: DataFrame, dimension: DataFrame, key: str = "PRODUCT_ID",
             .agg(F.count(F.lit(1)).alias("ROW_COUNT"), F.min(stamp).alias("FIRST_MODIFIED_DTTM")))
 
 
-def _update_days(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        days_list, rows = state.get
-        days = np.asarray(days_list if days_list is not None else [], dtype=np.int32)
-    else:
-        days, rows = np.empty(0, dtype=np.int32), 0
-    for pdf in frames:
-        rows += len(pdf)
-        new = pdf["__day"].dropna().to_numpy(dtype=np.int64).astype(np.int32)
-        if len(new):
-            days = np.union1d(days, new)
-    state.update((days.tolist(), int(rows)))
-    yield pd.DataFrame({"PRODUCT_ID": [key[0]], "LOCATION_ID": [key[1]],
-                        "PERIOD_COUNT": [len(days)], "ROW_COUNT": [int(rows)]})
-
-
 def period_counts(stream: DataFrame, date: str = "PERIOD_DT") -> DataFrame:
-    """Per (product, location) with both set: distinct non-null days and rows.
+    """Per (product, location) with both set: rows and distinct non-null days.
 
-    The state of a series is its sorted array of day numbers (bounded by the
-    calendar, not by the rows) and its row count; each micro-batch's rows of
-    a series arrive as a stream of Arrow batches, so a hot series is never
-    held in memory whole.  Late rows are counted whenever they arrive.
-    Output mode ``update``: a series' row carries its full current counts.
+    A streaming aggregation whose state per series is its row count and its
+    set of distinct days (bounded by the calendar, not by the rows; partial
+    sets are merged before the shuffle).  Late rows are counted whenever they
+    arrive.  Output mode ``update``: a series' row carries its full counts.
     """
-    rows = (stream.where(F.col("PRODUCT_ID").isNotNull() & F.col("LOCATION_ID").isNotNull())
-            .select(*SERIES, F.datediff(F.col(date), F.lit("1970-01-01").cast("date")).alias("__day")))
-    return rows.groupBy(*SERIES).applyInPandasWithState(
-        _update_days, PERIOD_COUNTS_SCHEMA, _DAYS_STATE, "update", GroupStateTimeout.NoTimeout)
+    series = (stream.where(F.col("PRODUCT_ID").isNotNull() & F.col("LOCATION_ID").isNotNull())
+              .groupBy(*SERIES)
+              .agg(F.count(F.lit(1)).alias("ROW_COUNT"), F.collect_set(F.col(date)).alias("__days")))
+    return series.select(*SERIES, F.size("__days").cast("long").alias("PERIOD_COUNT"), "ROW_COUNT")
