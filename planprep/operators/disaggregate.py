@@ -166,17 +166,16 @@ def split_profile(original: DataFrame, split: DataFrame, required: Sequence[str]
     expansion factor, output date range and ordering."""
     types = dict(original.dtypes)
     schema_ok = all(c in types for c in required) and types.get(start) == "date" and types.get(end) == "date"
-    ins = original.agg(F.count(F.lit(1)).alias("ROWS_IN"),
-                       F.count_if(~F.coalesce(valid_interval(start, end), F.lit(False))).alias("ROWS_REJECTED"),
-                       F.lit(1).alias("__k"))
-    outs = split.agg(F.count(F.lit(1)).alias("ROWS_OUT"),
-                     F.min(start).alias("MIN_PERIOD_DT"), F.max(end).alias("MAX_PERIOD_END_DT"),
-                     F.coalesce(F.bool_and(F.col(start) <= F.col(end)), F.lit(True)).alias("ALL_ORDERED"),
-                     F.lit(1).alias("__k"))
-    # Both sides are global aggregates of exactly one row each.
-    joined = ins.join(outs, "__k")
-    return joined.select(
-        F.lit(schema_ok).alias("SCHEMA_OK"), "ROWS_IN", "ROWS_REJECTED", "ROWS_OUT",
-        F.try_divide(F.col("ROWS_OUT").cast("double"),
-                     (F.col("ROWS_IN") - F.col("ROWS_REJECTED")).cast("double")).alias("EXPANSION"),
-        "MIN_PERIOD_DT", "MAX_PERIOD_END_DT", "ALL_ORDERED")
+    ins = original.agg(F.count(F.lit(1)).alias("n"),
+                       F.count_if(~F.coalesce(valid_interval(start, end), F.lit(False))).alias("r"))
+    outs = split.agg(F.count(F.lit(1)).alias("n"), F.min(start).alias("lo"), F.max(end).alias("hi"),
+                     F.coalesce(F.bool_and(F.col(start) <= F.col(end)), F.lit(True)).alias("ok"))
+    # Each figure is a scalar subquery over a global aggregate.
+    rows_in, rejected = ins.select("n").scalar(), ins.select("r").scalar()
+    rows_out = outs.select("n").scalar()
+    return original.sparkSession.range(1).select(
+        F.lit(schema_ok).alias("SCHEMA_OK"), rows_in.alias("ROWS_IN"), rejected.alias("ROWS_REJECTED"),
+        rows_out.alias("ROWS_OUT"),
+        F.try_divide(rows_out.cast("double"), (rows_in - rejected).cast("double")).alias("EXPANSION"),
+        outs.select("lo").scalar().alias("MIN_PERIOD_DT"), outs.select("hi").scalar().alias("MAX_PERIOD_END_DT"),
+        outs.select("ok").scalar().alias("ALL_ORDERED"))

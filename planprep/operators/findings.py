@@ -350,19 +350,18 @@ def time_cross_consistency(a: DataFrame, b: DataFrame, a_name: str, b_name: str,
         return None
     cols = keys.all
     presence = gap_presence(a, b, cols)
-    stats = gap_share(presence).withColumn("__pair", F.lit(1))
-    gaps = presence.where(F.col("__mask") == 1).select(*cols, F.lit(1).alias("__pair"))
+    stats = gap_share(presence)
+    # The pair's totals are scalar subqueries: computed once (their exchange
+    # is the one the gap rows reuse) and read by every task as a value.
+    gap_n, total_n = stats.select("GAP_KEYS").scalar(), stats.select("TOTAL_KEYS").scalar()
     th = float(threshold)
-    # ``stats`` is a global aggregate (one row); the join on the constant pair
-    # tag attaches it to every gap row from a broadcast.
-    gated = (gaps.join(F.broadcast(stats), "__pair")
-             .where(_exceeds(F.col("GAP_KEYS"), F.col("TOTAL_KEYS"), th))
+    gated = (presence.where((F.col("__mask") == 1) & _exceeds(gap_n, total_n, th))
              .select(*cols,
                      F.lit(f"{a_name} && {b_name}").alias("INPUT_TABLE"),
                      F.lit(th).alias("INPUT_VALUE"),
                      F.lit(TIME_CROSS).alias("WARNING_TYPE"),
-                     F.concat(F.col("GAP_KEYS").cast("string"), F.lit(" records ("),
-                              tenths_half_up(F.col("GAP_KEYS"), F.col("TOTAL_KEYS")),
+                     F.concat(gap_n.cast("string"), F.lit(" records ("),
+                              tenths_half_up(gap_n, total_n),
                               F.lit(f"%) from {a_name} missing in {b_name}")).alias("WARNING")))
     th_periods = int(th) if th.is_integer() else th
     rare = (rare_keys(a, keys.ids, keys.dates[0], th_periods)
