@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from planprep.functions.periods import ALL_WEEK_STARTS, CALENDAR_LEVELS, period_end, period_start
 from planprep.operators import disaggregate as dis
+from planprep.operators.life_cycle import apply_life_cycle, life_cycle_steps
 from planprep.session import run_folder
 from planprep.sources.schemas import schema_of
 from planprep.sources.tables import TableSet
@@ -148,3 +149,25 @@ def forecast_rejected_rows(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{run_folder(spark, 'forecast_rejected')}/quarantine"
     dis.rejected_rows(_forecast(spark, folder)).write.parquet(out)
     return spark.read.parquet(out)
+
+
+# Life-cycle tables and how they attach to the forecast's hierarchy columns:
+# table -> (forecast column, entity id column, successor column).
+LIFE_CYCLES = {
+    "in_product_life": ("PRODUCT_LVL_ID6", "PRODUCT_ID", "PRODUCT_SUCCESSOR_ID"),
+    "in_location_life": ("LOCATION_LVL_ID6", "LOCATION_ID", "LOCATION_SUCCESSOR_ID"),
+    "in_customer_life": ("CUSTOMER_LVL_ID4", "CUSTOMER_ID", "CUSTOMER_SUCCESSOR_ID"),
+}
+
+
+def life_cycle_adjustment(spark: SparkSession, folder: str) -> DataFrame:
+    """The Monday-week split with product, location and customer life cycles
+    applied in that order (successor shares move volume, closures drop it).
+
+    A dimension without a life-cycle table in the folder passes through.
+    """
+    tables = TableSet(spark, folder)
+    out = _split_job(spark, folder, "W.2")
+    for life, entity, life_entity, successor in life_cycle_steps(tables, LIFE_CYCLES):
+        out = apply_life_cycle(out, life, entity, life_entity, successor)
+    return out

@@ -213,3 +213,18 @@ def test_upsert_is_order_free_and_idempotent(spark):
     again = merge_versions(merge_versions(state, df), late_old)
     assert sorted(tuple(r) for r in visible(again).collect()) == sorted(tuple(r) for r in visible(state).collect())
     assert [r.ORDER_QTY for r in visible(state).collect()] == [6.0]
+
+
+def test_life_cycle_moves_shares_and_closes(spark):
+    from planprep.operators.life_cycle import apply_life_cycle
+
+    pieces = forecast_rows(spark, [(D(2015, 1, 5), D(2015, 1, 11), 10.0), (D(2015, 1, 12), D(2015, 1, 18), 10.0),
+                                   (D(2015, 1, 19), D(2015, 1, 25), 10.0)])
+    life = spark.createDataFrame(
+        [(1, D(2015, 1, 12), D(2015, 1, 18), 9, 0.25, "re-branding"),
+         (1, D(2015, 1, 19), None, None, None, "End-of-life")],
+        "PRODUCT_ID BIGINT, PERIOD_START_DT DATE, PERIOD_END_DT DATE, PRODUCT_SUCCESSOR_ID BIGINT, "
+        "RELATION_SHARE DOUBLE, PERIOD_TYPE STRING")
+    out = apply_life_cycle(pieces, life, "PRODUCT_LVL_ID6", "PRODUCT_ID", "PRODUCT_SUCCESSOR_ID")
+    got = sorted((r.PERIOD_DT.day, r.PRODUCT_LVL_ID6, r.VF_FORECAST_VALUE) for r in out.collect())
+    assert got == [(5, 1, 10.0), (12, 1, 7.5), (12, 9, 2.5)]
