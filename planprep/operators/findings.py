@@ -350,12 +350,15 @@ def time_cross_consistency(a: DataFrame, b: DataFrame, a_name: str, b_name: str,
         return None
     cols = keys.all
     presence = gap_presence(a, b, cols)
-    stats = gap_share(presence)
-    # The pair's totals are scalar subqueries: computed once (their exchange
-    # is the one the gap rows reuse) and read by every task as a value.
-    gap_n, total_n = stats.select("GAP_KEYS").scalar(), stats.select("TOTAL_KEYS").scalar()
+    # The pair's totals are one scalar subquery (a global aggregate over the
+    # same presence table, whose exchange the gap rows reuse), attached once
+    # and read by every task as a value; no join.
+    totals = gap_share(presence).select(F.struct("GAP_KEYS", "TOTAL_KEYS")).scalar()
     th = float(threshold)
-    gated = (presence.where((F.col("__mask") == 1) & _exceeds(gap_n, total_n, th))
+    gap_n, total_n = F.col("__totals.GAP_KEYS"), F.col("__totals.TOTAL_KEYS")
+    gated = (presence.where(F.col("__mask") == 1)
+             .withColumn("__totals", totals)
+             .where(_exceeds(gap_n, total_n, th))
              .select(*cols,
                      F.lit(f"{a_name} && {b_name}").alias("INPUT_TABLE"),
                      F.lit(th).alias("INPUT_VALUE"),
@@ -381,31 +384,28 @@ def uncovered_dates(facts: DataFrame, intervals: DataFrame, ids: Sequence[str],
     covers (``start <= date <= end``; a null end is open; a null start or an
     inverted interval covers nothing).
 
-    Computed as a sweep instead of a range join: each interval becomes a +1
-    event on its start day and a -1 event the day after its end; events are
-    summed per (ids, day) and merged with the distinct fact days, and a
-    running sum over each id's days says how many intervals are open on that
-    day.  Every stage is bounded by the number of distinct days per id, never
-    by how many intervals or fact rows one id holds, so a hot product or an
+    Computed as a sweep instead of a range join.  Each interval becomes a +1
+    event on its start day and a -1 event the day after its end; fact days,
+    start events and end events are grouped together by (ids, day), so each
+    day carries its net change and whether a fact falls on it; a running sum
+    over each id's days then counts the intervals open on that day.  Both
+    shuffles (by id and day, then by id) carry at most one row per distinct
+    day of an id, never one per interval or fact row, so a hot product or an
     id with thousands of overlapping intervals costs no pairwise comparisons.
     """
     ids = list(ids)
-    d = "__day"
+    d, delta, fact = "__day", "__delta", "__fact"
     fact_days = (facts.where(F.col(date).isNotNull())
-                 .select(*ids, F.col(date).alias(d))
-                 .distinct()
-                 .select(*ids, d, F.lit(0).cast("long").alias("__delta"), F.lit(1).alias("__fact")))
+                 .select(*ids, F.col(date).alias(d), F.lit(0).cast("long").alias(delta), F.lit(1).alias(fact)))
     ok = F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(start) <= F.col(end)))
     valid = intervals.where(ok)
-    events = (valid.select(*ids, F.col(start).alias(d), F.lit(1).cast("long").alias("__delta"))
-              .unionByName(valid.where(F.col(end).isNotNull())
-                           .select(*ids, F.date_add(F.col(end), 1).alias(d),
-                                   F.lit(-1).cast("long").alias("__delta")))
-              .groupBy(*ids, d).agg(F.sum("__delta").alias("__delta"))
-              .where(F.col("__delta") != 0)
-              .withColumn("__fact", F.lit(0)))
-    w = (Window.partitionBy(*ids).orderBy(F.col(d), F.col("__fact"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    swept = fact_days.unionByName(events).withColumn("__open", F.sum("__delta").over(w))
-    return (swept.where((F.col("__fact") == 1) & (F.col("__open") <= 0))
+    starts = valid.select(*ids, F.col(start).alias(d), F.lit(1).cast("long").alias(delta), F.lit(0).alias(fact))
+    ends = (valid.where(F.col(end).isNotNull())
+            .select(*ids, F.date_add(F.col(end), 1).alias(d), F.lit(-1).cast("long").alias(delta),
+                    F.lit(0).alias(fact)))
+    days = (fact_days.unionByName(starts).unionByName(ends)
+            .groupBy(*ids, d).agg(F.sum(delta).alias(delta), F.max(fact).alias(fact)))
+    w = Window.partitionBy(*ids).orderBy(d).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = days.withColumn("__open", F.sum(delta).over(w))
+    return (swept.where((F.col(fact) == 1) & (F.col("__open") <= 0))
             .select(*ids, F.col(d).alias(out_date)))
