@@ -98,8 +98,8 @@ class TableSet:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV folder or file with a declared schema.
 
-    Only the empty field is null; quoted fields may hold commas, quotes
-    (doubled) and line breaks.
+    The empty field is null (so is an empty string); quoted fields may hold
+    commas, quotes (doubled) and line breaks.
     """
     return (spark.read.schema(schema)
             .option("header", True)
