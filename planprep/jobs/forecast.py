@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from planprep.functions.periods import ALL_WEEK_STARTS, CALENDAR_LEVELS, period_end, period_start
@@ -52,10 +52,15 @@ def forecast_disaggregate_week_monday(spark: SparkSession, folder: str) -> DataF
     """
     df = _forecast(spark, folder)
     check_forecast_schema(df)
-    rejected = dis.rejected_rows(df).count()
-    log.info("forecast split to W.2: %d input rows rejected", rejected)
+    # The input and rejected counts are observed while the split is written:
+    # one pass over the forecast, no separate counting job.
+    seen = Observation("forecast_split")
+    counted = df.observe(seen, F.count(F.lit(1)).alias("rows_in"),
+                         F.count_if(~F.coalesce(dis.valid_interval(), F.lit(False))).alias("rejected"))
     out = f"{run_folder(spark, 'forecast_week_monday')}/acc_agg_hybrid_forecast"
-    dis.disaggregate(df, "W.2").write.parquet(out)
+    dis.disaggregate(counted, "W.2").write.parquet(out)
+    metrics = seen.get
+    log.info("forecast split to W.2: %d input rows, %d rejected", metrics["rows_in"], metrics["rejected"])
     return spark.read.parquet(out)
 
 

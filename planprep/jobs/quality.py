@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from itertools import permutations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from planprep.functions.roles import shared_id_columns
@@ -26,7 +26,14 @@ from planprep.plans.suite import (
 from planprep.session import run_folder
 from planprep.sources.schemas import issue_schema
 from planprep.sources.tables import TableSet, read_csv, write_csv
-from planprep.sources.typed import hierarchy_typed, promo_typed, promo_unparsed_counts
+from planprep.functions.text import parse_day_month_year, parse_stamp
+from planprep.sources.typed import (
+    PROMO_DATES,
+    PROMO_STAMPS,
+    hierarchy_typed,
+    promo_typed,
+    promo_unparsed_counts,
+)
 
 log = logging.getLogger(__name__)
 
@@ -419,11 +426,23 @@ def multiset_difference(a: DataFrame, b: DataFrame) -> int:
 # ---------------------------------------------------------------- loads
 
 def promo_typed_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Promo rows with dates and stamps parsed; unparsable text logged."""
+    """Promo rows with dates and stamps parsed, written as a typed table.
+
+    The count of non-null texts that fail to parse is observed per column
+    while the table is written (one pass) and logged; the rows are kept with
+    null dates.
+    """
     raw = _tables(spark, folder).read("in_promo")
-    for r in promo_unparsed_counts(raw).collect():
-        log.info("in_promo.%s: %d values do not parse", r["COLUMN_NAME"], r["UNPARSED"])
-    return promo_typed(raw)
+    seen = Observation("promo_parse")
+    parsers = {c: parse_day_month_year for c in PROMO_DATES}
+    parsers.update({c: parse_stamp for c in PROMO_STAMPS})
+    observed = raw.observe(seen, *[F.count_if(F.col(c).isNotNull() & parse(F.col(c)).isNull()).alias(c)
+                                   for c, parse in parsers.items()])
+    out = f"{run_folder(spark, 'promo_typed_load')}/in_promo_typed"
+    promo_typed(observed).write.parquet(out)
+    for column, bad in seen.get.items():
+        log.info("in_promo.%s: %d values do not parse", column, bad)
+    return spark.read.parquet(out)
 
 
 def promo_date_parse_report(spark: SparkSession, folder: str) -> DataFrame:
