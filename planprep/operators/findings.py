@@ -348,15 +348,28 @@ def time_cross_consistency(a: DataFrame, b: DataFrame, a_name: str, b_name: str,
     keys = keys or time_keys(a.columns, b.columns)
     if keys is None:
         return None
+    return time_findings(gap_presence(a, b, keys.all), keys, a_name, b_name, threshold)
+
+
+def time_findings(presence: DataFrame, keys: TimeKeys, a_name: str, b_name: str,
+                  threshold: float) -> DataFrame:
+    """Time cross-consistency findings from a presence table of the pair's
+    distinct (ids, dates) with side bits (1 for ``a``, 2 for ``b``).
+
+    Both finding kinds read the one presence aggregation: gap rows are its
+    ``a``-only rows, rare ids are counted over its ``a`` rows (already one row
+    per distinct id and date), so the pair costs a single shuffle of keys
+    plus a small one by id.
+    """
     cols = keys.all
-    presence = gap_presence(a, b, cols)
+    m = F.col("__mask")
     # The pair's totals are one scalar subquery (a global aggregate over the
     # same presence table, whose exchange the gap rows reuse), attached once
     # and read by every task as a value; no join.
     totals = gap_share(presence).select(F.struct("GAP_KEYS", "TOTAL_KEYS")).scalar()
     th = float(threshold)
     gap_n, total_n = F.col("__totals.GAP_KEYS"), F.col("__totals.TOTAL_KEYS")
-    gated = (presence.where(F.col("__mask") == 1)
+    gated = (presence.where(m == 1)
              .withColumn("__totals", totals)
              .where(_exceeds(gap_n, total_n, th))
              .select(*cols,
@@ -367,7 +380,8 @@ def time_cross_consistency(a: DataFrame, b: DataFrame, a_name: str, b_name: str,
                               tenths_half_up(gap_n, total_n),
                               F.lit(f"%) from {a_name} missing in {b_name}")).alias("WARNING")))
     th_periods = int(th) if th.is_integer() else th
-    rare = (rare_keys(a, keys.ids, keys.dates[0], th_periods)
+    a_rows = presence.where(m.bitwiseAND(F.lit(1)) != 0)
+    rare = (rare_keys(a_rows, keys.ids, keys.dates[0], th_periods)
             .select(*keys.ids,
                     F.lit(f"{a_name}").alias("INPUT_TABLE"),
                     F.lit(th).alias("INPUT_VALUE"),
