@@ -38,7 +38,6 @@ from planprep.sources.typed import (
 log = logging.getLogger(__name__)
 
 RULE_CLIENT = "north_cpg"
-KEYS_OUT = list(DIMENSION_IDS) + ["INPUT_TABLE", "WARNING_TYPE", "WARNING"]
 
 
 def _tables(spark: SparkSession, folder: str) -> TableSet:

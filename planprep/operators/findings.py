@@ -24,7 +24,6 @@ from planprep.functions.text import number_text, tenths_half_up, two_decimals
 VAL_RANGE = "val_range"
 CROSS = "cross_consistency"
 TIME_CROSS = "time_cross_consistency"
-TAGS = ("INPUT_COLUMN", "INPUT_TABLE", "INPUT_VALUE", "WARNING_TYPE", "WARNING")
 
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:

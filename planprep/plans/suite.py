@@ -160,19 +160,13 @@ def findings_of(rules: Sequence[Rule], tables: TableSet) -> list[DataFrame]:
         cross = fnd.cross_consistency({n: t(n) for n in names}, pairs)
         if cross is not None:
             out.append(cross)
+    out += _time_gap_findings([r for r in rules if r.check_name == TIME_GAPS], t)
     for r in rules:
         if r.check_name == TIME_CROSS:
             found = fnd.time_cross_consistency(t(r.input_table), t(r.other_table), r.input_table,
                                                r.other_table, float(r.threshold))
             if found is not None:
                 out.append(found)
-        elif r.check_name == TIME_GAPS:
-            ids = list(r.keys)
-            a = t(r.input_table).select(*ids, F.col(r.date).alias("PERIOD_DT"))
-            b = t(r.other_table).select(*ids, F.col(r.other_date).alias("PERIOD_DT"))
-            gaps = fnd.time_gaps(a, b, ids + ["PERIOD_DT"])
-            out.append(_dated(gaps, r.input_table, r.other_table,
-                              f"Dates from {r.input_table} missing in {r.other_table}"))
         elif r.check_name == COVERAGE:
             ids = list(r.keys)
             gaps = fnd.uncovered_dates(t(r.input_table), t(r.other_table), ids, r.date,
@@ -182,6 +176,34 @@ def findings_of(rules: Sequence[Rule], tables: TableSet) -> list[DataFrame]:
     return out
 
 
+def _time_gap_findings(rules: Sequence[Rule], t) -> list[DataFrame]:
+    """Dated keys of one table missing from another.  A rule and its
+    reverse share one presence aggregation: keys only in the first table are
+    one direction's gaps, keys only in the second the other's."""
+    out, done = [], set()
+    for i, r in enumerate(rules):
+        if i in done:
+            continue
+        done.add(i)
+        ids = list(r.keys)
+        cols = ids + ["PERIOD_DT"]
+        a = t(r.input_table).select(*ids, F.col(r.date).alias("PERIOD_DT"))
+        b = t(r.other_table).select(*ids, F.col(r.other_date).alias("PERIOD_DT"))
+        presence = fnd.gap_presence(a, b, cols)
+        directions = [(r, 1)]
+        for j, q in enumerate(rules):
+            if (j not in done and q.input_table == r.other_table and q.other_table == r.input_table
+                    and tuple(q.keys) == tuple(r.keys) and q.date == r.other_date and q.other_date == r.date):
+                directions.append((q, 2))
+                done.add(j)
+                break
+        for rule, only in directions:
+            gaps = presence.where(F.col("__mask") == only).select(*cols)
+            out.append(_dated(gaps, rule.input_table, rule.other_table,
+                              f"Dates from {rule.input_table} missing in {rule.other_table}"))
+    return out
+
+
 @dataclass
 class SuiteResult:
     issues: DataFrame
