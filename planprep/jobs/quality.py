@@ -24,8 +24,8 @@ from planprep.plans.suite import (
     write_issue_table,
 )
 from planprep.session import run_folder
-from planprep.sources.schemas import issue_schema
-from planprep.sources.tables import TableSet, read_csv, write_csv
+from planprep.sources.schemas import REQUIRED_TABLES, issue_schema
+from planprep.sources.tables import TableSet, ensure_tables, read_csv, write_csv
 from planprep.functions.text import parse_day_month_year, parse_stamp
 from planprep.sources.typed import (
     PROMO_DATES,
@@ -463,3 +463,11 @@ def sell_out_upsert(spark: SparkSession, folder: str) -> DataFrame:
     state_path = f"{run_folder(spark, 'sell_out_upsert')}/sell_out_state"
     latest_versions(rows, SELL_OUT_KEYS).write.parquet(state_path)
     return visible(spark.read.parquet(state_path), SELL_OUT_KEYS)
+
+
+def required_tables_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Report which of the sixteen tables the checks rely on exist; the
+    missing ones are created empty with their declared schemas in a fresh
+    run folder (the input folder is only read)."""
+    target = run_folder(spark, "required_tables")
+    return ensure_tables(_tables(spark, folder), REQUIRED_TABLES, target).select("TABLE_NAME", "EXISTED")

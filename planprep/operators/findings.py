@@ -335,23 +335,25 @@ def rare_keys(a: DataFrame, ids: Sequence[str], date: str, max_periods: int) ->
 
 
 def time_cross_consistency(a: DataFrame, b: DataFrame, a_name: str, b_name: str,
-                           threshold: float, keys: TimeKeys | None = None) -> DataFrame | None:
+                           threshold: float, keys: TimeKeys | None = None,
+                           min_periods: float | None = None) -> DataFrame | None:
     """Gap and rare-id findings of ``a`` against ``b``.
 
     Gap rows (every distinct key combination of ``a`` that ``b`` lacks) are
     emitted only when ``100 * gaps > threshold * total``; rare-id rows (ids
-    in ``threshold`` or fewer periods of ``a``, counting ``a``'s first shared
-    date) are emitted regardless.  Returns None when the tables share no
-    product/location id or no date column.
+    in ``min_periods`` or fewer periods of ``a``, counting ``a``'s first
+    shared date; ``min_periods`` defaults to ``threshold``) are emitted
+    regardless.  Returns None when the tables share no product/location id
+    or no date column.
     """
     keys = keys or time_keys(a.columns, b.columns)
     if keys is None:
         return None
-    return time_findings(gap_presence(a, b, keys.all), keys, a_name, b_name, threshold)
+    return time_findings(gap_presence(a, b, keys.all), keys, a_name, b_name, threshold, min_periods)
 
 
 def time_findings(presence: DataFrame, keys: TimeKeys, a_name: str, b_name: str,
-                  threshold: float) -> DataFrame:
+                  threshold: float, min_periods: float | None = None) -> DataFrame:
     """Time cross-consistency findings from a presence table of the pair's
     distinct (ids, dates) with side bits (1 for ``a``, 2 for ``b``).
 
@@ -378,14 +380,15 @@ def time_findings(presence: DataFrame, keys: TimeKeys, a_name: str, b_name: str,
                      F.concat(gap_n.cast("string"), F.lit(" records ("),
                               tenths_half_up(gap_n, total_n),
                               F.lit(f"%) from {a_name} missing in {b_name}")).alias("WARNING")))
-    th_periods = int(th) if th.is_integer() else th
+    periods = th if min_periods is None else float(min_periods)
     a_rows = presence.where(m.bitwiseAND(F.lit(1)) != 0)
-    rare = (rare_keys(a_rows, keys.ids, keys.dates[0], th_periods)
+    rare = (rare_keys(a_rows, keys.ids, keys.dates[0], int(periods) if periods.is_integer() else periods)
             .select(*keys.ids,
                     F.lit(f"{a_name}").alias("INPUT_TABLE"),
                     F.lit(th).alias("INPUT_VALUE"),
                     F.lit(TIME_CROSS).alias("WARNING_TYPE"),
-                    F.lit(f"ID appears in {number_text(th)} or fewer time periods in {a_name}").alias("WARNING")))
+                    F.lit(f"ID appears in {number_text(periods)} or fewer time periods in {a_name}")
+                    .alias("WARNING")))
     return union_all([gated, rare])
 
 

@@ -213,14 +213,24 @@ class SuiteResult:
         return rule_status_frame(spark, self.statuses)
 
 
+class RuleError(ValueError):
+    """A rule that cannot run, raised by a strict suite."""
+
+
 def run_suite(spark: SparkSession, tables: TableSet, rules: Sequence[Rule],
               hierarchies: Mapping[str, str] = DEFAULT_HIERARCHIES,
-              time_level: str | None = None) -> SuiteResult:
+              time_level: str | None = None, strict: bool = False) -> SuiteResult:
     """Validate every rule, plan the ``ok`` ones and return the canonical
-    issue table (lazy) with each rule's status."""
+    issue table (lazy) with each rule's status.
+
+    With ``strict`` a rule that is not ``ok`` raises ``RuleError`` instead of
+    being reported and left out.
+    """
     statuses, planned = [], []
     for r in rules:
         st, resolved = validate(r, tables)
+        if strict and st.status != "ok":
+            raise RuleError(f"{r.check_name} on {r.input_table}: {st.status} ({st.reason})")
         statuses.append(st)
         if st.status == "ok":
             planned.append(resolved)

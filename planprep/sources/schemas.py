@@ -71,12 +71,43 @@ DDL: dict[str, str] = {
         "DEMAND_TYPE INT, ASSORTMENT_TYPE STRING, VF_FORECAST_VALUE DOUBLE, ML_FORECAST_VALUE DOUBLE, "
         "HYBRID_FORECAST_VALUE DOUBLE"
     ),
+    "in_product_attr": "PRODUCT_ID BIGINT, PRODUCT_ATTR_NAME STRING, PRODUCT_ATTR_VALUE STRING",
+    "in_location_attr": "LOCATION_ID BIGINT, LOCATION_ATTR_NAME STRING, LOCATION_ATTR_VALUE STRING",
+    "in_customer_attr": "CUSTOMER_ID BIGINT, CUSTOMER_ATTR_NAME STRING, CUSTOMER_ATTR_VALUE STRING",
+    "in_distr_channel_attr": (
+        "DISTR_CHANNEL_ID BIGINT, DISTR_CHANNEL_ATTR_NAME STRING, DISTR_CHANNEL_ATTR_VALUE STRING"
+    ),
+    # No layout is specified for promo attributes; they follow the other
+    # attribute tables.
+    "in_promo_attr": "PROMO_ID BIGINT, PROMO_ATTR_NAME STRING, PROMO_ATTR_VALUE STRING",
+    "in_product_life": (
+        "PRODUCT_ID BIGINT, LOCATION_LVL_ID BIGINT, CUSTOMER_LVL_ID BIGINT, DISTR_CHANNEL_LVL_ID BIGINT, "
+        "PERIOD_START_DT DATE, PERIOD_END_DT DATE, PRODUCT_SUCCESSOR_ID BIGINT, RELATION_SHARE DOUBLE, "
+        "PERIOD_TYPE STRING"
+    ),
+    "in_location_life": (
+        "LOCATION_ID BIGINT, CUSTOMER_LVL_ID BIGINT, PRODUCT_LVL_ID BIGINT, DISTR_CHANNEL_LVL_ID BIGINT, "
+        "PERIOD_START_DT DATE, PERIOD_END_DT DATE, LOCATION_SUCCESSOR_ID BIGINT, RELATION_SHARE DOUBLE, "
+        "PERIOD_TYPE STRING"
+    ),
+    "in_customer_life": (
+        "CUSTOMER_ID BIGINT, LOCATION_LVL_ID BIGINT, PRODUCT_LVL_ID BIGINT, DISTR_CHANNEL_LVL_ID BIGINT, "
+        "PERIOD_START_DT DATE, PERIOD_END_DT DATE, CUSTOMER_SUCCESSOR_ID BIGINT, RELATION_SHARE DOUBLE, "
+        "PERIOD_TYPE STRING"
+    ),
     "dq_parameters": (
         "check_id BIGINT, check_name STRING, client STRING, input_table STRING, "
         "var_name STRING, var_value STRING"
     ),
 }
 
+# The tables a planning data store must hold before the checks run.
+REQUIRED_TABLES = (
+    "in_product_attr", "in_location_attr", "in_customer_attr", "in_distr_channel_attr", "in_promo_attr",
+    "in_customer_life", "in_location_life", "in_product_life", "in_sales", "in_stock", "in_sell_in",
+    "in_sell_out", "in_product", "in_location", "in_customer", "in_distr_channel",
+)
+
 # The fixed 14-column issue table every suite writes.
 ISSUE_DDL = (
     "PRODUCT_LVL_ID BIGINT, LOCATION_LVL_ID BIGINT, CUSTOMER_LVL_ID BIGINT, DISTR_CHANNEL_LVL_ID BIGINT, "

@@ -8,6 +8,7 @@ the columns a check does not use and pushes its filters into the scan.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,3 +133,28 @@ def with_schema(df: DataFrame, schema: StructType) -> DataFrame:
         for f in schema.fields
     ])
 
+
+
+def ensure_tables(tables: TableSet, names: Sequence[str], target: str | None = None) -> DataFrame:
+    """Check that each named table exists; create the missing ones empty,
+    with their declared schemas, in ``target`` (default: the table folder).
+
+    Returns one row per name: ``TABLE_NAME``, ``EXISTED`` and ``CREATED_AT``
+    (the path of a created table, else null).  Only metadata is read.
+    """
+    rows = []
+    for name in names:
+        if tables.exists(name):
+            rows.append((name, True, None))
+            continue
+        schema = schema_of(name)
+        if schema is None:
+            raise LookupError(f"no declared schema for table {name}")
+        path = f"{(target or tables.folder).rstrip('/')}/{name}.{tables.format}"
+        empty = tables.spark.createDataFrame([], schema)
+        if tables.format == "csv":
+            write_csv(empty, path)
+        else:
+            empty.write.mode("errorifexists").format(tables.format).save(path)
+        rows.append((name, False, path))
+    return tables.spark.createDataFrame(rows, "TABLE_NAME STRING, EXISTED BOOLEAN, CREATED_AT STRING")

@@ -12,7 +12,7 @@ from planprep.operators.issues import canonical_issues
 from planprep.plans.configs import rules_from_parameters
 from planprep.plans.suite import Rule, run_suite, validate
 from planprep.sources.schemas import issue_schema
-from planprep.sources.tables import TableSet, read_csv, write_csv
+from planprep.sources.tables import TableSet, ensure_tables, read_csv, write_csv
 from tests.conftest import Rows, assert_same_rows, duck, spark_rows
 
 LEVELS = {"PRODUCT": 8, "LOCATION": 6, "CUSTOMER": 6, "DISTR_CHANNEL": 2}
@@ -119,3 +119,47 @@ def test_promo_parse_report_counts_bad_texts(spark):
 
 def test_rows_helper_reads_far_future_stamps(spark):
     assert Rows(["a"], [(dt.datetime(5999, 1, 1),)]).rows[0][0].year == 5999
+
+
+def test_missing_tables_are_created_with_declared_schemas(spark, sf001):
+    import shutil
+
+    from planprep.sources.schemas import schema_of
+
+    folder = tempfile.mkdtemp(prefix="planprep-ensure-")
+    shutil.copy(os.path.join(sf001, "in_sales.parquet"), os.path.join(folder, "in_sales.parquet"))
+    tables = TableSet(spark, folder)
+    first = {r.TABLE_NAME: r.EXISTED
+             for r in ensure_tables(tables, ["in_sales", "in_sell_in", "in_product_life"]).collect()}
+    assert first == {"in_sales": True, "in_sell_in": False, "in_product_life": False}
+    created = tables.read("in_sell_in")
+    assert created.count() == 0 and created.schema == schema_of("in_sell_in")
+    again = TableSet(spark, folder)
+    assert all(r.EXISTED for r in ensure_tables(again, ["in_sell_in", "in_product_life"]).collect())
+
+
+def test_strict_suite_raises_on_a_bad_rule(spark, sf001):
+    from planprep.plans.suite import RuleError
+    with pytest.raises(RuleError):
+        run_suite(spark, TableSet(spark, sf001), [Rule("val_range", "in_nowhere", column="X", threshold=0)],
+                  strict=True)
+
+
+def test_headed_csv_tables_feed_the_checks(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="planprep-csvtables-")
+    parquet = TableSet(spark, sf001)
+    for name in ("in_price", "in_sell_out"):
+        write_csv(parquet.read(name), os.path.join(folder, f"{name}.csv"))
+    csv = TableSet(spark, folder, format="csv")
+    got = quality.fnd.cross_consistency_pair(csv.read("in_sell_out"), csv.read("in_price"), "in_sell_out",
+                                            "in_price")
+    assert dict(csv.read("in_sell_out").dtypes)["PERIOD_DT"] == "date"
+    assert_same_rows(got.select("PRODUCT_ID", "LOCATION_ID", "CUSTOMER_ID", "DISTR_CHANNEL_ID", "INPUT_TABLE",
+                                "WARNING_TYPE", "WARNING"),
+                     duck(sf001, sql_text("orphan_keys_sell_out_price")))
+
+
+def test_rare_id_bound_can_differ_from_the_share(spark):
+    a = spark.createDataFrame([(1, dt.date(2020, 1, d)) for d in range(1, 5)], "PRODUCT_ID BIGINT, PERIOD_DT DATE")
+    found = quality.fnd.time_cross_consistency(a, a, "a", "b", 2, min_periods=4)
+    assert [r.WARNING for r in found.collect()] == ["ID appears in 4 or fewer time periods in a"]
