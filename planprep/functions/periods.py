@@ -65,7 +65,16 @@ def period_start(d: Column | str, level: str | TimeLevel) -> Column:
     if lvl.kind == "M":
         return F.trunc(d, "MM")
     # dayofweek: 1 = Sunday .. 7 = Saturday, like the week-start numbering.
-    return F.date_sub(d, F.pmod(F.dayofweek(d) - F.lit(lvl.week_start), F.lit(7)))
+    return week_start(d, lvl.week_start)
+
+
+def week_start(d: Column | str, weekday: Column | int) -> Column:
+    """Latest day on or before ``d`` that falls on ``weekday`` (1 Sunday ..
+    7 Saturday); ``weekday`` may be a column, so one pass can serve several
+    week grids."""
+    d = _col(d)
+    n = F.lit(weekday) if isinstance(weekday, int) else weekday
+    return F.date_sub(d, F.pmod(F.dayofweek(d) - n, F.lit(7)))
 
 
 def period_end(d: Column | str, level: str | TimeLevel) -> Column:

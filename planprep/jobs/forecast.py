@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from planprep.functions.periods import ALL_WEEK_STARTS, CALENDAR_LEVELS, period_end, period_start
+from planprep.functions.periods import CALENDAR_LEVELS, period_end, period_start
 from planprep.operators import disaggregate as dis
 from planprep.operators.life_cycle import apply_life_cycle, life_cycle_steps
 from planprep.session import run_folder
@@ -80,19 +80,11 @@ def forecast_disaggregate_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_disaggregate_all_week_starts(spark: SparkSession, folder: str) -> DataFrame:
-    """The weekly split for each of the seven week-start days, tagged by level.
-
-    The seven splits are one union over a single scan per branch; each branch
-    is a narrow Filter-Generate-Project stage.
-    """
+    """The weekly split for each of the seven week-start days, tagged by level
+    (one scan, one narrow stage)."""
     df = _forecast(spark, folder)
     check_forecast_schema(df)
-    parts = [dis.disaggregate(df, lv).select(F.lit(lv).alias("TIME_LVL"), *df.columns)
-             for lv in ALL_WEEK_STARTS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return dis.disaggregate_all_week_starts(df, range(1, 8))
 
 
 def forecast_disaggregate_sorted(spark: SparkSession, folder: str) -> DataFrame:

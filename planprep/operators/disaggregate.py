@@ -26,6 +26,7 @@ from planprep.functions.periods import (
     period_end,
     period_start,
     period_starts_between,
+    week_start,
 )
 
 FORECAST_MEASURES = ("VF_FORECAST_VALUE", "ML_FORECAST_VALUE", "HYBRID_FORECAST_VALUE")
@@ -101,6 +102,28 @@ def forecast_sort_keys(columns: Sequence[str], start: str = START) -> list[str]:
     return keys + [start]
 
 
+def disaggregate_all_week_starts(df: DataFrame, weekdays: Sequence[int] = range(1, 8),
+                                 label: str = "TIME_LVL", measures: Sequence[str] = FORECAST_MEASURES,
+                                 start: str = START, end: str = END) -> DataFrame:
+    """The weekly split for several week-start days in one pass.
+
+    Each valid row is repeated once per weekday ``n`` (tagged ``W.n`` in
+    ``label``) and split on that grid: a single scan and a single narrow
+    Generate stage instead of one scan per grid.
+    """
+    n, bound = "__weekday", "__period_start"
+    s, e = F.col(start).cast("date"), F.col(end).cast("date")
+    tagged = (df.where(valid_interval(start, end))
+              .withColumn(n, F.explode(F.array(*[F.lit(int(k)) for k in weekdays]))))
+    pieces = tagged.withColumn(bound, F.explode(F.sequence(week_start(s, F.col(n)), e, F.expr("INTERVAL 7 DAYS"))))
+    pieces = (pieces.withColumn(OUT_START, F.greatest(s, F.col(bound)))
+              .withColumn(OUT_END, F.least(e, F.date_add(F.col(bound), 6))))
+    shared = prorate_measures(pieces, measures, start, end)
+    return shared.select(F.concat(F.lit("W."), F.col(n).cast("string")).alias(label), *[
+        F.col(OUT_START).alias(c) if c == start else F.col(OUT_END).alias(c) if c == end else F.col(c)
+        for c in df.columns])
+
+
 def sort_forecast(df: DataFrame, start: str = START) -> DataFrame:
     """Order a forecast by its series keys and period, nulls last.
 
