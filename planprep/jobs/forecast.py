@@ -22,7 +22,16 @@ SERIES_KEYS = ("PRODUCT_LVL_ID6", "LOCATION_LVL_ID6", "CUSTOMER_LVL_ID4", "DISTR
 
 
 def _forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return TableSet(spark, folder).read(FORECAST)
+    """The forecast table, spread over all cores when it comes in fewer
+    splits: the split multiplies rows (up to 31 per month at daily level),
+    so a table read as one or two splits would otherwise be expanded by one
+    or two tasks.  Large tables arrive in many splits and are left as read.
+    """
+    df = TableSet(spark, folder).read(FORECAST)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def check_forecast_schema(df: DataFrame) -> None:

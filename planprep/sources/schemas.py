@@ -8,6 +8,8 @@ levels is a property of the client's master data.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql.types import StructType
 
 
@@ -118,8 +120,10 @@ ISSUE_DDL = (
 ISSUE_COLUMNS = tuple(part.strip().split(" ")[0] for part in ISSUE_DDL.split(","))
 
 
+@lru_cache(maxsize=None)
 def schema_of(name: str) -> StructType | None:
-    """The declared schema of a known table, or None for an unknown one."""
+    """The declared schema of a known table, or None for an unknown one
+    (parsed once per process; callers must not modify it)."""
     ddl = DDL.get(name)
     return StructType.fromDDL(ddl) if ddl else None
 

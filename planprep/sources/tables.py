@@ -18,6 +18,20 @@ from pyspark.sql.types import StructType
 from planprep.sources.schemas import schema_of
 
 
+_FOOTERS: dict = {}
+
+
+def _local_stamp(path: str) -> tuple | None:
+    """(size, mtime) of a local file or folder, None for remote paths."""
+    if "://" in path and not path.startswith("file:"):
+        return None
+    try:
+        st = os.stat(path.removeprefix("file:"))
+    except OSError:
+        return None
+    return (st.st_size, st.st_mtime_ns)
+
+
 class TableNotFound(LookupError):
     """Raised when a named table has no file in the folder."""
 
@@ -49,15 +63,25 @@ class TableSet:
         return bool(fs.exists(hpath))
 
     def file_schema(self, name: str) -> StructType:
-        """The schema stored in the table's files (footers only, no scan)."""
+        """The schema stored in the table's files (footers only, no scan).
+
+        Local tables are remembered by path, size and modification time, so
+        jobs over the same unchanged folder read each footer once.
+        """
         if name not in self._footer:
             if not self.exists(name):
                 raise TableNotFound(name)
-            if self.format == "csv":
-                header = self.spark.read.option("header", True).csv(self.path(name)).schema
-                self._footer[name] = header
-            else:
-                self._footer[name] = self.spark.read.format(self.format).load(self.path(name)).schema
+            path = self.path(name)
+            stamp = _local_stamp(path)
+            cached = _FOOTERS.get((path, self.format, stamp)) if stamp else None
+            if cached is None:
+                if self.format == "csv":
+                    cached = self.spark.read.option("header", True).csv(path).schema
+                else:
+                    cached = self.spark.read.format(self.format).load(path).schema
+                if stamp:
+                    _FOOTERS[(path, self.format, stamp)] = cached
+            self._footer[name] = cached
         return self._footer[name]
 
     def columns(self, name: str) -> list[str]:
