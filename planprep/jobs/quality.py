@@ -455,6 +455,11 @@ def location_typed_load(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy_typed(_tables(spark, folder).read("in_location"))
 
 
+def customer_typed_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer hierarchy with upper-case names and typed stamps."""
+    return hierarchy_typed(_tables(spark, folder).read("in_customer"))
+
+
 def sell_out_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the sell-out loads into a current-state table (latest version
     per business key, deletions applied); writes the state and returns the

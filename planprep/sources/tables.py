@@ -92,18 +92,27 @@ class TableSet:
 
         Only declared columns that the file holds are requested, so a column
         missing from the file stays missing instead of turning into nulls.
+        A column stored with another type (say a double-typed id) is read as
+        stored and cast to the declared type, null where the cast fails.
         """
         declared = schema_of(name)
         present = self.file_schema(name)
         if declared is None:
             schema = present
         else:
-            have = {f.name for f in present.fields}
-            schema = StructType([f for f in declared.fields if f.name in have]
+            stored = {f.name: f for f in present.fields}
+            schema = StructType([f for f in declared.fields if f.name in stored]
                                 + [f for f in present.fields if f.name not in declared.fieldNames()])
         if self.format == "csv":
             return read_csv(self.spark, self.path(name), schema)
-        return self.spark.read.schema(schema).format(self.format).load(self.path(name))
+        if declared is None:
+            return self.spark.read.schema(schema).format(self.format).load(self.path(name))
+        as_stored = StructType([stored[f.name] if f.name in stored else f for f in schema.fields])
+        df = self.spark.read.schema(as_stored).format(self.format).load(self.path(name))
+        mismatched = {f.name: f.dataType for f, g in zip(schema.fields, as_stored.fields) if f.dataType != g.dataType}
+        if not mismatched:
+            return df
+        return df.withColumns({c: F.col(c).try_cast(t) for c, t in mismatched.items()})
 
     def read_stream(self, name: str) -> DataFrame:
         """Read a table as a stream of the files that appear under its path.

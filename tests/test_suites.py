@@ -163,3 +163,14 @@ def test_rare_id_bound_can_differ_from_the_share(spark):
     a = spark.createDataFrame([(1, dt.date(2020, 1, d)) for d in range(1, 5)], "PRODUCT_ID BIGINT, PERIOD_DT DATE")
     found = quality.fnd.time_cross_consistency(a, a, "a", "b", 2, min_periods=4)
     assert [r.WARNING for r in found.collect()] == ["ID appears in 4 or fewer time periods in a"]
+
+
+def test_a_column_stored_with_another_type_is_cast(spark):
+    folder = tempfile.mkdtemp(prefix="planprep-types-")
+    # Made-up price rows whose customer id was stored as a double.
+    spark.createDataFrame([(1, 2, 3.0, None, dt.date(2024, 1, 1), None, -1.0, 1)],
+                          "PRODUCT_ID BIGINT, LOCATION_ID BIGINT, CUSTOMER_ID DOUBLE, DISTR_CHANNEL_ID BIGINT, "
+                          "PERIOD_START_DT DATE, PERIOD_END_DT DATE, PRICE DOUBLE, PRICE_TYPE INT") \
+        .write.parquet(os.path.join(folder, "in_price.parquet"))
+    df = TableSet(spark, folder).read("in_price")
+    assert dict(df.dtypes)["CUSTOMER_ID"] == "bigint" and df.first().CUSTOMER_ID == 3
