@@ -209,9 +209,8 @@ def time_gaps_sales_stock_by_grain(spark: SparkSession, folder: str) -> DataFram
 def missing_share_sales_sell_out(spark: SparkSession, folder: str) -> DataFrame:
     """Share of distinct product-location-days the other table lacks, both ways."""
     t = _tables(spark, folder)
-    sales, sell_out = t.read("in_sales"), t.read("in_sell_out")
-    return (fnd.missing_share(sales, sell_out, "in_sales", "in_sell_out", PLD, 2)
-            .unionByName(fnd.missing_share(sell_out, sales, "in_sell_out", "in_sales", PLD, 2)))
+    return fnd.missing_share_both_ways(t.read("in_sales"), t.read("in_sell_out"), "in_sales", "in_sell_out",
+                                       PLD, 2)
 
 
 def missing_share_by_key_sales_stock(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,8 +237,7 @@ def time_cross_consistency_sales_sell_out(spark: SparkSession, folder: str) -> D
     t = _tables(spark, folder)
     sales = t.read("in_sales").select(*PLD)
     sell_out = t.read("in_sell_out").select(*PLD)
-    out = fnd.union_all([fnd.time_cross_consistency(sales, sell_out, "in_sales", "in_sell_out", 2),
-                         fnd.time_cross_consistency(sell_out, sales, "in_sell_out", "in_sales", 2)])
+    out = fnd.time_cross_consistency_both_ways(sales, sell_out, "in_sales", "in_sell_out", 2)
     return out.select(*PLD, "INPUT_TABLE", "INPUT_VALUE", "WARNING_TYPE", "WARNING")
 
 

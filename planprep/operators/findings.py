@@ -269,12 +269,13 @@ def time_gaps(a: DataFrame, b: DataFrame, keys: Sequence[str],
     return gap_presence(a, b, keys, b_keys).where(F.col("__mask") == 1).select(*keys)
 
 
-def gap_share(presence: DataFrame) -> DataFrame:
-    """One row: ``TOTAL_KEYS`` (distinct keys of ``a``) and ``GAP_KEYS``
-    (those ``b`` lacks), from a presence table."""
+def gap_share(presence: DataFrame, side: int = 1) -> DataFrame:
+    """One row: ``TOTAL_KEYS`` (distinct keys of the side with bit ``side``)
+    and ``GAP_KEYS`` (those only that side holds), from a two-sided presence
+    table (bits 1 and 2)."""
     m = F.col("__mask")
-    return presence.agg(F.count_if(m.bitwiseAND(F.lit(1)) != 0).alias("TOTAL_KEYS"),
-                        F.count_if(m == 1).alias("GAP_KEYS"))
+    return presence.agg(F.count_if(m.bitwiseAND(F.lit(side)) != 0).alias("TOTAL_KEYS"),
+                        F.count_if(m == side).alias("GAP_KEYS"))
 
 
 def missing_share(a: DataFrame, b: DataFrame, a_name: str, b_name: str, keys: Sequence[str],
@@ -283,14 +284,25 @@ def missing_share(a: DataFrame, b: DataFrame, a_name: str, b_name: str, keys: Se
 
     ``EXCEEDS`` is ``100 * gaps > threshold * total``, compared exactly.
     """
-    s = gap_share(gap_presence(a, b, keys, b_keys))
+    return share_row(gap_share(gap_presence(a, b, keys, b_keys)), a_name, b_name, threshold_pct)
+
+
+def share_row(share: DataFrame, a_name: str, b_name: str, threshold_pct: float) -> DataFrame:
     total, gaps = F.col("TOTAL_KEYS"), F.col("GAP_KEYS")
-    return s.select(
+    return share.select(
         F.lit(f"{a_name} && {b_name}").alias("INPUT_TABLE"), total, gaps,
         F.try_divide(F.lit(100.0) * gaps, total.cast("double")).alias("MISSING_PCT"),
         _exceeds(gaps, total, threshold_pct).alias("EXCEEDS"))
 
 
+def missing_share_both_ways(a: DataFrame, b: DataFrame, a_name: str, b_name: str, keys: Sequence[str],
+                            threshold_pct: float) -> DataFrame:
+    """``missing_share`` in both directions from one presence aggregation."""
+    presence = gap_presence(a, b, keys)
+    return (share_row(gap_share(presence, 1), a_name, b_name, threshold_pct)
+            .unionByName(share_row(gap_share(presence, 2), b_name, a_name, threshold_pct)))
+
+
 def _exceeds(gaps: Column, total: Column, threshold_pct: float) -> Column:
     th = float(threshold_pct)
     if th.is_integer():
@@ -352,25 +364,39 @@ def time_cross_consistency(a: DataFrame, b: DataFrame, a_name: str, b_name: str,
     return time_findings(gap_presence(a, b, keys.all), keys, a_name, b_name, threshold, min_periods)
 
 
+def time_cross_consistency_both_ways(a: DataFrame, b: DataFrame, a_name: str, b_name: str,
+                                     threshold: float) -> DataFrame | None:
+    """Both directions of ``time_cross_consistency`` from one presence
+    aggregation (the shared keys are the same set either way)."""
+    keys = time_keys(a.columns, b.columns)
+    back = time_keys(b.columns, a.columns)
+    if keys is None or back is None:
+        return None
+    presence = gap_presence(a, b, keys.all)
+    return union_all([time_findings(presence, keys, a_name, b_name, threshold, side=1),
+                      time_findings(presence, keys, b_name, a_name, threshold, side=2)])
+
+
 def time_findings(presence: DataFrame, keys: TimeKeys, a_name: str, b_name: str,
-                  threshold: float, min_periods: float | None = None) -> DataFrame:
+                  threshold: float, min_periods: float | None = None, side: int = 1) -> DataFrame:
     """Time cross-consistency findings from a presence table of the pair's
     distinct (ids, dates) with side bits (1 for ``a``, 2 for ``b``).
 
     Both finding kinds read the one presence aggregation: gap rows are its
     ``a``-only rows, rare ids are counted over its ``a`` rows (already one row
     per distinct id and date), so the pair costs a single shuffle of keys
-    plus a small one by id.
+    plus a small one by id.  ``side`` names ``a``'s bit: with ``side=2`` the
+    same presence table gives the reverse direction.
     """
     cols = keys.all
     m = F.col("__mask")
     # The pair's totals are one scalar subquery (a global aggregate over the
     # same presence table, whose exchange the gap rows reuse), attached once
     # and read by every task as a value; no join.
-    totals = gap_share(presence).select(F.struct("GAP_KEYS", "TOTAL_KEYS")).scalar()
+    totals = gap_share(presence, side).select(F.struct("GAP_KEYS", "TOTAL_KEYS")).scalar()
     th = float(threshold)
     gap_n, total_n = F.col("__totals.GAP_KEYS"), F.col("__totals.TOTAL_KEYS")
-    gated = (presence.where(m == 1)
+    gated = (presence.where(m == side)
              .withColumn("__totals", totals)
              .where(_exceeds(gap_n, total_n, th))
              .select(*cols,
@@ -381,7 +407,7 @@ def time_findings(presence: DataFrame, keys: TimeKeys, a_name: str, b_name: str,
                               tenths_half_up(gap_n, total_n),
                               F.lit(f"%) from {a_name} missing in {b_name}")).alias("WARNING")))
     periods = th if min_periods is None else float(min_periods)
-    a_rows = presence.where(m.bitwiseAND(F.lit(1)) != 0)
+    a_rows = presence.where(m.bitwiseAND(F.lit(side)) != 0)
     rare = (rare_keys(a_rows, keys.ids, keys.dates[0], int(periods) if periods.is_integer() else periods)
             .select(*keys.ids,
                     F.lit(f"{a_name}").alias("INPUT_TABLE"),

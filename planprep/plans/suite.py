@@ -161,13 +161,9 @@ def findings_of(rules: Sequence[Rule], tables: TableSet) -> list[DataFrame]:
         if cross is not None:
             out.append(cross)
     out += _time_gap_findings([r for r in rules if r.check_name == TIME_GAPS], t)
+    out += _time_cross_findings([r for r in rules if r.check_name == TIME_CROSS], t)
     for r in rules:
-        if r.check_name == TIME_CROSS:
-            found = fnd.time_cross_consistency(t(r.input_table), t(r.other_table), r.input_table,
-                                               r.other_table, float(r.threshold))
-            if found is not None:
-                out.append(found)
-        elif r.check_name == COVERAGE:
+        if r.check_name == COVERAGE:
             ids = list(r.keys)
             gaps = fnd.uncovered_dates(t(r.input_table), t(r.other_table), ids, r.date,
                                        r.other_date, r.other_end)
@@ -176,6 +172,29 @@ def findings_of(rules: Sequence[Rule], tables: TableSet) -> list[DataFrame]:
     return out
 
 
+def _time_cross_findings(rules: Sequence[Rule], t) -> list[DataFrame]:
+    """Time cross-consistency findings; a rule and its reverse (thresholds
+    may differ) share one presence aggregation of the pair's keys."""
+    out, done = [], set()
+    for i, r in enumerate(rules):
+        if i in done:
+            continue
+        done.add(i)
+        a, b = t(r.input_table), t(r.other_table)
+        keys = fnd.time_keys(a.columns, b.columns)
+        if keys is None:
+            continue
+        presence = fnd.gap_presence(a, b, keys.all)
+        out.append(fnd.time_findings(presence, keys, r.input_table, r.other_table, float(r.threshold), side=1))
+        for j, q in enumerate(rules):
+            if j not in done and q.input_table == r.other_table and q.other_table == r.input_table:
+                out.append(fnd.time_findings(presence, keys, q.input_table, q.other_table, float(q.threshold),
+                                             side=2))
+                done.add(j)
+                break
+    return out
+
+
 def _time_gap_findings(rules: Sequence[Rule], t) -> list[DataFrame]:
     """Dated keys of one table missing from another.  A rule and its
     reverse share one presence aggregation: keys only in the first table are

@@ -174,3 +174,14 @@ def test_a_column_stored_with_another_type_is_cast(spark):
         .write.parquet(os.path.join(folder, "in_price.parquet"))
     df = TableSet(spark, folder).read("in_price")
     assert dict(df.dtypes)["CUSTOMER_ID"] == "bigint" and df.first().CUSTOMER_ID == 3
+
+
+def test_reverse_time_rules_with_different_thresholds(spark, sf001):
+    got = quality.rule_table_issues(spark, sf001, "lakeside_retail").where("WARNING_TYPE = 'time_cross_consistency'")
+    t = TableSet(spark, sf001)
+    cols = ["PRODUCT_ID", "LOCATION_ID", "PERIOD_DT"]
+    sales, sell_out = t.read("in_sales").select(*cols), t.read("in_sell_out").select(*cols)
+    expected = canonical_issues(quality.fnd.time_cross_consistency(sales, sell_out, "in_sales", "in_sell_out", 5),
+                                LEVELS).unionByName(
+        canonical_issues(quality.fnd.time_cross_consistency(sell_out, sales, "in_sell_out", "in_sales", 2), LEVELS))
+    assert_same_rows(got, spark_rows(expected))
