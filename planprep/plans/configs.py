@@ -62,9 +62,11 @@ def rules_from_parameters(parameters: DataFrame, client: str) -> list[Rule]:
     """Rules of one client from a parameter table
     (check_id, check_name, client, input_table, var_name, var_value).
 
-    Values are trimmed; repeated parameter rows change nothing.  The table is
-    configuration, a few rows per rule, so its rows for one client are the
-    one thing brought to the driver.
+    Values are trimmed; repeated parameter rows change nothing.  A check_id
+    whose rows disagree (two input tables, or two values for one variable)
+    becomes a rule with a ``problem``, which validation reports as an error.
+    The table is configuration, a few rows per rule, so its rows for one
+    client are the one thing brought to the driver.
     """
     rows = (parameters.where(F.trim(F.col("client")) == client)
             .select("check_id", F.trim("check_name").alias("check_name"),
@@ -73,15 +75,25 @@ def rules_from_parameters(parameters: DataFrame, client: str) -> list[Rule]:
             .distinct().orderBy("check_id", "var_name", "var_value").collect())
     by_id: dict[int, dict] = {}
     for r in rows:
-        spec = by_id.setdefault(r["check_id"], {"check_name": r["check_name"], "input_table": r["input_table"]})
-        spec.setdefault(r["var_name"], r["var_value"])
+        spec = by_id.setdefault(r["check_id"], {"heads": set(), "vars": {}})
+        spec["heads"].add((r["check_name"], r["input_table"]))
+        spec["vars"].setdefault(r["var_name"], set()).add(r["var_value"])
     rules = []
     for check_id, spec in sorted(by_id.items()):
-        th = spec.get("threshold")
+        check_name, input_table = sorted(spec["heads"])[0]
+        values = {k: sorted(v)[0] for k, v in spec["vars"].items()}
+        conflicts = [k for k, v in spec["vars"].items() if len(v) > 1]
+        problem = None
+        if len(spec["heads"]) > 1:
+            problem = "conflicting check names or input tables for one check_id"
+        elif conflicts:
+            problem = f"conflicting values for {', '.join(sorted(conflicts))}"
+        th = values.get("threshold")
         try:
             th = float(th) if th is not None else None
         except ValueError:
             th = None
-        rules.append(Rule(spec["check_name"], spec["input_table"], column=spec.get("column"),
-                          other_table=spec.get("other_table"), threshold=th, check_id=check_id))
+        rules.append(Rule(check_name, input_table, column=values.get("column"),
+                          other_table=values.get("other_table"), threshold=th, check_id=check_id,
+                          problem=problem))
     return rules

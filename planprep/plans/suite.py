@@ -43,6 +43,7 @@ class Rule:
     cross-consistency).  ``date``/``other_date`` name the time columns of a
     time-gap or coverage rule, ``other_end`` the interval end of coverage.
     ``keys`` restricts a cross-consistency rule to the listed key names.
+    ``problem`` marks a rule whose configuration is inconsistent.
     """
 
     check_name: str
@@ -56,6 +57,7 @@ class Rule:
     other_end: str | None = None
     keys: tuple[str, ...] | None = None
     columns: tuple[str, ...] | None = None
+    problem: str | None = None
 
 
 @dataclass(frozen=True)
@@ -75,6 +77,8 @@ def _missing(tables: TableSet, names: Sequence[str | None]) -> str | None:
 def validate(rule: Rule, tables: TableSet) -> tuple[Status, Rule]:
     """Check a rule against the tables' schemas; resolve column names
     (ignoring case) so the planned rule uses the stored spelling."""
+    if rule.problem:
+        return Status(rule, "error", rule.problem), rule
     gone = _missing(tables, [rule.input_table, rule.other_table])
     if gone is not None:
         return Status(rule, "error", f"table {gone} does not exist"), rule
