@@ -435,19 +435,36 @@ def uncovered_dates(facts: DataFrame, intervals: DataFrame, ids: Sequence[str],
     day of an id, never one per interval or fact row, so a hot product or an
     id with thousands of overlapping intervals costs no pairwise comparisons.
     """
+    found = uncovered_dates_of({"__facts": (facts, date)}, intervals, ids, start, end, out_date)
+    return found.drop("__fact_table")
+
+
+def uncovered_dates_of(facts: dict[str, tuple[DataFrame, str]], intervals: DataFrame, ids: Sequence[str],
+                       start: str, end: str, out_date: str = "PERIOD_DT") -> DataFrame:
+    """``uncovered_dates`` for several fact tables against one interval table
+    in a single sweep: each table's days carry its bit, and the uncovered
+    days come out tagged with the table's name in ``__fact_table``."""
     ids = list(ids)
     d, delta, fact = "__day", "__delta", "__fact"
-    fact_days = (facts.where(F.col(date).isNotNull())
-                 .select(*ids, F.col(date).alias(d), F.lit(0).cast("long").alias(delta), F.lit(1).alias(fact)))
+    names = list(facts)
+    parts = []
+    for i, name in enumerate(names):
+        df, date = facts[name]
+        parts.append(df.where(F.col(date).isNotNull())
+                     .select(*ids, F.col(date).alias(d), F.lit(0).cast("long").alias(delta),
+                             F.lit(1 << i).cast("long").alias(fact)))
     ok = F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(start) <= F.col(end)))
     valid = intervals.where(ok)
-    starts = valid.select(*ids, F.col(start).alias(d), F.lit(1).cast("long").alias(delta), F.lit(0).alias(fact))
-    ends = (valid.where(F.col(end).isNotNull())
-            .select(*ids, F.date_add(F.col(end), 1).alias(d), F.lit(-1).cast("long").alias(delta),
-                    F.lit(0).alias(fact)))
-    days = (fact_days.unionByName(starts).unionByName(ends)
-            .groupBy(*ids, d).agg(F.sum(delta).alias(delta), F.max(fact).alias(fact)))
+    parts.append(valid.select(*ids, F.col(start).alias(d), F.lit(1).cast("long").alias(delta),
+                              F.lit(0).cast("long").alias(fact)))
+    parts.append(valid.where(F.col(end).isNotNull())
+                 .select(*ids, F.date_add(F.col(end), 1).alias(d), F.lit(-1).cast("long").alias(delta),
+                         F.lit(0).cast("long").alias(fact)))
+    days = union_all(parts).groupBy(*ids, d).agg(F.sum(delta).alias(delta), F.bit_or(fact).alias(fact))
     w = Window.partitionBy(*ids).orderBy(d).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = days.withColumn("__open", F.sum(delta).over(w))
-    return (swept.where((F.col(fact) == 1) & (F.col("__open") <= 0))
-            .select(*ids, F.col(d).alias(out_date)))
+    swept = days.withColumn("__open", F.sum(delta).over(w)).where((F.col(fact) != 0) & (F.col("__open") <= 0))
+    tables = F.array(*[F.struct(F.lit(1 << i).cast("long").alias("bit"), F.lit(n).alias("name"))
+                       for i, n in enumerate(names)])
+    hits = F.filter(tables, lambda x: F.col(fact).bitwiseAND(x["bit"]) != 0)
+    return (swept.select(*ids, F.col(d).alias(out_date), F.explode(hits).alias("__t"))
+            .select(*ids, out_date, F.col("__t.name").alias("__fact_table")))

@@ -166,13 +166,23 @@ def findings_of(rules: Sequence[Rule], tables: TableSet) -> list[DataFrame]:
             out.append(cross)
     out += _time_gap_findings([r for r in rules if r.check_name == TIME_GAPS], t)
     out += _time_cross_findings([r for r in rules if r.check_name == TIME_CROSS], t)
+    out += _coverage_findings([r for r in rules if r.check_name == COVERAGE], t)
+    return out
+
+
+def _coverage_findings(rules: Sequence[Rule], t) -> list[DataFrame]:
+    """Fact days no interval covers; fact tables checked against the same
+    interval table share one sweep."""
+    groups: dict[tuple, list[Rule]] = {}
     for r in rules:
-        if r.check_name == COVERAGE:
-            ids = list(r.keys)
-            gaps = fnd.uncovered_dates(t(r.input_table), t(r.other_table), ids, r.date,
-                                       r.other_date, r.other_end)
-            out.append(_dated(gaps, r.input_table, r.other_table,
-                              f"Dates from {r.input_table} not covered by {r.other_table}"))
+        groups.setdefault((r.other_table, r.other_date, r.other_end, tuple(r.keys)), []).append(r)
+    out = []
+    for (iv, s, e, keys), group in groups.items():
+        facts = {r.input_table: (t(r.input_table), r.date) for r in group}
+        found = fnd.uncovered_dates_of(facts, t(iv), list(keys), s, e)
+        for r in group:
+            days = found.where(F.col("__fact_table") == r.input_table).drop("__fact_table")
+            out.append(_dated(days, r.input_table, iv, f"Dates from {r.input_table} not covered by {iv}"))
     return out
 
 
