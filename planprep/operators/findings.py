@@ -176,6 +176,10 @@ def all_keys(key_sets: Sequence[KeySet]) -> list[str]:
     return keys
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def presence_events(tables: dict[str, DataFrame], key_sets: Sequence[KeySet]) -> DataFrame:
     """One row per table row and key set it takes part in: the key set's
     label, the key columns (null where the key set lacks one) and the
@@ -184,10 +188,10 @@ def presence_events(tables: dict[str, DataFrame], key_sets: Sequence[KeySet]) ->
     parts = []
     for ks in key_sets:
         for name, bit in ks.bits.items():
-            parts.append(tables[name].select(
-                F.lit(ks.label).alias("__keyset"),
-                *[(F.col(c) if c in ks.keys else F.lit(None)).cast("long").alias(c) for c in cols],
-                F.lit(bit).cast("long").alias("__bit")))
+            exprs = [f"{_sql_text(ks.label)} AS __keyset"]
+            exprs += [f"CAST({f'`{c}`' if c in ks.keys else 'NULL'} AS BIGINT) AS `{c}`" for c in cols]
+            exprs.append(f"CAST({bit} AS BIGINT) AS __bit")
+            parts.append(tables[name].selectExpr(*exprs))
     return union_all(parts)
 
 
@@ -198,21 +202,20 @@ def presence_of(events: DataFrame, key_sets: Sequence[KeySet]) -> DataFrame:
 def orphans_from_presence(presence: DataFrame, key_sets: Sequence[KeySet]) -> DataFrame:
     """Explode each key combination into the ordered pairs it is an orphan
     for: present in the pair's first table, absent from its second."""
-    m = F.col("__mask")
-    labels = None
+    branches = []
     for ks in key_sets:
-        arr = F.array(*[F.struct(F.lit(ks.bits[p.a]).cast("long").alias("a"),
-                                 F.lit(ks.bits[p.b]).cast("long").alias("b"),
-                                 F.lit(f"{p.a} && {p.b}").alias("INPUT_TABLE"),
-                                 F.lit(f"IDs from {p.a} not found in {p.b}").alias("WARNING"))
-                        for p in ks.pairs])
-        cond = F.col("__keyset") == F.lit(ks.label)
-        labels = F.when(cond, arr) if labels is None else labels.when(cond, arr)
-    hits = F.filter(labels, lambda x: (m.bitwiseAND(x["a"]) != 0) & (m.bitwiseAND(x["b"]) == 0))
-    cols = all_keys(key_sets)
-    return (presence.select(*cols, F.explode(hits).alias("__p"))
-            .select(*cols, F.col("__p.INPUT_TABLE").alias("INPUT_TABLE"),
-                    F.lit(CROSS).alias("WARNING_TYPE"), F.col("__p.WARNING").alias("WARNING")))
+        pairs = ", ".join(
+            f"named_struct('a', CAST({ks.bits[p.a]} AS BIGINT), 'b', CAST({ks.bits[p.b]} AS BIGINT), "
+            f"'INPUT_TABLE', {_sql_text(f'{p.a} && {p.b}')}, "
+            f"'WARNING', {_sql_text(f'IDs from {p.a} not found in {p.b}')})"
+            for p in ks.pairs)
+        branches.append(f"WHEN __keyset = {_sql_text(ks.label)} THEN array({pairs})")
+    labels = f"CASE {' '.join(branches)} END"
+    hits = f"explode(filter({labels}, x -> (__mask & x.a) != 0 AND (__mask & x.b) = 0)) AS __p"
+    cols = [f"`{c}`" for c in all_keys(key_sets)]
+    return (presence.selectExpr(*cols, hits)
+            .selectExpr(*cols, "__p.INPUT_TABLE AS INPUT_TABLE", f"{_sql_text(CROSS)} AS WARNING_TYPE",
+                        "__p.WARNING AS WARNING"))
 
 
 def cross_consistency(tables: dict[str, DataFrame], pairs: Sequence[Pair]) -> DataFrame | None:

@@ -67,22 +67,21 @@ def canonical_issues(findings: DataFrame, levels: Mapping[str, int],
     """
     have = set(findings.columns)
 
-    def pick(name: str, dtype: str) -> Column:
-        return F.col(name).cast(dtype) if name in have else F.lit(None).cast(dtype)
-
-    period = pick("PERIOD_DT", "date")
-    if time_level:
-        period = period_start(period, time_level)
-    cols = [pick(f"{d}_ID", "long").alias(f"{d}_LVL_ID") for d in DIMENSIONS]
-    cols += [(F.lit(int(levels[d])) if d in levels else F.lit(None)).cast("int").alias(f"{d}_LVL")
-             for d in DIMENSIONS]
-    cols += [period.alias("PERIOD_DT"),
-             pick("INPUT_COLUMN", "string").alias("INPUT_COLUMN"),
-             pick("INPUT_TABLE", "string").alias("INPUT_TABLE"),
-             pick("INPUT_VALUE", "double").alias("INPUT_VALUE"),
-             pick("WARNING_TYPE", "string").alias("WARNING_TYPE"),
-             pick("WARNING", "string").alias("WARNING")]
-    return findings.select(*cols)
+    def pick(name: str, dtype: str) -> str:
+        return f"CAST(`{name}` AS {dtype})" if name in have else f"CAST(NULL AS {dtype})"
+
+    # One SQL projection, parsed in a single call (the form is fixed, so
+    # there is nothing to build column by column).
+    exprs = [f"{pick(f'{d}_ID', 'BIGINT')} AS {d}_LVL_ID" for d in DIMENSIONS]
+    exprs += [f"CAST({int(levels[d]) if d in levels else 'NULL'} AS INT) AS {d}_LVL" for d in DIMENSIONS]
+    exprs += [f"{pick('PERIOD_DT', 'DATE')} AS PERIOD_DT",
+              f"{pick('INPUT_COLUMN', 'STRING')} AS INPUT_COLUMN",
+              f"{pick('INPUT_TABLE', 'STRING')} AS INPUT_TABLE",
+              f"{pick('INPUT_VALUE', 'DOUBLE')} AS INPUT_VALUE",
+              f"{pick('WARNING_TYPE', 'STRING')} AS WARNING_TYPE",
+              f"{pick('WARNING', 'STRING')} AS WARNING"]
+    out = findings.selectExpr(*exprs)
+    return to_period_start(out, time_level) if time_level else out
 
 
 def to_period_start(issues: DataFrame, time_level: str) -> DataFrame:
