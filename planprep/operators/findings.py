@@ -448,26 +448,26 @@ def uncovered_dates_of(facts: dict[str, tuple[DataFrame, str]], intervals: DataF
     in a single sweep: each table's days carry its bit, and the uncovered
     days come out tagged with the table's name in ``__fact_table``."""
     ids = list(ids)
-    d, delta, fact = "__day", "__delta", "__fact"
+    q = [f"`{c}`" for c in ids]
     names = list(facts)
     parts = []
     for i, name in enumerate(names):
         df, date = facts[name]
         parts.append(df.where(F.col(date).isNotNull())
-                     .select(*ids, F.col(date).alias(d), F.lit(0).cast("long").alias(delta),
-                             F.lit(1 << i).cast("long").alias(fact)))
-    ok = F.col(start).isNotNull() & (F.col(end).isNull() | (F.col(start) <= F.col(end)))
-    valid = intervals.where(ok)
-    parts.append(valid.select(*ids, F.col(start).alias(d), F.lit(1).cast("long").alias(delta),
-                              F.lit(0).cast("long").alias(fact)))
-    parts.append(valid.where(F.col(end).isNotNull())
-                 .select(*ids, F.date_add(F.col(end), 1).alias(d), F.lit(-1).cast("long").alias(delta),
-                         F.lit(0).cast("long").alias(fact)))
-    days = union_all(parts).groupBy(*ids, d).agg(F.sum(delta).alias(delta), F.bit_or(fact).alias(fact))
-    w = Window.partitionBy(*ids).orderBy(d).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = days.withColumn("__open", F.sum(delta).over(w)).where((F.col(fact) != 0) & (F.col("__open") <= 0))
-    tables = F.array(*[F.struct(F.lit(1 << i).cast("long").alias("bit"), F.lit(n).alias("name"))
-                       for i, n in enumerate(names)])
-    hits = F.filter(tables, lambda x: F.col(fact).bitwiseAND(x["bit"]) != 0)
-    return (swept.select(*ids, F.col(d).alias(out_date), F.explode(hits).alias("__t"))
-            .select(*ids, out_date, F.col("__t.name").alias("__fact_table")))
+                     .selectExpr(*q, f"`{date}` AS __day", "CAST(0 AS BIGINT) AS __delta",
+                                 f"CAST({1 << i} AS BIGINT) AS __fact"))
+    valid = intervals.where(f"`{start}` IS NOT NULL AND (`{end}` IS NULL OR `{start}` <= `{end}`)")
+    parts.append(valid.selectExpr(*q, f"`{start}` AS __day", "CAST(1 AS BIGINT) AS __delta",
+                                  "CAST(0 AS BIGINT) AS __fact"))
+    parts.append(valid.where(f"`{end}` IS NOT NULL")
+                 .selectExpr(*q, f"date_add(`{end}`, 1) AS __day", "CAST(-1 AS BIGINT) AS __delta",
+                             "CAST(0 AS BIGINT) AS __fact"))
+    days = union_all(parts).groupBy(*ids, "__day").agg(F.sum("__delta").alias("__delta"),
+                                                         F.bit_or("__fact").alias("__fact"))
+    w = Window.partitionBy(*ids).orderBy("__day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    swept = days.withColumn("__open", F.sum("__delta").over(w)).where("__fact != 0 AND __open <= 0")
+    tables = ", ".join(f"named_struct('bit', CAST({1 << i} AS BIGINT), 'name', {_sql_text(n)})"
+                       for i, n in enumerate(names))
+    return (swept.selectExpr(*q, f"__day AS `{out_date}`",
+                             f"explode(filter(array({tables}), x -> (__fact & x.bit) != 0)) AS __t")
+            .selectExpr(*q, f"`{out_date}`", "__t.name AS __fact_table"))
