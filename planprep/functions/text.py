@@ -27,10 +27,15 @@ def tenths_half_up(numerator: Column, denominator: Column) -> Column:
                     F.pmod(t, F.lit(10)).cast("string"))
 
 
+_DAY_MONTH_YEAR = r"^\d{1,2}-[A-Za-z]{3}-\d{2}$"
+
+
 def parse_day_month_year(text: Column) -> Column:
     """Parse ``dd-Mon-yy`` text (one-digit days allowed, month name in any
-    case, years 2000-2099) after trimming; anything else gives null."""
-    return F.try_to_date(F.trim(text), "d-MMM-yy")
+    case, years 2000-2099) after trimming; anything else, including
+    impossible days such as 31-Feb, gives null."""
+    t = F.trim(text)
+    return F.when(t.rlike(_DAY_MONTH_YEAR), F.try_to_date(t, "d-MMM-yy"))
 
 
 _STAMP = r"^(\d{2}[A-Za-z]{3}\d{4}):(\d{2}):(\d{2}):(\d{2})$"

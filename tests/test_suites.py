@@ -106,15 +106,16 @@ def test_promo_parse_report_counts_bad_texts(spark):
     # Made-up promo date texts in the formats a feed may send.
     raw = spark.createDataFrame([(" 1-Mar-24", "01-MAR-24", "01JAN2024:10:00:00"),
                                  ("2023-03-11", "31-Feb-24", "nonsense"),
-                                 ("", None, None)],
+                                 ("", None, None), ("001-Mar-24", "1-mar-24", None)],
                                 "PERIOD_START_DT STRING, PERIOD_END_DT STRING, MODIFIED_DTTM STRING")
     from planprep.sources.typed import promo_typed, promo_unparsed_counts
     typed = promo_typed(raw).collect()
     assert typed[0].PERIOD_START_DT == dt.date(2024, 3, 1) and typed[0].PERIOD_END_DT == dt.date(2024, 3, 1)
     assert typed[0].MODIFIED_DTTM == dt.datetime(2024, 1, 1, 10)
     assert typed[1].PERIOD_START_DT is None and typed[1].PERIOD_END_DT is None and typed[1].MODIFIED_DTTM is None
+    assert typed[3].PERIOD_START_DT is None and typed[3].PERIOD_END_DT == dt.date(2024, 3, 1)
     counts = {r.COLUMN_NAME: r.UNPARSED for r in promo_unparsed_counts(raw).collect()}
-    assert counts == {"PERIOD_START_DT": 2, "PERIOD_END_DT": 1, "MODIFIED_DTTM": 1}
+    assert counts == {"PERIOD_START_DT": 3, "PERIOD_END_DT": 1, "MODIFIED_DTTM": 1}
 
 
 def test_rows_helper_reads_far_future_stamps(spark):
