@@ -17,14 +17,12 @@ def number_text(x: float) -> str:
     return str(int(x)) if float(x).is_integer() else repr(float(x))
 
 
-def tenths_half_up(numerator: Column, denominator: Column) -> Column:
-    """``100 * numerator / denominator`` rounded half up to one decimal, as
-    text, computed in integers so that no float rounding can creep in."""
-    x = F.lit(2000).cast("long") * numerator.cast("long") + denominator.cast("long")
-    y = F.lit(2).cast("long") * denominator.cast("long")
-    t = ((x - F.pmod(x, y)) / y).cast("long")
-    return F.concat(((t - F.pmod(t, F.lit(10))) / 10).cast("long").cast("string"), F.lit("."),
-                    F.pmod(t, F.lit(10)).cast("string"))
+def tenths_half_up(numerator: str, denominator: str) -> str:
+    """SQL text of ``100 * numerator / denominator`` rounded half up to one
+    decimal (e.g. 31.4, 7.0), computed in integers so that no float rounding
+    can creep in; the arguments are SQL expressions of non-negative counts."""
+    t = f"((2000 * ({numerator}) + ({denominator})) div (2 * ({denominator})))"
+    return f"concat(CAST({t} div 10 AS STRING), '.', CAST({t} % 10 AS STRING))"
 
 
 _DAY_MONTH_YEAR = r"^\d{1,2}-[A-Za-z]{3}-\d{2}$"

@@ -398,17 +398,19 @@ def time_findings(presence: DataFrame, keys: TimeKeys, a_name: str, b_name: str,
     # and read by every task as a value; no join.
     totals = gap_share(presence, side).select(F.struct("GAP_KEYS", "TOTAL_KEYS")).scalar()
     th = float(threshold)
-    gap_n, total_n = F.col("__totals.GAP_KEYS"), F.col("__totals.TOTAL_KEYS")
+    gap_n, total_n = "__totals.GAP_KEYS", "__totals.TOTAL_KEYS"
+    exceeds = (f"100 * {gap_n} > {int(th)} * {total_n}" if th.is_integer()
+               else f"CAST(100 AS DECIMAL(38, 0)) * {gap_n} > CAST({th!r} AS DECIMAL(38, 10)) * {total_n}")
+    message = (f"concat(CAST({gap_n} AS STRING), ' records (', {tenths_half_up(gap_n, total_n)}, "
+               f"{_sql_text(f'%) from {a_name} missing in {b_name}')})")
     gated = (presence.where(m == side)
              .withColumn("__totals", totals)
-             .where(_exceeds(gap_n, total_n, th))
-             .select(*cols,
-                     F.lit(f"{a_name} && {b_name}").alias("INPUT_TABLE"),
-                     F.lit(th).alias("INPUT_VALUE"),
-                     F.lit(TIME_CROSS).alias("WARNING_TYPE"),
-                     F.concat(gap_n.cast("string"), F.lit(" records ("),
-                              tenths_half_up(gap_n, total_n),
-                              F.lit(f"%) from {a_name} missing in {b_name}")).alias("WARNING")))
+             .where(exceeds)
+             .selectExpr(*[f"`{c}`" for c in cols],
+                         f"{_sql_text(f'{a_name} && {b_name}')} AS INPUT_TABLE",
+                         f"CAST({th!r} AS DOUBLE) AS INPUT_VALUE",
+                         f"{_sql_text(TIME_CROSS)} AS WARNING_TYPE",
+                         f"{message} AS WARNING"))
     periods = th if min_periods is None else float(min_periods)
     a_rows = presence.where(m.bitwiseAND(F.lit(side)) != 0)
     rare = (rare_keys(a_rows, keys.ids, keys.dates[0], int(periods) if periods.is_integer() else periods)
