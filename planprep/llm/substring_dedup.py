@@ -203,7 +203,8 @@ def without_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col:
     whole = (table.join(repeated, ["trigger", "phrase"], "left_semi")
              .select("key", F.col("start").alias("first"), (F.col("start") + F.col("strings") + (length - 1)).alias("stop")))
     wanted = stored(open_phrases(dictionary), "open_phrases")
-    edges = (string_hashes(docs.select("key", "text"), wanted, length).groupBy("group", "part")
+    # The same columns as in the last join, so that Spark shuffles the texts once.
+    edges = (string_hashes(docs, wanted, length).groupBy("group", "part")
              .applyInPandas(covered(length), "key long, first long, stop long"))
     spans = whole.unionAll(edges).groupBy("key").agg(F.sort_array(F.collect_list(F.struct("first", "stop"))).alias("spans"))
 
