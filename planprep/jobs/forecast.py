@@ -22,16 +22,7 @@ SERIES_KEYS = ("PRODUCT_LVL_ID6", "LOCATION_LVL_ID6", "CUSTOMER_LVL_ID4", "DISTR
 
 
 def _forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """The forecast table, spread over all cores when it comes in fewer
-    splits: the split multiplies rows (up to 31 per month at daily level),
-    so a table read as one or two splits would otherwise be expanded by one
-    or two tasks.  Large tables arrive in many splits and are left as read.
-    """
-    df = TableSet(spark, folder).read(FORECAST)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    return TableSet(spark, folder).read(FORECAST)
 
 
 def check_forecast_schema(df: DataFrame) -> None:
@@ -177,3 +168,25 @@ def life_cycle_adjustment(spark: SparkSession, folder: str) -> DataFrame:
     for life, entity, life_entity, successor in life_cycle_steps(tables, LIFE_CYCLES):
         out = apply_life_cycle(out, life, entity, life_entity, successor)
     return out
+
+
+def weekly_forecast_by_product_line(spark: SparkSession, folder: str) -> DataFrame:
+    """The forecast per product line (level-4 node), location and Monday week.
+
+    Level-6 nodes with no line, or with several, are logged; their volume
+    stays under the null line, so totals are those of all valid forecasts.
+    """
+    lines = (TableSet(spark, folder).read("in_product").groupBy("PRODUCT_LVL_ID6")
+             .agg(F.min("PRODUCT_LVL_ID4").alias("PRODUCT_LVL_ID4"), F.max("PRODUCT_LVL_ID4").alias("last"))
+             .withColumn("PRODUCT_LVL_ID4", F.expr("IF(PRODUCT_LVL_ID4 = last, PRODUCT_LVL_ID4, NULL)")).drop("last"))
+    forecast = _forecast(spark, folder)
+    unplaced = (forecast.select("PRODUCT_LVL_ID6").distinct().join(lines, "PRODUCT_LVL_ID6", "left")
+                .where("PRODUCT_LVL_ID4 IS NULL").count())
+    log.info("%d forecast nodes have no single product line", unplaced)
+    # Sums per node come first: a line's many rows shrink before the join.
+    keys = ["LOCATION_LVL_ID6", "WEEK_START_DT"]
+    sums = lambda: [F.sum(c).alias(c) for c in dis.FORECAST_MEASURES]
+    weeks = (dis.disaggregate(forecast, "W.2")
+             .withColumn("WEEK_START_DT", F.date_trunc("week", "PERIOD_DT").cast("date"))
+             .groupBy("PRODUCT_LVL_ID6", *keys).agg(*sums()))
+    return weeks.join(lines, "PRODUCT_LVL_ID6", "left").groupBy("PRODUCT_LVL_ID4", *keys).agg(*sums())

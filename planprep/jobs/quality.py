@@ -344,6 +344,11 @@ def dq_rule_table_run(spark: SparkSession, folder: str) -> DataFrame:
     return _write(spark, rule_table_issues(spark, folder), "dq_rule_table_run")
 
 
+def dq_rule_table_run_lakeside_retail(spark: SparkSession, folder: str) -> DataFrame:
+    """The same for the second client, with that client's thresholds."""
+    return _write(spark, rule_table_issues(spark, folder, "lakeside_retail"), "dq_rule_table_run_lakeside_retail")
+
+
 def dq_rule_status(spark: SparkSession, folder: str) -> DataFrame:
     """Status of every configured rule of one client: ok, skipped or error."""
     t, rules = _client_rules(spark, folder, RULE_CLIENT)

@@ -1,4 +1,4 @@
--- With no life-cycle tables in the folder the adjustment passes the Monday-week split through.
+-- The Monday-week split summed by the one level-4 node above each level-6 node.
 WITH valid AS (
     SELECT * FROM agg_hyb_fcst
     WHERE PERIOD_DT IS NOT NULL AND PERIOD_END_DT IS NOT NULL AND PERIOD_DT <= PERIOD_END_DT
@@ -13,10 +13,13 @@ WITH valid AS (
     FROM starts
 ), shared AS (
     SELECT *, date_diff('day', PS, PE) + 1 AS PD FROM pieces
+), lines AS (
+    SELECT PRODUCT_LVL_ID6, any_value(PRODUCT_LVL_ID4) AS PRODUCT_LVL_ID4 FROM in_product
+    GROUP BY PRODUCT_LVL_ID6 HAVING count(DISTINCT PRODUCT_LVL_ID4) = 1
 )
-SELECT PRODUCT_LVL_ID6, LOCATION_LVL_ID6, CUSTOMER_LVL_ID4, DISTR_CHANNEL_LVL_ID2,
-       PS AS PERIOD_DT, PE AS PERIOD_END_DT, SEGMENT_NAME, DEMAND_TYPE, ASSORTMENT_TYPE,
-       CASE WHEN PD = OD THEN VF_FORECAST_VALUE ELSE VF_FORECAST_VALUE * PD / OD END AS VF_FORECAST_VALUE,
-       CASE WHEN PD = OD THEN ML_FORECAST_VALUE ELSE ML_FORECAST_VALUE * PD / OD END AS ML_FORECAST_VALUE,
-       CASE WHEN PD = OD THEN HYBRID_FORECAST_VALUE ELSE HYBRID_FORECAST_VALUE * PD / OD END AS HYBRID_FORECAST_VALUE
-FROM shared
+SELECT l.PRODUCT_LVL_ID4, s.LOCATION_LVL_ID6, CAST(date_trunc('week', s.PS) AS DATE) AS WEEK_START_DT,
+       sum(VF_FORECAST_VALUE * PD / OD) AS VF_FORECAST_VALUE,
+       sum(ML_FORECAST_VALUE * PD / OD) AS ML_FORECAST_VALUE,
+       sum(HYBRID_FORECAST_VALUE * PD / OD) AS HYBRID_FORECAST_VALUE
+FROM shared s LEFT JOIN lines l USING (PRODUCT_LVL_ID6)
+GROUP BY ALL

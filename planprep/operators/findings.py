@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType, NumericType
 
 from planprep.functions.roles import shared_date_columns, shared_id_columns, shared_time_ids
 from planprep.functions.text import number_text, tenths_half_up, two_decimals
@@ -28,8 +29,18 @@ TIME_CROSS = "time_cross_consistency"
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Append frames by column name, filling absent columns with null and
-    keeping repeats; types widen the way Spark widens them."""
+    keeping repeats.  Numbers widen the way Spark widens them; a column that
+    holds unlike types (a date here, text there) becomes text."""
     frames = list(frames)
+    types: dict[str, set] = {}
+    for f in frames:
+        for field in f.schema.fields:
+            if not isinstance(field.dataType, NullType):
+                types.setdefault(field.name, set()).add(field.dataType)
+    unlike = [c for c, found in types.items()
+              if len(found) > 1 and not all(isinstance(t, NumericType) for t in found)]
+    if unlike:
+        frames = [f.withColumns({c: F.col(c).cast("string") for c in unlike if c in f.columns}) for f in frames]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
@@ -412,8 +423,14 @@ def time_findings(presence: DataFrame, keys: TimeKeys, a_name: str, b_name: str,
                          f"{_sql_text(TIME_CROSS)} AS WARNING_TYPE",
                          f"{message} AS WARNING"))
     periods = th if min_periods is None else float(min_periods)
-    a_rows = presence.where(m.bitwiseAND(F.lit(side)) != 0)
-    rare = (rare_keys(a_rows, keys.ids, keys.dates[0], int(periods) if periods.is_integer() else periods)
+    # An aggregated flag drops the null ids: a filter on the ids themselves would
+    # be pushed below the presence aggregation, which could then not be shared.
+    unknown = F.lit(False)
+    for c in keys.ids:
+        unknown = unknown | F.col(c).isNull()
+    rare = (presence.where(m.bitwiseAND(F.lit(side)) != 0).groupBy(*keys.ids)
+            .agg(F.count_distinct(F.col(keys.dates[0])).alias("__periods"), F.max(unknown).alias("__unknown"))
+            .where((F.col("__periods") <= periods) & ~F.col("__unknown"))
             .select(*keys.ids,
                     F.lit(f"{a_name}").alias("INPUT_TABLE"),
                     F.lit(th).alias("INPUT_VALUE"),

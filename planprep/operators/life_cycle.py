@@ -1,68 +1,68 @@
 """Life cycles of products, locations and customers applied to a forecast.
 
-A life-cycle row says that from ``PERIOD_START_DT`` to ``PERIOD_END_DT``
-(both included; a null end is open) an entity hands ``RELATION_SHARE`` of
-its volume to ``<DIM>_SUCCESSOR_ID``; with no successor the entity is closed
-in that interval and its volume there is dropped.  A forecast piece is
-affected when its start day lies in the interval; the rest of the piece's
-volume stays with the entity.  An entity's life-cycle intervals are not
-expected to overlap; where they do, each matching row applies.
+A life-cycle row says that from ``PERIOD_START_DT`` to ``PERIOD_END_DT`` (both
+included; a null end is open) a node hands ``RELATION_SHARE`` of its volume
+(null: all) to ``<DIM>_SUCCESSOR_ID``.  Without a successor that share is
+closed and its volume dropped.  ``<OTHER>_LVL_ID`` columns limit a row to one
+node of another dimension; null means all.  Active rows, and those whose
+``PERIOD_TYPE`` is not known, change nothing.
 
-One pass: the pieces meet the life-cycle rows in a join on the entity id
-with a date condition (the life-cycle table is a dimension-sized table, so
-Spark broadcasts it when its size allows), and each matched piece is
-exploded into its staying and moving parts.
+A forecast piece is affected when its start day lies in the interval.  Several
+rows may hold on that day: repeated ones count once, and shares that exceed 1
+together are scaled down to 1, so no volume is made up.
+
+Each node's rows are gathered into one list (a few entries per node), so every
+piece meets at most one row and is split in place.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planprep.operators.disaggregate import FORECAST_MEASURES
 
+#: Scope column of a life-cycle row -> forecast column that it limits.
+SCOPES = {"PRODUCT_LVL_ID": "PRODUCT_LVL_ID6", "LOCATION_LVL_ID": "LOCATION_LVL_ID6",
+          "CUSTOMER_LVL_ID": "CUSTOMER_LVL_ID4", "DISTR_CHANNEL_LVL_ID": "DISTR_CHANNEL_LVL_ID2"}
+
 
 def apply_life_cycle(pieces: DataFrame, life: DataFrame, entity: str, life_entity: str, successor: str,
-                     share: str = "RELATION_SHARE", start: str = "PERIOD_START_DT", end: str = "PERIOD_END_DT",
-                     date: str = "PERIOD_DT", measures: Sequence[str] = FORECAST_MEASURES) -> DataFrame:
+                     date: str = "PERIOD_DT", scopes: Mapping[str, str] = SCOPES,
+                     measures: Sequence[str] = FORECAST_MEASURES) -> DataFrame:
     """Move or drop forecast volume of ``entity`` as ``life`` prescribes.
 
     Returns the pieces with the input's columns: unaffected pieces as they
-    were, affected ones as a staying row (share ``1 - r``, absent when the
-    entity is closed or hands everything over) and a moving row for the
-    successor (share ``r``).
+    were, affected ones as a row for what stays (absent if nothing does) and
+    one for each successor's part.
     """
-    lf = life.select(F.col(life_entity).cast("long").alias("__entity"), F.col(start).alias("__from"),
-                     F.col(end).alias("__to"), F.col(successor).cast("long").alias("__succ"),
-                     F.coalesce(F.col(share).cast("double"), F.lit(1.0)).alias("__share"))
-    cond = ((F.col(entity) == F.col("__entity")) & (F.col(date) >= F.col("__from"))
-            & (F.col("__to").isNull() | (F.col(date) <= F.col("__to"))))
-    joined = pieces.join(lf, cond, "left")
-    matched = F.col("__entity").isNotNull()
-    has_succ = F.col("__succ").isNotNull()
-    cols = pieces.columns
-
-    def part(entity_value, scale, keep) -> F.Column:
-        return F.struct(keep.alias("__keep"), *[
-            (entity_value if c == entity else scale(F.col(c)) if c in measures else F.col(c)).alias(c)
-            for c in cols])
-
-    # An unaffected piece keeps its measures exactly (no multiplication by 1).
-    stay = part(F.col(entity),
-                lambda v: F.when(matched, v * (F.lit(1.0) - F.col("__share"))).otherwise(v),
-                ~matched | (has_succ & (F.col("__share") < 1.0)))
-    move = part(F.col("__succ"), lambda v: v * F.col("__share"), matched & has_succ)
-    parts = F.filter(F.array(stay, move), lambda p: p["__keep"])
-    return joined.select(F.explode(parts).alias("__p")).select(*[F.col(f"__p.{c}").alias(c) for c in cols])
+    limits = {s: c for s, c in scopes.items() if s in life.columns}
+    rows = (life.where("lower(trim(PERIOD_TYPE)) <> 'active'")
+            .select(F.col(life_entity).alias("__node"), F.struct(
+                F.col("PERIOD_START_DT").alias("since"), F.col("PERIOD_END_DT").alias("until"),
+                F.col(successor).alias("heir"),
+                F.expr("greatest(0D, least(1D, coalesce(RELATION_SHARE, 1D)))").alias("share"), *limits).alias("row"))
+            .groupBy("__node").agg(F.collect_set("row").alias("__life")))
+    scoped = "".join(f" AND (x.{s} IS NULL OR x.{s} <=> `{c}`)" for s, c in limits.items())
+    hits = f"""filter(coalesce(__life, array()),
+        x -> `{date}` >= x.since AND (x.until IS NULL OR `{date}` <= x.until){scoped})"""
+    parts = f"""concat(
+        filter(array(named_struct('heir', `{entity}`, 'share', 1D - least(1D, __given))), x -> x.share > 0),
+        transform(filter(__hits, x -> x.heir IS NOT NULL AND x.share > 0),
+                  x -> named_struct('heir', x.heir, 'share', x.share / greatest(1D, __given))))"""
+    split = (pieces.join(rows, F.col(entity) == F.col("__node"), "left").withColumn("__hits", F.expr(hits))
+             .withColumn("__given", F.expr("aggregate(__hits, 0D, (total, x) -> total + x.share)"))
+             .withColumn("__part", F.explode(F.expr(parts))))
+    # A share of 1 leaves a measure exactly as it was.
+    return split.select(*[
+        F.col("__part.heir").alias(c) if c == entity
+        else F.expr(f"IF(__part.share = 1, `{c}`, `{c}` * __part.share)").alias(c) if c in measures else F.col(c)
+        for c in pieces.columns])
 
 
 def life_cycle_steps(tables, names: dict[str, tuple[str, str, str]]) -> list[tuple[DataFrame, str, str, str]]:
     """The (life table, forecast column, life id, successor) steps whose
     life-cycle table exists in ``tables``."""
-    steps = []
-    for table, (entity, life_entity, successor) in names.items():
-        if tables.exists(table):
-            steps.append((tables.read(table), entity, life_entity, successor))
-    return steps
+    return [(tables.read(table), *columns) for table, columns in names.items() if tables.exists(table)]

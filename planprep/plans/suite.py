@@ -19,10 +19,12 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from planprep.functions.roles import find_column, shared_id_columns
 from planprep.operators import findings as fnd
 from planprep.operators.issues import DIMENSIONS, canonical_issues, empty_issues, leaf_level
+from planprep.sources.schemas import schema_of
 from planprep.sources.tables import TableSet
 
 VAL_RANGE, CROSS, TIME_CROSS = fnd.VAL_RANGE, fnd.CROSS, fnd.TIME_CROSS
@@ -77,24 +79,25 @@ def _missing(tables: TableSet, names: Sequence[str | None]) -> str | None:
 def validate(rule: Rule, tables: TableSet) -> tuple[Status, Rule]:
     """Check a rule against the tables' schemas; resolve column names
     (ignoring case) so the planned rule uses the stored spelling."""
-    if rule.problem:
-        return Status(rule, "error", rule.problem), rule
     gone = _missing(tables, [rule.input_table, rule.other_table])
     if gone is not None:
         return Status(rule, "error", f"table {gone} does not exist"), rule
+    if rule.problem:
+        return Status(rule, "skipped", rule.problem), rule
     cols = tables.columns(rule.input_table)
     other = tables.columns(rule.other_table) if rule.other_table else []
     if rule.check_name == VAL_RANGE:
         wanted = list(rule.columns or ((rule.column,) if rule.column else ()))
-        if not wanted:
-            return Status(rule, "skipped", "no column configured"), rule
         found = [find_column(cols, c) for c in wanted]
         absent = [c for c, f in zip(wanted, found) if f is None]
         if absent:
             return Status(rule, "skipped", f"column {', '.join(absent)} not in {rule.input_table}"), rule
-        if rule.threshold is None:
-            return Status(rule, "skipped", "no threshold configured"), rule
-        return Status(rule, "ok"), replace(rule, columns=tuple(found), column=found[0])
+        schema = schema_of(rule.input_table) or tables.file_schema(rule.input_table)
+        types = {f.name: f.dataType for f in [*tables.file_schema(rule.input_table).fields, *schema.fields]}
+        text = [c for c in found if not isinstance(types[c], NumericType)]
+        if text:
+            return Status(rule, "skipped", f"column {', '.join(text)} of {rule.input_table} holds no numbers"), rule
+        return Status(rule, "ok"), replace(rule, columns=tuple(found), column=found[0] if found else None)
     if rule.check_name == CROSS:
         keys = shared_id_columns(cols, other)
         if rule.keys is not None:
@@ -107,8 +110,6 @@ def validate(rule: Rule, tables: TableSet) -> tuple[Status, Rule]:
             return Status(rule, "skipped",
                           f"{rule.input_table} and {rule.other_table} share no product/location id "
                           "and _DT date column"), rule
-        if rule.threshold is None:
-            return Status(rule, "skipped", "no threshold configured"), rule
         return Status(rule, "ok"), rule
     if rule.check_name in (TIME_GAPS, COVERAGE):
         need = [(rule.input_table, cols, rule.date)]
@@ -125,6 +126,12 @@ def validate(rule: Rule, tables: TableSet) -> tuple[Status, Rule]:
     return Status(rule, "error", f"unknown check {rule.check_name}"), rule
 
 
+def complete(rule: Rule) -> bool:
+    """Whether a valid rule names all that its check needs; if not, it finds nothing."""
+    return ((rule.threshold is not None or rule.check_name not in (VAL_RANGE, TIME_CROSS))
+            and (bool(rule.columns) or rule.check_name != VAL_RANGE))
+
+
 def hierarchy_levels_of(tables: TableSet, hierarchies: Mapping[str, str]) -> dict[str, int]:
     """Leaf level per dimension, from each hierarchy table's schema."""
     out = {}
@@ -154,7 +161,7 @@ def findings_of(rules: Sequence[Rule], tables: TableSet) -> list[DataFrame]:
     for r in rules:
         if r.check_name == VAL_RANGE:
             cols = groups.setdefault((r.input_table, float(r.threshold)), [])
-            cols.extend(c for c in (r.columns or (r.column,)) if c not in cols)
+            cols.extend(r.columns or (r.column,))
     for (table, th), cols in groups.items():
         out.append(fnd.value_range(t(table), table, cols, th))
     # Cross consistency: one grouped union per key set.
@@ -265,7 +272,7 @@ def run_suite(spark: SparkSession, tables: TableSet, rules: Sequence[Rule],
         if strict and st.status != "ok":
             raise RuleError(f"{r.check_name} on {r.input_table}: {st.status} ({st.reason})")
         statuses.append(st)
-        if st.status == "ok":
+        if st.status == "ok" and complete(resolved):
             planned.append(resolved)
     levels = hierarchy_levels_of(tables, hierarchies)
     parts = [canonical_issues(f, levels, time_level) for f in findings_of(planned, tables)]

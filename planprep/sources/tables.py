@@ -13,25 +13,15 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
+from planprep.sources import storage
 from planprep.sources.schemas import schema_of
 
 
 _FOOTERS: dict = {}
 
 
-def _local_stamp(path: str) -> tuple | None:
-    """(size, mtime) of a local file or folder, None for remote paths."""
-    if "://" in path and not path.startswith("file:"):
-        return None
-    try:
-        st = os.stat(path.removeprefix("file:"))
-    except OSError:
-        return None
-    return (st.st_size, st.st_mtime_ns)
-
-
 class TableNotFound(LookupError):
     """Raised when a named table has no file in the folder."""
 
@@ -54,13 +44,7 @@ class TableSet:
         return f"{self.folder.rstrip('/')}/{name}.{self.format}"
 
     def exists(self, name: str) -> bool:
-        path = self.path(name)
-        if "://" not in path or path.startswith("file:"):
-            return os.path.exists(path.removeprefix("file:"))
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath))
+        return storage.exists(self.spark, self.path(name))
 
     def file_schema(self, name: str) -> StructType:
         """The schema stored in the table's files (footers only, no scan).
@@ -72,7 +56,7 @@ class TableSet:
             if not self.exists(name):
                 raise TableNotFound(name)
             path = self.path(name)
-            stamp = _local_stamp(path)
+            stamp = storage.stamp(self.spark, path)
             cached = _FOOTERS.get((path, self.format, stamp)) if stamp else None
             if cached is None:
                 if self.format == "csv":
@@ -123,26 +107,30 @@ class TableSet:
         schema = schema_of(name) or self.file_schema(name)
         path = self.path(name)
         reader = self.spark.readStream.schema(schema)
-        if os.path.isdir(path.removeprefix("file:")):
+        if storage.is_folder(self.spark, path):
             return reader.format(self.format).load(path)
         return (reader.option("pathGlobFilter", os.path.basename(path))
                 .format(self.format).load(self.folder))
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a headed CSV folder or file with a declared schema.
-
-    The empty field is null (so is an empty string); quoted fields may hold
-    commas, quotes (doubled) and line breaks.
+    """Read a headed CSV folder or file into ``schema``.
+
+    Columns are found by their header name, ignoring case, in whatever order
+    the file has them; a column that the file lacks is null.  A cell that does
+    not parse is null and costs neither its row nor the run.  The empty field
+    is null (so is an empty string).  Quoted fields may hold commas, quotes
+    (doubled) and, if the schema has text columns, line breaks; files without
+    text columns are split among tasks.
     """
-    return (spark.read.schema(schema)
-            .option("header", True)
-            .option("multiLine", True)
-            .option("quote", '"')
-            .option("escape", '"')
-            .option("nullValue", "")
-            .option("mode", "FAILFAST")
-            .csv(path))
+    text = any(isinstance(f.dataType, StringType) for f in schema.fields)
+    raw = (spark.read.option("header", True).option("multiLine", text).option("quote", '"').option("escape", '"')
+           .option("nullValue", "").csv(path))
+    stored = {c.strip().lower(): c for c in raw.columns}
+    return raw.select(*[
+        (F.col(f"`{stored[f.name.lower()]}`").try_cast(f.dataType) if f.name.lower() in stored
+         else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields])
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -188,10 +188,10 @@ def test_reverse_time_rules_with_different_thresholds(spark, sf001):
     assert_same_rows(got, spark_rows(expected))
 
 
-def test_conflicting_parameter_rows_make_an_error(spark):
+def test_conflicting_parameter_rows_are_skipped(spark, sf001):
     params = spark.createDataFrame(
         [(3, "val_range", "c", "in_sales", "column", "SALES_QTY"), (3, "val_range", "c", "in_sales", "threshold", "0"),
          (3, "val_range", "c", "in_sell_out", "column", "ORDER_QTY")],
         "check_id BIGINT, check_name STRING, client STRING, input_table STRING, var_name STRING, var_value STRING")
     (rule,) = rules_from_parameters(params, "c")
-    assert rule.problem and validate(rule, None)[0].status == "error"
+    assert rule.problem and validate(rule, TableSet(spark, sf001))[0].status == "skipped"
