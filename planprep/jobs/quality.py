@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection, Sequence
 from itertools import permutations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +13,7 @@ from planprep.functions.roles import shared_id_columns
 from planprep.operators import findings as fnd
 from planprep.operators import issues as iss
 from planprep.operators import sketches
+from planprep.operators.price_conflicts import price_conflicts
 from planprep.operators.upsert import SELL_OUT_KEYS, latest_versions, visible
 from planprep.plans.configs import SELL_OUT_MEASURES, demo_rules, rules_from_parameters, standard_rules
 from planprep.plans.suite import (
@@ -24,8 +26,8 @@ from planprep.plans.suite import (
     write_issue_table,
 )
 from planprep.session import run_folder
-from planprep.sources.schemas import REQUIRED_TABLES, issue_schema
-from planprep.sources.tables import TableSet, ensure_tables, read_csv, write_csv
+from planprep.sources.schemas import REQUIRED_TABLES, issue_schema, schema_of
+from planprep.sources.tables import TableSet, ensure_tables, load_csv, read_csv, write_csv
 from planprep.functions.text import parse_day_month_year, parse_stamp
 from planprep.sources.typed import (
     PROMO_DATES,
@@ -247,6 +249,13 @@ def _coverage(spark: SparkSession, folder: str, fact: str, date: str, intervals:
     return fnd.uncovered_dates(t.read(fact), t.read(intervals), ["PRODUCT_ID", "LOCATION_ID"], date, start, end)
 
 
+def price_conflict_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which different prices are planned for one product, place,
+    customer, channel and price type."""
+    series = ["PRODUCT_ID", "LOCATION_ID", "CUSTOMER_ID", "DISTR_CHANNEL_ID", "PRICE_TYPE"]
+    return price_conflicts(_tables(spark, folder).read("in_price"), series)
+
+
 def interval_coverage_sales_price(spark: SparkSession, folder: str) -> DataFrame:
     """Sales product-location-days that no planned price interval covers."""
     return _coverage(spark, folder, "in_sales", "PERIOD_DT", "in_price", "PERIOD_START_DT", "PERIOD_END_DT")
@@ -326,6 +335,14 @@ def dq_standard_checks(spark: SparkSession, folder: str) -> DataFrame:
     return _write(spark, result.issues, "dq_standard_checks")
 
 
+def dq_issue_changes(spark: SparkSession, folder: str, since: str = "2024-07-01 00:00:00Z") -> DataFrame:
+    """What the sell-out loads from ``since`` on changed: the demo suite's
+    issues that they brought up or resolved."""
+    before = TableSet(spark, folder, where={"in_sell_out": f"MODIFIED_DTTM < TIMESTAMP '{since}'"})
+    previous = run_suite(spark, before, demo_rules()).issues
+    return iss.issue_changes(previous, demo_issues(spark, folder))
+
+
 def _client_rules(spark: SparkSession, folder: str, client: str):
     t = _tables(spark, folder)
     return t, rules_from_parameters(t.read("dq_parameters"), client)
@@ -338,6 +355,16 @@ def rule_table_issues(spark: SparkSession, folder: str, client: str = RULE_CLIEN
     return result.issues
 
 
+def parameter_run(spark: SparkSession, folder: str, parameters: DataFrame, client: str,
+                  check_ids: Collection[int] | None = None) -> DataFrame:
+    """Run one client's checks, or those of ``check_ids`` only, from any
+    parameter table; writes and returns their canonical issue table."""
+    rules = [r for r in rules_from_parameters(parameters, client) if check_ids is None or r.check_id in check_ids]
+    result = run_suite(spark, _tables(spark, folder), rules)
+    _log_statuses(result.statuses)
+    return _write(spark, result.issues, "parameter_run")
+
+
 def dq_rule_table_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the checks the parameter table configures for one client; writes
     and returns that client's canonical issue table."""
@@ -453,6 +480,19 @@ def promo_date_parse_report(spark: SparkSession, folder: str) -> DataFrame:
     return promo_unparsed_counts(_tables(spark, folder).read("in_promo"))
 
 
+def sell_out_csv_load(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Load sell-out deliveries (headed CSV) into one typed table.
+
+    Columns that a delivery lacks and cells that do not parse are logged; they
+    are null in the table and cost no row.
+    """
+    target = f"{run_folder(spark, 'sell_out_csv_load')}/in_sell_out"
+    report = load_csv(spark, paths, schema_of("in_sell_out"), target)
+    for path, column, in_file, unreadable in report.where("NOT IN_FILE OR UNREADABLE > 0").collect():
+        log.warning("%s: column %s %s", path, column, f"has {unreadable} unreadable cells" if in_file else "is missing")
+    return spark.read.parquet(target)
+
+
 def location_typed_load(spark: SparkSession, folder: str) -> DataFrame:
     """Location hierarchy with upper-case names and typed stamps."""
     return hierarchy_typed(_tables(spark, folder).read("in_location"))

@@ -402,7 +402,31 @@ def time_findings(presence: DataFrame, keys: TimeKeys, a_name: str, b_name: str,
     plus a small one by id.  ``side`` names ``a``'s bit: with ``side=2`` the
     same presence table gives the reverse direction.
     """
-    cols = keys.all
+    m = F.col("__mask")
+    gated = gated_gaps(presence, keys.all, a_name, b_name, threshold, side)
+    th = float(threshold)
+    periods = th if min_periods is None else float(min_periods)
+    # An aggregated flag drops the null ids: a filter on the ids themselves would
+    # be pushed below the presence aggregation, which could then not be shared.
+    unknown = F.lit(False)
+    for c in keys.ids:
+        unknown = unknown | F.col(c).isNull()
+    rare = (presence.where(m.bitwiseAND(F.lit(side)) != 0).groupBy(*keys.ids)
+            .agg(F.count_distinct(F.col(keys.dates[0])).alias("__periods"), F.max(unknown).alias("__unknown"))
+            .where((F.col("__periods") <= periods) & ~F.col("__unknown")))
+    return union_all([gated, rare_findings(rare, keys.ids, a_name, th, periods)])
+
+
+def rare_findings(rare: DataFrame, ids: Sequence[str], a_name: str, threshold: float, periods: float) -> DataFrame:
+    return rare.select(*ids, F.lit(a_name).alias("INPUT_TABLE"), F.lit(float(threshold)).alias("INPUT_VALUE"),
+                       F.lit(TIME_CROSS).alias("WARNING_TYPE"),
+                       F.lit(f"ID appears in {number_text(periods)} or fewer time periods in {a_name}").alias("WARNING"))
+
+
+def gated_gaps(presence: DataFrame, cols: Sequence[str], a_name: str, b_name: str, threshold: float,
+               side: int = 1) -> DataFrame:
+    """The rows of ``presence`` that only ``side`` has, as findings, if they
+    are more than ``threshold`` percent of all that it has."""
     m = F.col("__mask")
     # The pair's totals are one scalar subquery (a global aggregate over the
     # same presence table, whose exchange the gap rows reuse), attached once
@@ -414,7 +438,7 @@ def time_findings(presence: DataFrame, keys: TimeKeys, a_name: str, b_name: str,
                else f"CAST(100 AS DECIMAL(38, 0)) * {gap_n} > CAST({th!r} AS DECIMAL(38, 10)) * {total_n}")
     message = (f"concat(CAST({gap_n} AS STRING), ' records (', {tenths_half_up(gap_n, total_n)}, "
                f"{_sql_text(f'%) from {a_name} missing in {b_name}')})")
-    gated = (presence.where(m == side)
+    return (presence.where(m == side)
              .withColumn("__totals", totals)
              .where(exceeds)
              .selectExpr(*[f"`{c}`" for c in cols],
@@ -422,22 +446,6 @@ def time_findings(presence: DataFrame, keys: TimeKeys, a_name: str, b_name: str,
                          f"CAST({th!r} AS DOUBLE) AS INPUT_VALUE",
                          f"{_sql_text(TIME_CROSS)} AS WARNING_TYPE",
                          f"{message} AS WARNING"))
-    periods = th if min_periods is None else float(min_periods)
-    # An aggregated flag drops the null ids: a filter on the ids themselves would
-    # be pushed below the presence aggregation, which could then not be shared.
-    unknown = F.lit(False)
-    for c in keys.ids:
-        unknown = unknown | F.col(c).isNull()
-    rare = (presence.where(m.bitwiseAND(F.lit(side)) != 0).groupBy(*keys.ids)
-            .agg(F.count_distinct(F.col(keys.dates[0])).alias("__periods"), F.max(unknown).alias("__unknown"))
-            .where((F.col("__periods") <= periods) & ~F.col("__unknown"))
-            .select(*keys.ids,
-                    F.lit(f"{a_name}").alias("INPUT_TABLE"),
-                    F.lit(th).alias("INPUT_VALUE"),
-                    F.lit(TIME_CROSS).alias("WARNING_TYPE"),
-                    F.lit(f"ID appears in {number_text(periods)} or fewer time periods in {a_name}")
-                    .alias("WARNING")))
-    return union_all([gated, rare])
 
 
 # ---------------------------------------------------------------- coverage
@@ -466,6 +474,32 @@ def uncovered_dates_of(facts: dict[str, tuple[DataFrame, str]], intervals: DataF
     """``uncovered_dates`` for several fact tables against one interval table
     in a single sweep: each table's days carry its bit, and the uncovered
     days come out tagged with the table's name in ``__fact_table``."""
+    names = list(facts)
+    q = [f"`{c}`" for c in ids]
+    swept = fact_days(facts, intervals, ids, start, end).where("__open <= 0")
+    tables = ", ".join(f"named_struct('bit', CAST({1 << i} AS BIGINT), 'name', {_sql_text(n)})"
+                       for i, n in enumerate(names))
+    return (swept.selectExpr(*q, f"__day AS `{out_date}`",
+                             f"explode(filter(array({tables}), x -> (__fact & x.bit) != 0)) AS __t")
+            .selectExpr(*q, f"`{out_date}`", "__t.name AS __fact_table"))
+
+
+def interval_time_findings(facts: DataFrame, intervals: DataFrame, a_name: str, b_name: str, threshold: float,
+                           ids: Sequence[str], date: str, start: str, end: str) -> DataFrame:
+    """Time cross-consistency findings where ``b`` holds intervals: the days of
+    ``a`` that none covers, if more than ``threshold`` percent, and the ids
+    seen on at most ``threshold`` days.  Null dates are no days."""
+    days = (fact_days({a_name: (facts, date)}, intervals, ids, start, end)
+            .select(*ids, F.col("__day").alias("PERIOD_DT"), F.when(F.col("__open") > 0, 3).otherwise(1).alias("__mask")))
+    rare = rare_keys(facts, ids, date, threshold)
+    return union_all([gated_gaps(days, [*ids, "PERIOD_DT"], a_name, b_name, threshold),
+                      rare_findings(rare, ids, a_name, threshold, threshold)])
+
+
+def fact_days(facts: dict[str, tuple[DataFrame, str]], intervals: DataFrame, ids: Sequence[str], start: str,
+              end: str) -> DataFrame:
+    """Each distinct (ids, ``__day``) of the fact tables, with a bit per table
+    in ``__fact`` and the number of intervals ``__open`` on that day."""
     ids = list(ids)
     q = [f"`{c}`" for c in ids]
     names = list(facts)
@@ -484,9 +518,4 @@ def uncovered_dates_of(facts: dict[str, tuple[DataFrame, str]], intervals: DataF
     days = union_all(parts).groupBy(*ids, "__day").agg(F.sum("__delta").alias("__delta"),
                                                          F.bit_or("__fact").alias("__fact"))
     w = Window.partitionBy(*ids).orderBy("__day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = days.withColumn("__open", F.sum("__delta").over(w)).where("__fact != 0 AND __open <= 0")
-    tables = ", ".join(f"named_struct('bit', CAST({1 << i} AS BIGINT), 'name', {_sql_text(n)})"
-                       for i, n in enumerate(names))
-    return (swept.selectExpr(*q, f"__day AS `{out_date}`",
-                             f"explode(filter(array({tables}), x -> (__fact & x.bit) != 0)) AS __t")
-            .selectExpr(*q, f"`{out_date}`", "__t.name AS __fact_table"))
+    return days.withColumn("__open", F.sum("__delta").over(w)).where("__fact != 0")

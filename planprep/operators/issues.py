@@ -93,6 +93,21 @@ def empty_issues(spark) -> DataFrame:
     return spark.createDataFrame([], issue_schema())
 
 
+def issue_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
+    """Issues that only one of two issue tables reports, once each, with
+    ``STATUS`` 'new' or 'resolved' and the ``ISSUE_COUNT`` of their rows.
+
+    Null equals null.  Issues in both tables are left out, whatever their
+    counts.  One grouped union, so repeats shrink before the shuffle.
+    """
+    columns = issue_schema().fieldNames()
+    both = (previous.select(*columns, F.lit("resolved").alias("STATUS"))
+            .unionByName(current.select(*columns, F.lit("new").alias("STATUS"))))
+    return (both.groupBy(*columns)
+            .agg(F.min("STATUS").alias("STATUS"), F.max("STATUS").alias("__other"), F.count("*").alias("ISSUE_COUNT"))
+            .where("STATUS = __other").drop("__other"))
+
+
 # ---------------------------------------------------------------- reports
 
 def severity(total: Column) -> Column:

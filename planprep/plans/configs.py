@@ -65,6 +65,8 @@ def rules_from_parameters(parameters: DataFrame, client: str) -> list[Rule]:
     Values are trimmed; repeated parameter rows change nothing.  A check_id
     whose rows disagree (two input tables, or two values for one variable)
     becomes a rule with a ``problem``, which validation reports as an error.
+    Variables are ``column``, ``other_table``, ``threshold`` and, for time
+    checks, ``date``, ``other_date`` and ``other_end`` (the columns to compare).
     The table is configuration, a few rows per rule, so its rows for one
     client are the one thing brought to the driver.
     """
@@ -95,5 +97,7 @@ def rules_from_parameters(parameters: DataFrame, client: str) -> list[Rule]:
             th = None
         rules.append(Rule(check_name, input_table, column=values.get("column"),
                           other_table=values.get("other_table"), threshold=th, check_id=check_id,
+                          date=values.get("date"), other_date=values.get("other_date"),
+                          other_end=values.get("other_end"),
                           problem=problem))
     return rules

@@ -43,7 +43,9 @@ class Rule:
     the second table of a pair rule; ``threshold`` the bound (value range),
     the allowed missing share in percent and period count (time
     cross-consistency).  ``date``/``other_date`` name the time columns of a
-    time-gap or coverage rule, ``other_end`` the interval end of coverage.
+    time-gap or coverage rule, ``other_end`` the interval end of coverage.  A
+    time cross-consistency rule takes them too, where the two tables name
+    their dates differently or the other one holds intervals.
     ``keys`` restricts a cross-consistency rule to the listed key names.
     ``problem`` marks a rule whose configuration is inconsistent.
     """
@@ -105,16 +107,16 @@ def validate(rule: Rule, tables: TableSet) -> tuple[Status, Rule]:
         if not keys:
             return Status(rule, "skipped", f"{rule.input_table} and {rule.other_table} share no id column"), rule
         return Status(rule, "ok"), replace(rule, keys=tuple(keys))
-    if rule.check_name == TIME_CROSS:
+    if rule.check_name == TIME_CROSS and rule.date is None:
         if fnd.time_keys(cols, other) is None:
             return Status(rule, "skipped",
                           f"{rule.input_table} and {rule.other_table} share no product/location id "
                           "and _DT date column"), rule
         return Status(rule, "ok"), rule
-    if rule.check_name in (TIME_GAPS, COVERAGE):
+    if rule.check_name in (TIME_CROSS, TIME_GAPS, COVERAGE):
         need = [(rule.input_table, cols, rule.date)]
         need.append((rule.other_table, other, rule.other_date))
-        if rule.check_name == COVERAGE:
+        if rule.check_name == COVERAGE or rule.other_end is not None:
             need.append((rule.other_table, other, rule.other_end))
         for table, columns, c in need:
             if c is None or find_column(columns, c) is None:
@@ -202,13 +204,23 @@ def _time_cross_findings(rules: Sequence[Rule], t) -> list[DataFrame]:
             continue
         done.add(i)
         a, b = t(r.input_table), t(r.other_table)
-        keys = fnd.time_keys(a.columns, b.columns)
+        if r.other_end:
+            out.append(fnd.interval_time_findings(a, b, r.input_table, r.other_table, r.threshold, r.keys, r.date,
+                                                  r.other_date, r.other_end))
+            continue
+        if r.date:
+            keys = fnd.TimeKeys(tuple(r.keys), ("PERIOD_DT",))
+            a = a.select(*r.keys, F.col(r.date).alias("PERIOD_DT"))
+            b = b.select(*r.keys, F.col(r.other_date).alias("PERIOD_DT"))
+        else:
+            keys = fnd.time_keys(a.columns, b.columns)
         if keys is None:
             continue
         presence = fnd.gap_presence(a, b, keys.all)
         out.append(fnd.time_findings(presence, keys, r.input_table, r.other_table, float(r.threshold), side=1))
         for j, q in enumerate(rules):
-            if j not in done and q.input_table == r.other_table and q.other_table == r.input_table:
+            if (j not in done and q.input_table == r.other_table and q.other_table == r.input_table
+                    and (q.date, q.other_date, q.other_end) == (r.other_date, r.date, None)):
                 out.append(fnd.time_findings(presence, keys, q.input_table, q.other_table, float(q.threshold),
                                              side=2))
                 done.add(j)

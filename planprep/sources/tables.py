@@ -8,10 +8,11 @@ the columns a check does not use and pushes its filters into the scan.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -32,12 +33,14 @@ class TableSet:
 
     ``format`` is ``parquet`` (the default) or ``csv``; CSV files must have a
     header line.  Known tables are read with their declared schema; unknown
-    ones fall back to the file's own schema.
+    ones fall back to the file's own schema.  ``where`` maps a table's name to
+    an SQL condition; only rows that meet it are read.
     """
 
     spark: SparkSession
     folder: str
     format: str = "parquet"
+    where: Mapping[str, str] = field(default_factory=dict)
     _footer: dict = field(default_factory=dict, repr=False)
 
     def path(self, name: str) -> str:
@@ -72,6 +75,10 @@ class TableSet:
         return self.file_schema(name).fieldNames()
 
     def read(self, name: str) -> DataFrame:
+        rows = self._read(name)
+        return rows.where(self.where[name]) if name in self.where else rows
+
+    def _read(self, name: str) -> DataFrame:
         """Read a table with its declared schema.
 
         Only declared columns that the file holds are requested, so a column
@@ -123,14 +130,45 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     (doubled) and, if the schema has text columns, line breaks; files without
     text columns are split among tasks.
     """
+    raw, cells = csv_cells(spark, path, schema)
+    return typed_cells(raw, cells, schema)
+
+
+def csv_cells(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, dict[str, Column]]:
+    """A headed CSV file or folder as text, and the column that holds each
+    field of ``schema``; fields that the header lacks are left out."""
     text = any(isinstance(f.dataType, StringType) for f in schema.fields)
     raw = (spark.read.option("header", True).option("multiLine", text).option("quote", '"').option("escape", '"')
            .option("nullValue", "").csv(path))
     stored = {c.strip().lower(): c for c in raw.columns}
-    return raw.select(*[
-        (F.col(f"`{stored[f.name.lower()]}`").try_cast(f.dataType) if f.name.lower() in stored
-         else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields])
+    return raw, {f.name: F.col(f"`{stored[f.name.lower()]}`") for f in schema.fields if f.name.lower() in stored}
+
+
+def typed_cells(raw: DataFrame, cells: Mapping[str, Column], schema: StructType) -> DataFrame:
+    return raw.select(*[cells.get(f.name, F.lit(None)).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def load_csv(spark: SparkSession, paths: Sequence[str], schema: StructType, target: str) -> DataFrame:
+    """Load CSV deliveries into a typed Parquet table at ``target``.
+
+    Each path is a file or a folder whose files share one header; headers may
+    differ between paths.  Returns the load's report, one row per path and
+    column of ``schema``: ``PATH``, ``COLUMN_NAME``, ``IN_FILE`` and
+    ``UNREADABLE``, the number of cells that hold text of another type.  They
+    are null in the table.  The cells are counted while the table is written.
+    """
+    parts, report = [], []
+    for path in paths:
+        raw, cells = csv_cells(spark, path, schema)
+        seen = Observation()
+        bad = [F.count_if(cells[f.name].isNotNull() & cells[f.name].try_cast(f.dataType).isNull()).alias(f.name)
+               for f in schema.fields if f.name in cells]
+        parts.append(typed_cells(raw.observe(seen, F.count("*").alias("rows read"), *bad), cells, schema))
+        report.append((path, cells, seen))
+    reduce(DataFrame.unionAll, parts).write.parquet(target)
+    return spark.createDataFrame(
+        [(path, c, c in cells, seen.get.get(c, 0)) for path, cells, seen in report for c in schema.fieldNames()],
+        "PATH STRING, COLUMN_NAME STRING, IN_FILE BOOLEAN, UNREADABLE BIGINT")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
