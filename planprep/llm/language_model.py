@@ -70,8 +70,8 @@ def corpus_totals(docs: DataFrame) -> Totals:
 class Block:
     """The tokens of a block of documents, and its distinct n-grams.
 
-    N-grams are sorted by a hash whose remainder names the shard, so a block
-    can tell from the order alone which answer belongs to which n-gram.
+    N-grams are sorted by hash and each shard owns a stretch of hashes, so a
+    block can tell from the order alone which answer belongs to which n-gram.
     """
 
     def __init__(self, texts: pd.Series, shards: int):
@@ -81,10 +81,11 @@ class Block:
         before = np.concatenate([[START], words[:-1]])
         before[self.ends[:-1]] = START
         ngrams = np.concatenate([mixed(words), mixed(mixed(before) * np.uint64(3) + words)])
-        # The shard in front, so that sorting also deals out.
-        ngrams = ((ngrams % np.uint64(shards)) << np.uint64(48)) | (ngrams >> np.uint64(16))
-        self.distinct, self.at = np.unique(ngrams, return_inverse=True)
-        self.edges = np.searchsorted(self.distinct, np.arange(shards + 1, dtype=np.uint64) << np.uint64(48))
+        # 48 bits within a shard are enough, and shorter hashes shuffle less.
+        bits = min(64, 48 + (shards - 1).bit_length())
+        self.distinct, self.at = np.unique(ngrams >> np.uint64(64 - bits), return_inverse=True)
+        firsts = np.arange(shards, dtype=np.uint64) * np.uint64(2**bits // shards)
+        self.edges = np.append(np.searchsorted(self.distinct, firsts), len(self.distinct))
 
     def counts(self, learn: np.ndarray) -> np.ndarray:
         """How often each n-gram occurs in the documents marked ``learn``."""
@@ -151,8 +152,9 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
         block = Block(rows["text"], shards)
         counts = block.counts(~rows["held_out"].to_numpy(bool))
-        edges = list(zip(block.edges, block.edges[1:]))
-        return pd.DataFrame({"block": rows["block"].iloc[0], "shard": range(shards),
+        asked = np.flatnonzero(np.diff(block.edges))
+        edges = list(zip(block.edges[asked], block.edges[asked + 1]))
+        return pd.DataFrame({"block": rows["block"].iloc[0], "shard": asked,
                              "keys": [packed(block.distinct[a:b]) for a, b in edges],
                              "counts": [planes(counts[a:b]) for a, b in edges]})
 

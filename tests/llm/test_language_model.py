@@ -2,10 +2,12 @@ import re
 from collections import Counter
 from math import log10
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from planprep.llm.language_model import language_model_scores
+from planprep.llm.language_model import Block, language_model_scores
 
 
 def by_hand(rows, failure=0.7):
@@ -48,3 +50,16 @@ def test_odd_rows(spark, odd_docs, odd_texts):
     assert answer(odd_docs) == by_hand(odd_texts)
     assert answer(odd_docs.limit(0)) == {}
     assert all(row[3] == 0 for row in answer(odd_docs.filter("doc_id % 3 = 0")).values())
+
+
+@pytest.mark.parametrize("shards", [1, 3, 125, 70_000, 25_000_000])
+def test_every_ngram_has_one_shard_however_many_there_are(shards):
+    # Two blocks share words made up for the test; a shared n-gram must meet in one shard.
+    blocks = [Block(pd.Series([" ".join(f"w{i}" for i in range(a, a + 900)), ""]), shards) for a in (0, 300)]
+    owners = []
+    for block in blocks:
+        sizes = np.diff(block.edges)
+        assert (sizes >= 0).all() and sizes.sum() == len(block.distinct)
+        owners.append(dict(zip(block.distinct.tolist(), np.repeat(np.arange(shards), sizes).tolist())))
+    shared = owners[0].keys() & owners[1].keys()
+    assert len(shared) > 1000 and all(owners[0][k] == owners[1][k] for k in shared)
