@@ -24,8 +24,8 @@ def available_jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params == ["spark", "folder"]:
+            params = inspect.signature(fn).parameters
+            if list(params)[:2] == ["spark", "folder"] and all(p.default is not p.empty for p in list(params.values())[2:]):
                 jobs[name] = fn
     return jobs
 

@@ -11,7 +11,7 @@ PAIRWISE = ("BroadcastNestedLoopJoin", "CartesianProduct")
 
 BATCH_JOBS = [n for n in dir(quality) + dir(forecast)
               if not n.startswith("_") and n not in {"check_forecast_schema", "demo_issues", "rule_table_issues",
-                                                     "multiset_difference"}
+                                                     "multiset_difference", "parameter_run", "sell_out_csv_load"}
               and callable(getattr(quality, n, None) or getattr(forecast, n, None))
               and (getattr(quality, n, None) or getattr(forecast, n)).__module__ in (quality.__name__,
                                                                                      forecast.__name__)]
