@@ -348,7 +348,7 @@ def _client_rules(spark: SparkSession, folder: str, client: str):
     return t, rules_from_parameters(t.read("dq_parameters"), client)
 
 
-def rule_table_issues(spark: SparkSession, folder: str, client: str = RULE_CLIENT) -> DataFrame:
+def rule_table_issues(spark: SparkSession, folder: str, client: str) -> DataFrame:
     t, rules = _client_rules(spark, folder, client)
     result = run_suite(spark, t, rules)
     _log_statuses(result.statuses)
@@ -368,7 +368,7 @@ def parameter_run(spark: SparkSession, folder: str, parameters: DataFrame, clien
 def dq_rule_table_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the checks the parameter table configures for one client; writes
     and returns that client's canonical issue table."""
-    return _write(spark, rule_table_issues(spark, folder), "dq_rule_table_run")
+    return _write(spark, rule_table_issues(spark, folder, RULE_CLIENT), "dq_rule_table_run")
 
 
 def dq_rule_table_run_lakeside_retail(spark: SparkSession, folder: str) -> DataFrame:
@@ -384,7 +384,7 @@ def dq_rule_status(spark: SparkSession, folder: str) -> DataFrame:
 
 def canonical_issues_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """The rule-table issues with each date moved to the Monday of its week."""
-    return iss.to_period_start(rule_table_issues(spark, folder), "W.2")
+    return iss.to_period_start(rule_table_issues(spark, folder, RULE_CLIENT), "W.2")
 
 
 def issue_union(spark: SparkSession, folder: str) -> DataFrame:
