@@ -25,7 +25,7 @@ def available_jobs() -> dict:
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
             params = inspect.signature(fn).parameters
-            if list(params)[:2] == ["spark", "folder"] and all(p.default is not p.empty for p in list(params.values())[2:]):
+            if list(params)[:2] == ["spark", "folder"] and "client" not in params and all(p.default is not p.empty for p in list(params.values())[2:]):
                 jobs[name] = fn
     return jobs
 
