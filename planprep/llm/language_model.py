@@ -1,15 +1,16 @@
 """Scores of texts under an n-gram model learned from the corpus itself.
 
-The model is a weighted backoff automaton.  A state is the word just read (or
-the start of a text).  It has an arc for every word seen after it, and a
-failure arc to the root, which knows all words and gives unseen ones the mass
-that absolute discounting sets aside.  Reading a text from left to right
-carries the state and adds up log-probabilities.
+The model is a weighted backoff automaton.  A state is the last two words read
+(the start of a text counts as one).  It has an arc for every word seen after
+them, and a failure arc to the state of the last word alone.  That one fails to
+the root, which knows all words and gives unseen ones the mass that absolute
+discounting sets aside.  Reading a text from left to right carries the state
+and adds up log-probabilities.
 
 The arcs of a large corpus fit no machine, so each block of documents gets just
-its own.  Blocks send the hashes of their distinct words and word pairs, with
-the counts of their training documents, to shards by hash; shards add up and
-answer each block.  A very frequent word is one entry per block.
+its own.  Blocks send the hashes of their distinct words, pairs and triples,
+with the counts of their training documents, to shards by hash; shards add up
+and answer each block.  A very frequent word is one entry per block.
 """
 
 from __future__ import annotations
@@ -67,6 +68,17 @@ def corpus_totals(docs: DataFrame) -> Totals:
     return Totals(row[0] or 0, *row[1:])
 
 
+def distinct_and_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values in order, and the place of each value among them.
+    Like ``np.unique``, in about half the memory; sorts ``values`` in place."""
+    order = np.argsort(values).astype(np.uint32 if len(values) < 2**32 else np.uint64)
+    values.sort()
+    new = np.append(True, values[1:] != values[:-1])[:len(values)]
+    at = np.empty_like(order)
+    at[order] = np.cumsum(new, dtype=order.dtype) - order.dtype.type(1)
+    return values[new], at
+
+
 class Block:
     """The tokens of a block of documents, and its distinct n-grams.
 
@@ -79,18 +91,33 @@ class Block:
         self.ends = np.cumsum([len(f) for f in found])
         words = np.concatenate(found)
         before = np.concatenate([[START], words[:-1]])
-        before[self.ends[:-1]] = START
-        ngrams = np.concatenate([mixed(words), mixed(mixed(before) * np.uint64(3) + words)])
+        self.starts = np.concatenate([[0], self.ends[:-1]])
+        before[self.starts] = START
+        pairs = mixed(mixed(before) * np.uint64(3) + words)
+        # The first word of a text follows nothing but the start, so it ends no triple.
+        self.third = np.delete(np.arange(len(words)), self.starts)
+        triples = mixed(pairs[self.third - 1] * np.uint64(5) + words[self.third])
+        ngrams = np.concatenate([mixed(words), pairs, triples])
+        del found, words, before, pairs, triples
         # 48 bits within a shard are enough, and shorter hashes shuffle less.
         bits = min(64, 48 + (shards - 1).bit_length())
-        self.distinct, self.at = np.unique(ngrams >> np.uint64(64 - bits), return_inverse=True)
+        ngrams >>= np.uint64(64 - bits)
+        self.distinct, self.at = distinct_and_places(ngrams)
         firsts = np.arange(shards, dtype=np.uint64) * np.uint64(2**bits // shards)
         self.edges = np.append(np.searchsorted(self.distinct, firsts), len(self.distinct))
 
     def counts(self, learn: np.ndarray) -> np.ndarray:
         """How often each n-gram occurs in the documents marked ``learn``."""
         weight = np.repeat(learn, np.diff(self.ends, prepend=0))
-        return np.bincount(self.at[np.tile(weight, 2)], minlength=len(self.distinct))
+        weight = np.concatenate([weight, weight, weight[self.third]])
+        return np.bincount(self.at[weight], minlength=len(self.distinct))
+
+    def by_token(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Of each token, the counts of the word, pair and triple it ends."""
+        n = self.ends[-1]
+        triple = np.zeros(n, np.int64)
+        triple[self.third] = counts[self.at[2 * n:]]
+        return counts[self.at[:n]], counts[self.at[n:2 * n]], triple
 
 
 def packed(keys: np.ndarray) -> bytes:
@@ -105,11 +132,16 @@ def unpacked(data: bytes) -> np.ndarray:
 
 
 def planes(counts: np.ndarray) -> bytes:
-    return counts.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Counts byte by byte, as many bytes each as the largest needs, after that number."""
+    width = max(1, -(-int(counts.max(initial=0)).bit_length() // 8))
+    return bytes([width]) + counts.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
 
 
 def unplaned(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view("<u8").ravel().astype(np.int64)
+    low = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    counts = np.zeros((low.shape[1], 8), np.uint8)
+    counts[:, :data[0]] = low.T
+    return counts.view("<i8").ravel()
 
 
 def add_up(rows: pd.DataFrame) -> pd.DataFrame:
@@ -121,14 +153,15 @@ def add_up(rows: pd.DataFrame) -> pd.DataFrame:
     return rows[["block", "shard"]].assign(counts=[planes(a) for a in answers])
 
 
-def log10_probabilities(count: np.ndarray, pair: np.ndarray, state: np.ndarray, totals: Totals,
+def log10_probabilities(count: np.ndarray, arcs: list[tuple[np.ndarray, np.ndarray]], totals: Totals,
                         failure: float) -> np.ndarray:
-    """Of each token, from the counts of the token, of it after its state, and
-    of the state."""
+    """Of each token, from its count and, for the states from one word up, how
+    often it was read there and how often the state was left."""
     unseen = totals.discount * totals.distinct / max(1, totals.tokens) if totals.tokens else 1.0
-    root = np.where(count > 0, (count - totals.discount) / max(1, totals.tokens), unseen)
-    arc = pair / np.maximum(state, 1)
-    return np.log10(np.where(state > 0, (1 - failure) * arc + failure * root, root))
+    found = np.where(count > 0, (count - totals.discount) / max(1, totals.tokens), unseen)
+    for arc, state in arcs:
+        found = np.where(state > 0, (1 - failure) * arc / np.maximum(state, 1) + failure * found, found)
+    return np.log10(found)
 
 
 def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text",
@@ -139,14 +172,14 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
 
     ``held_out`` is an expression over the document id, which is called
     ``doc_id``; documents where it is true are scored but not learned from.
-    ``failure`` is the weight of the arc to the root.  A null or empty text is
+    ``failure`` is the weight of each failure arc.  A null or empty text is
     just its end.  Without training text all words are unseen and equally one
     class.  Repeated rows count each time; other columns are ignored.
     """
     docs = id_and_text(docs, id_col, text_col).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
     totals = corpus_totals(docs)
     size = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    blocks, shards = size // BLOCK_BYTES + 1, size // 4 // SHARD_NGRAMS + 1
+    blocks, shards = size // BLOCK_BYTES + 1, size // 2 // SHARD_NGRAMS + 1
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks))).repartition("block")
 
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
@@ -160,14 +193,14 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
 
     def read(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         block = Block(rows["text"], shards)
-        counts = np.concatenate([unplaned(c) for c in answers.sort_values("shard")["counts"]])[block.at]
-        count, pair = np.split(counts, 2)
-        starts = np.concatenate([[0], block.ends[:-1]])
-        # A state has been left as often as its word was read; the start, as often as texts ended.
-        state = np.concatenate([[0], count[:-1]])
-        state[starts] = count[block.ends - 1]
+        count, pair, triple = block.by_token(
+            np.concatenate([unplaned(c) for c in answers.sort_values("shard")["counts"]]))
+        starts = block.starts
+        # A state has been left as often as its words were read; the start, as often as texts ended.
+        one, two = (np.concatenate([[0], c[:-1]]) for c in (count, pair))
+        one[starts], two[starts] = count[block.ends - 1], 0
         base = np.log10((count + 1) / (totals.tokens + totals.distinct + 1))
-        score = log10_probabilities(count, pair, state, totals, failure)
+        score = log10_probabilities(count, [(pair, one), (triple, two)], totals, failure)
         return pd.DataFrame({
             "doc_id": rows["doc_id"].astype("Int64"), "held_out": rows["held_out"], "n_tokens": block.ends - starts,
             "n_known": np.add.reduceat((count > 0).astype(int), starts),

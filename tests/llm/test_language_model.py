@@ -17,21 +17,30 @@ def by_hand(rows, failure=0.7):
     learned = [words for doc, words in texts if doc is None or doc % 3]
     count = Counter(w for words in learned for w in words)
     pairs = Counter(p for words in learned for p in zip(["START", *words], words))
+    triples = Counter(t for words in learned for t in zip(["START", *words], words, words[1:]))
     n, v = count.total(), len(count)
     once, twice = (sum(c == k for c in count.values()) for k in (1, 2))
     discount = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
 
     def probability(state, word):
-        root = (count[word] - discount) / n if count[word] else discount * v / n
-        seen = count[None] if state == "START" else count[state]
-        return (1 - failure) * pairs[state, word] / seen + failure * root if seen else root
+        if not state:
+            return (count[word] - discount) / n if count[word] else discount * v / n
+        less = probability(state[1:], word)
+        if len(state) == 2:
+            seen, arc = pairs[state], triples[*state, word]
+        else:
+            seen, arc = count[None if state == ("START",) else state[0]], pairs[*state, word]
+        return (1 - failure) * arc / seen + failure * less if seen else less
 
-    for state in ["START", *count]:  # a distribution over known words and one for the rest
-        if state is not None:
+    def states(words):
+        return [("START",), *zip(["START", *words], words[:-1])]
+
+    for state in [("START",), *((w,) for w in count), *list(pairs)[:300]]:
+        if state[-1] is not None:  # a distribution over known words and one for the rest
             assert sum(probability(state, w) for w in [*count, "unseen"]) == pytest.approx(1)
     return {doc: (doc is not None and doc % 3 == 0, len(words), sum(count[w] > 0 for w in words), n,
                   pytest.approx(sum(log10((count[w] + 1) / (n + v + 1)) for w in words)),
-                  pytest.approx(sum(log10(probability(s, w)) for s, w in zip(["START", *words], words))))
+                  pytest.approx(sum(log10(probability(s, w)) for s, w in zip(states(words), words))))
             for doc, words in texts}
 
 
@@ -46,6 +55,13 @@ def test_scores_equal_a_walk_through_the_automaton(spark, monkeypatch):
     assert answer(spark.createDataFrame(rows, "doc_id long, text string")) == by_hand(rows)
 
 
+def test_the_word_before_last_counts(spark):
+    # Both pairs "b c" and "b d" are equally frequent; only the word before tells them apart.
+    rows = [(1, "a b c"), (2, "x b d"), (3, "a b c"), (6, "a b d")]
+    scores = answer(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert scores[3][-1] > scores[6][-1] + 0.1
+
+
 def test_odd_rows(spark, odd_docs, odd_texts):
     assert answer(odd_docs) == by_hand(odd_texts)
     assert answer(odd_docs.limit(0)) == {}
