@@ -117,7 +117,8 @@ def probe_shard(lines: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
 
 def repeated_lines(docs: DataFrame, min_docs: int, min_chars: int) -> DataFrame:
     """``doc_id`` and the list ``drop`` of hashes of the lines it loses."""
-    lines = stored(line_hashes(docs, min_chars).filter("doc_id is not null"), "line_hashes")
+    # Rows may repeat an id; a document counts once for each of its lines.
+    lines = stored(line_hashes(docs, min_chars).filter("doc_id is not null").distinct(), "line_hashes")
     frequent = stored(lines.groupBy("low", "high").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("last"))
                       .filter(F.col("n_docs") >= min_docs), "frequent_lines")
     shards = frequent.count() // SHARD_LINES + 1
@@ -144,7 +145,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     case.  A line of at least ``min_chars`` characters found in at least
     ``min_docs`` documents stays only in the one with the largest id.  A null
     or empty text is one empty line; rows without an id keep all their lines
-    and count for none.  Other columns are ignored.
+    and count for none, and rows that repeat an id count as one document.  Other columns are ignored.
     """
     docs = id_and_text(docs, id_col, text_col)
 

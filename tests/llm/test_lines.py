@@ -42,6 +42,15 @@ def test_lines_of_many_documents_stay_in_the_last(spark):
     assert sorted(map(tuple, without_repeated_lines(docs).collect()), key=str) == by_hand(rows)
 
 
+def test_a_document_in_two_rows_counts_once(spark):
+    shared, other = "a line that documents share", "another line of several documents"
+    rows = [(1, shared), (2, shared), (2, shared), (3, other), (4, other), (5, other + "\nend"), (5, other)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = sorted(map(tuple, without_repeated_lines(docs).collect()), key=str)
+    assert found == by_hand(rows)
+    assert (1, shared, 1, 0) in found and (3, "", 1, 1) in found
+
+
 def test_odd_rows(odd_docs, odd_texts):
     found = without_repeated_lines(odd_docs, min_docs=2)
     assert found.count() == len(odd_texts)
