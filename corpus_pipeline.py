@@ -18,9 +18,22 @@ from planprep.llm.simhash_dedup import near_duplicates
 from planprep.llm.toxicity import without_toxic
 
 
-def kept_only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose ids are in ``kept``; those without an id go."""
-    return docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def numbered(docs: DataFrame, job: str) -> DataFrame:
+    """``docs`` with a number of its own for each row, in ``__row``.  Stored,
+    since numbers given anew might differ."""
+    return stored(docs.withColumn("__row", F.monotonically_increasing_id()), job)
+
+
+def one_per_group(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """One of the numbered ``rows`` per group, the one with the smallest id.
+
+    ``groups`` has the ``__row`` and ``group`` of every row.  A row without an
+    id stays only if no row of its group has one.
+    """
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row"))
+    kept = (rows.select("__row", "doc_id").join(groups, "__row").groupBy("group").agg(first.alias("first"))
+            .select("first.__row"))
+    return rows.join(kept, "__row", "left_semi").drop("__row")
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,13 +43,17 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts."""
-    return kept_only(docs, exact_duplicates(docs).filter("kept"))
+    rows = numbered(docs, "exact_dedup_rows")
+    found = exact_duplicates(rows, id_col="__row")
+    return one_per_group(rows, found.select(F.col("doc_id").alias("__row"), F.col("keep_id").alias("group")))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the
     smallest id."""
-    return kept_only(docs, near_duplicates(docs).filter(F.col("doc_id") == F.col("component_id")))
+    rows = numbered(docs, "near_dedup_rows")
+    found = near_duplicates(rows, id_col="__row")
+    return one_per_group(rows, found.select(F.col("doc_id").alias("__row"), F.col("component_id").alias("group")))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
