@@ -38,3 +38,11 @@ def test_hot_business_key_upsert(spark):
     kept = latest_versions(versions)
     assert sorted(r.ORDER_QTY for r in kept.collect()) == [float(i) for i in range(999, 20000, 1000)]
     assert visible(kept).count() == 20
+
+
+def test_repeats_of_a_hot_key_go_before_ranking(spark):
+    rows = spark.range(20000).selectExpr("1L AS K", "TIMESTAMP'2022-01-01' AS MODIFIED_DTTM", "id % 2 AS QTY")
+    kept = latest_versions(rows, ["K"])
+    assert sorted(r.QTY for r in kept.collect()) == [0, 1]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Window") < plan.index("Aggregate")  # the tree's root comes first
