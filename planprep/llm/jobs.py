@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planprep.llm import decontamination, exact_dedup, line_dedup, packing, simhash_dedup, substring_dedup, token_files
+from planprep.llm import (
+    decontamination,
+    exact_dedup,
+    line_dedup,
+    minhash_dedup,
+    packing,
+    simhash_dedup,
+    substring_dedup,
+    token_files,
+)
 from planprep.llm.encoding import tokenizer_file
 from planprep.llm.language_model import language_model_scores
 from planprep.llm.linear_text import held_out
@@ -37,6 +46,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return simhash_dedup.near_duplicates(documents(spark, folder))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles."""
+    return minhash_dedup.near_duplicates(documents(spark, folder), words=3, similarity=0.85)
+
+
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that recur."""
     found = substring_dedup.without_repeated_strings(documents(spark, folder))
