@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from planprep.sources import storage
 from planprep.sources.schemas import schema_of
@@ -63,7 +64,9 @@ class TableSet:
             cached = _FOOTERS.get((path, self.format, stamp)) if stamp else None
             if cached is None:
                 if self.format == "csv":
-                    cached = self.spark.read.option("header", True).csv(path).schema
+                    headers = [self.spark.read.option("header", True).csv(files) for files in csv_groups(self.spark, path)]
+                    cached = StructType([StructField(c, StringType())
+                                         for c in dict.fromkeys(c.strip() for h in headers for c in h.columns)])
                 else:
                     cached = self.spark.read.format(self.format).load(path).schema
                 if stamp:
@@ -123,23 +126,38 @@ class TableSet:
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a headed CSV folder or file into ``schema``.
 
-    Columns are found by their header name, ignoring case, in whatever order
-    the file has them; a column that the file lacks is null.  A cell that does
-    not parse is null and costs neither its row nor the run.  The empty field
-    is null (so is an empty string).  Quoted fields may hold commas, quotes
-    (doubled) and, if the schema has text columns, line breaks; files without
-    text columns are split among tasks.
+    Columns are found by the header names of each file, ignoring case, in
+    whatever order the file has them; a column that the file lacks is null.  A
+    cell that does not parse is null and costs neither its row nor the run.  The
+    empty field is null (so is an empty string).  Quoted fields may hold commas,
+    quotes (doubled) and, if the schema has text columns, line breaks; files
+    without text columns are split among tasks.
     """
-    raw, cells = csv_cells(spark, path, schema)
-    return typed_cells(raw, cells, schema)
+    groups = csv_groups(spark, path)
+    return reduce(DataFrame.unionAll, [typed_cells(*csv_cells(spark, files, schema), schema) for files in groups])
 
 
-def csv_cells(spark: SparkSession, path: str, schema: StructType) -> tuple[DataFrame, dict[str, Column]]:
-    """A headed CSV file or folder as text, and the column that holds each
-    field of ``schema``; fields that the header lacks are left out."""
+def csv_groups(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files of ``path``, grouped by their header lines.
+
+    Only the header lines come to the driver, several files at a time.  If all
+    are equal, the group is ``path`` itself.
+    """
+    files = storage.data_files(spark, path)
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda f: storage.first_line(spark, f).strip("\ufeff\r "), files))
+    groups: dict[str, list[str]] = {}
+    for file, header in zip(files, headers):
+        groups.setdefault(header, []).append(file)
+    return list(groups.values()) if len(groups) > 1 else [[path]]
+
+
+def csv_cells(spark: SparkSession, files: list[str], schema: StructType) -> tuple[DataFrame, dict[str, Column]]:
+    """CSV files of one header as text, and the column that holds each field of
+    ``schema``; fields that the header lacks are left out."""
     text = any(isinstance(f.dataType, StringType) for f in schema.fields)
     raw = (spark.read.option("header", True).option("multiLine", text).option("quote", '"').option("escape", '"')
-           .option("nullValue", "").csv(path))
+           .option("nullValue", "").option("enforceSchema", False).csv(files))
     stored = {c.strip().lower(): c for c in raw.columns}
     return raw, {f.name: F.col(f"`{stored[f.name.lower()]}`") for f in schema.fields if f.name.lower() in stored}
 
@@ -151,24 +169,27 @@ def typed_cells(raw: DataFrame, cells: Mapping[str, Column], schema: StructType)
 def load_csv(spark: SparkSession, paths: Sequence[str], schema: StructType, target: str) -> DataFrame:
     """Load CSV deliveries into a typed Parquet table at ``target``.
 
-    Each path is a file or a folder whose files share one header; headers may
-    differ between paths.  Returns the load's report, one row per path and
-    column of ``schema``: ``PATH``, ``COLUMN_NAME``, ``IN_FILE`` and
-    ``UNREADABLE``, the number of cells that hold text of another type.  They
-    are null in the table.  The cells are counted while the table is written.
+    Each path is a file or a folder; every file may have a header of its own.
+    Returns the load's report, one row per path and column of ``schema``:
+    ``PATH``, ``COLUMN_NAME``, ``IN_FILE``, whether all its files have the
+    column, and ``UNREADABLE``, the number of cells that hold text of another
+    type.  They are null in the table.  The cells are counted while the table is
+    written.
     """
-    parts, report = [], []
+    parts, seen = [], []
     for path in paths:
-        raw, cells = csv_cells(spark, path, schema)
-        seen = Observation()
-        bad = [F.count_if(cells[f.name].isNotNull() & cells[f.name].try_cast(f.dataType).isNull()).alias(f.name)
-               for f in schema.fields if f.name in cells]
-        parts.append(typed_cells(raw.observe(seen, F.count("*").alias("rows read"), *bad), cells, schema))
-        report.append((path, cells, seen))
+        for files in csv_groups(spark, path):
+            raw, cells = csv_cells(spark, files, schema)
+            counts = Observation()
+            bad = [F.count_if(cells[f.name].isNotNull() & cells[f.name].try_cast(f.dataType).isNull()).alias(f.name)
+                   for f in schema.fields if f.name in cells]
+            parts.append(typed_cells(raw.observe(counts, F.count("*").alias("rows read"), *bad), cells, schema))
+            seen.append((path, cells, counts))
     reduce(DataFrame.unionAll, parts).write.parquet(target)
-    return spark.createDataFrame(
-        [(path, c, c in cells, seen.get.get(c, 0)) for path, cells, seen in report for c in schema.fieldNames()],
-        "PATH STRING, COLUMN_NAME STRING, IN_FILE BOOLEAN, UNREADABLE BIGINT")
+    report = [(path, c, all(c in cells for p, cells, _ in seen if p == path),
+               sum(counts.get.get(c, 0) for p, _, counts in seen if p == path))
+              for path in dict.fromkeys(paths) for c in schema.fieldNames()]
+    return spark.createDataFrame(report, "PATH STRING, COLUMN_NAME STRING, IN_FILE BOOLEAN, UNREADABLE BIGINT")
 
 
 def write_csv(df: DataFrame, path: str) -> None:
