@@ -36,7 +36,7 @@ def parse_day_month_year(text: Column) -> Column:
     return F.when(t.rlike(_DAY_MONTH_YEAR), F.try_to_date(t, "d-MMM-yy"))
 
 
-_STAMP = r"^(\d{2}[A-Za-z]{3}\d{4}):(\d{2}):(\d{2}):(\d{2})$"
+_STAMP = r"^(\d{2}[A-Za-z]{3}\d{4}):(\d{2}):(\d{2}):([0-5]\d)$"
 
 
 def parse_stamp(text: Column) -> Column:

@@ -79,6 +79,18 @@ def forecast_disaggregate_month(spark: SparkSession, folder: str) -> DataFrame:
     return _split_job(spark, folder, "M")
 
 
+def forecast_disaggregate_seasonal(spark: SparkSession, folder: str) -> DataFrame:
+    """Split forecasts into Monday-start weeks by each day's usual share of
+    sales: the average of its month and weekday."""
+    df = _forecast(spark, folder)
+    check_forecast_schema(df)
+    first, last = df.where(dis.valid_interval()).agg(F.min(dis.START), F.max(dis.END)).first()
+    if first is None:
+        return dis.disaggregate(df, "W.2")
+    weights = dis.seasonal_day_weights(TableSet(spark, folder).read("in_sales"), "PERIOD_DT", "SALES_QTY")
+    return dis.disaggregate(df, "W.2", weight=dis.running_weight(weights, first, last))
+
+
 def forecast_disaggregate_all_week_starts(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly split for each of the seven week-start days, tagged by level
     (one scan, one narrow stage)."""

@@ -14,9 +14,10 @@ shuffle and no Python, so it scales with the number of input files.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from planprep.functions.periods import (
@@ -69,26 +70,83 @@ def prorate(value: Column, piece_days: Column, interval_days: Column) -> Column:
     return F.when(piece_days == interval_days, value).otherwise(value * piece_days / interval_days)
 
 
+#: Gives the weight of all days from one date to another, both included.
+Weight = Callable[[Column, Column], Column]
+
+
+def prorate_by_weight(value: Column, piece: tuple[Column, Column], interval: tuple[Column, Column], weight: Weight) -> Column:
+    """``value`` times the piece's share of the interval's weight.  If no day of
+    the interval has weight, all days weigh the same."""
+    days = [F.datediff(end, start) + 1 for start, end in (piece, interval)]
+    part, whole = weight(*piece), weight(*interval)
+    # Adding zero turns a negative zero into a plain one.
+    shared = F.when(whole > 0, value * part / whole + F.lit(0.0)).otherwise(value * days[0] / days[1])
+    return F.when(days[0] == days[1], value).otherwise(shared)
+
+
+def seasonal_day_weights(sales: DataFrame, date: str, quantity: str) -> DataFrame:
+    """The average daily sales per ``MONTH`` (1 to 12) and ``WEEKDAY`` (1 for
+    Sunday): total quantity by the number of days with sales.
+
+    Quantities that are null, NaN or not above zero don't count, and exact
+    repeats of a row count once.  At most 84 rows.
+    """
+    sold = sales.where(F.col(date).isNotNull() & (F.col(quantity) > 0) & ~F.isnan(quantity)).dropDuplicates()
+    days = sold.groupBy(F.col(date).alias("DAY")).agg(F.sum(quantity).alias("QTY"))
+    return (days.groupBy(F.month("DAY").alias("MONTH"), F.dayofweek("DAY").alias("WEEKDAY"))
+            .agg((F.sum("QTY") / F.count("*")).alias("WEIGHT")))
+
+
+def running_weight(weights: DataFrame, first: date, last: date) -> Weight:
+    """The weight of any interval from ``first`` to ``last``, from
+    ``seasonal_day_weights`` or a table of holidays that has a ``WEIGHT`` per
+    ``DAY``.  Days that the table lacks weigh nothing.
+
+    The weights are summed up once along the calendar, so an interval costs two
+    look-ups, however long it is.  The sums are one value per day of the
+    calendar, and reach the tasks as a scalar subquery.
+    """
+    calendar = weights.sparkSession.range((last - first).days + 1).select(
+        "id", F.date_add(F.lit(first), F.col("id").cast("int")).alias("DAY"))
+    if "DAY" not in weights.columns:
+        calendar = calendar.withColumns({"MONTH": F.month("DAY"), "WEEKDAY": F.dayofweek("DAY")}).drop("DAY")
+    keys = [c for c in calendar.columns if c != "id"]
+    until = F.sum(F.coalesce("WEIGHT", F.lit(0.0))).over(Window.orderBy("id"))
+    sums = calendar.join(weights, keys, "left").select("id", until.alias("until"))
+    table = sums.agg(F.transform(F.array_sort(F.collect_list(F.struct("id", "until"))), lambda x: x["until"]).alias("sums")).scalar()
+
+    def weight(start: Column, end: Column) -> Column:
+        before, through = F.datediff(start, F.lit(first)), F.datediff(end, F.lit(first)) + 1
+        return F.get(table, through - 1) - F.coalesce(F.get(table, before - 1), F.lit(0.0))
+
+    return weight
+
+
 def prorate_measures(pieces: DataFrame, measures: Sequence[str] = FORECAST_MEASURES,
                      start: str = START, end: str = END,
-                     out_start: str = OUT_START, out_end: str = OUT_END) -> DataFrame:
-    """Scale each measure by the piece's share of the interval's days."""
+                     out_start: str = OUT_START, out_end: str = OUT_END, weight: Weight | None = None) -> DataFrame:
+    """Scale each measure by the piece's share of the interval's days, or of
+    their ``weight``."""
+    present = [m for m in measures if m in pieces.columns]
+    if weight is not None:
+        piece, interval = (F.col(out_start), F.col(out_end)), (F.col(start), F.col(end))
+        return pieces.withColumns({m: prorate_by_weight(F.col(m), piece, interval, weight) for m in present})
     piece_days = inclusive_days(out_start, out_end)
     interval_days = inclusive_days(start, end)
-    present = [m for m in measures if m in pieces.columns]
     return pieces.withColumns({m: prorate(F.col(m), piece_days, interval_days) for m in present})
 
 
 def disaggregate(df: DataFrame, level: str | TimeLevel, measures: Sequence[str] = FORECAST_MEASURES,
-                 start: str = START, end: str = END) -> DataFrame:
-    """Split forecasts to ``level`` and share measures by day count.
+                 start: str = START, end: str = END, weight: Weight | None = None) -> DataFrame:
+    """Split forecasts to ``level`` and share measures by day count, or by the
+    ``weight`` of the days (see ``running_weight``).
 
     The output has the input's columns in the input's order; ``start`` and
     ``end`` hold the piece.  A row that already lies in one period yields
     itself.  Rows with a null bound or an inverted interval are dropped; use
     ``rejected_rows`` to keep them aside.
     """
-    pieces = prorate_measures(split_intervals(df, level, start, end), measures, start, end)
+    pieces = prorate_measures(split_intervals(df, level, start, end), measures, start, end, weight=weight)
     return pieces.select(*[
         F.col(OUT_START).alias(c) if c == start else F.col(OUT_END).alias(c) if c == end else F.col(c)
         for c in df.columns

@@ -12,12 +12,12 @@ so a hot key never floods one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import NullType, NumericType
+from pyspark.sql.types import DecimalType, FractionalType, IntegralType, NullType, NumericType, StructType
 
 from planprep.functions.roles import shared_date_columns, shared_id_columns, shared_time_ids
 from planprep.functions.text import number_text, tenths_half_up, two_decimals
@@ -191,18 +191,40 @@ def _sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def presence_events(tables: dict[str, DataFrame], key_sets: Sequence[KeySet]) -> DataFrame:
+def key_types(schemas: Mapping[str, StructType], key_sets: Sequence[KeySet]) -> dict[str, str]:
+    """The type in which each key column is compared: its own, the wider one if
+    tables hold different numbers, text if they hold unlike types."""
+    out = {}
+    for key in all_keys(key_sets):
+        types = {schemas[n][key].dataType for ks in key_sets if key in ks.keys for n in ks.bits}
+        if all(isinstance(t, IntegralType) for t in types):
+            out[key] = "bigint"
+        elif len(types) == 1:
+            out[key] = types.pop().simpleString()
+        elif all(isinstance(t, NumericType) for t in types):
+            out[key] = "double" if any(isinstance(t, FractionalType) and not isinstance(t, DecimalType) for t in types) \
+                else "decimal(38,10)"
+        else:
+            out[key] = "string"
+    return out
+
+
+def presence_events(tables: Mapping[str, DataFrame], key_sets: Sequence[KeySet]) -> DataFrame:
     """One row per table row and key set it takes part in: the key set's
     label, the key columns (null where the key set lacks one) and the
-    table's bit.  Works on batch and streaming frames alike."""
-    cols = all_keys(key_sets)
+    table's bit.  Each table is scanned once, whatever the number of key sets.
+    Works on batch and streaming frames alike."""
+    types = key_types({n: df.schema for n, df in tables.items()}, key_sets)
     parts = []
-    for ks in key_sets:
-        for name, bit in ks.bits.items():
-            exprs = [f"{_sql_text(ks.label)} AS __keyset"]
-            exprs += [f"CAST({f'`{c}`' if c in ks.keys else 'NULL'} AS BIGINT) AS `{c}`" for c in cols]
-            exprs.append(f"CAST({bit} AS BIGINT) AS __bit")
-            parts.append(tables[name].selectExpr(*exprs))
+    for name, df in tables.items():
+        rows = []
+        for ks in key_sets:
+            if name in ks.bits:
+                keys = [f"'{c}', CAST({f'`{c}`' if c in ks.keys else 'NULL'} AS {t})" for c, t in types.items()]
+                rows.append(f"named_struct('__keyset', {_sql_text(ks.label)}, {', '.join(keys)}, "
+                            f"'__bit', CAST({ks.bits[name]} AS BIGINT))")
+        if rows:
+            parts.append(df.selectExpr(f"inline(array({', '.join(rows)}))"))
     return union_all(parts)
 
 
@@ -232,11 +254,13 @@ def orphans_from_presence(presence: DataFrame, key_sets: Sequence[KeySet]) -> Da
 def cross_consistency(tables: dict[str, DataFrame], pairs: Sequence[Pair]) -> DataFrame | None:
     """Orphan keys for many ordered pairs in one grouped union.
 
-    Every table contributes its keys once per key set it takes part in,
-    tagged with the key set and its own bit; one aggregation over all key
+    One scan per table gives its keys for every key set it takes part in,
+    tagged with the key set and the table's bit; one aggregation over all key
     sets gives each key combination's presence mask, which tells at once
     which ordered pairs it is an orphan for.  Seven tables and 42 pairs cost
-    one shuffle, not one join per pair.  Returns None when no pair has keys.
+    seven scans and one shuffle, not one join per pair.  Ids keep their type,
+    so text and fractional ones compare as they are.  Returns None when no pair
+    has keys.
     """
     if not pairs:
         return None
@@ -465,23 +489,62 @@ def uncovered_dates(facts: DataFrame, intervals: DataFrame, ids: Sequence[str],
     day of an id, never one per interval or fact row, so a hot product or an
     id with thousands of overlapping intervals costs no pairwise comparisons.
     """
-    found = uncovered_dates_of({"__facts": (facts, date)}, intervals, ids, start, end, out_date)
-    return found.drop("__fact_table")
+    days = day_changes(coverage_events([(facts, date)], [(intervals, start, end)], ids), ids)
+    return fact_days(days, ids).where("__open0 <= 0").select(*ids, F.col("__day").alias(out_date))
+
 
+def coverage_events(facts: Sequence[tuple[DataFrame, str]], intervals: Sequence[tuple[DataFrame, str, str]],
+                    ids: Sequence[str]) -> DataFrame:
+    """The days of several fact tables and the changes that several interval
+    tables bring, as rows that can be added up in any order.
 
-def uncovered_dates_of(facts: dict[str, tuple[DataFrame, str]], intervals: DataFrame, ids: Sequence[str],
-                       start: str, end: str, out_date: str = "PERIOD_DT") -> DataFrame:
-    """``uncovered_dates`` for several fact tables against one interval table
-    in a single sweep: each table's days carry its bit, and the uncovered
-    days come out tagged with the table's name in ``__fact_table``."""
-    names = list(facts)
+    ``facts`` lists tables with their date column, ``intervals`` tables with the
+    columns of their first and last day.  ``__fact`` has a bit per fact table,
+    and ``__delta<i>`` the change in open intervals of table ``i``.  Each table
+    is read once (intervals twice).  Works on batch and streaming frames alike.
+    """
     q = [f"`{c}`" for c in ids]
-    swept = fact_days(facts, intervals, ids, start, end).where("__open <= 0")
-    tables = ", ".join(f"named_struct('bit', CAST({1 << i} AS BIGINT), 'name', {_sql_text(n)})"
-                       for i, n in enumerate(names))
-    return (swept.selectExpr(*q, f"__day AS `{out_date}`",
-                             f"explode(filter(array({tables}), x -> (__fact & x.bit) != 0)) AS __t")
-            .selectExpr(*q, f"`{out_date}`", "__t.name AS __fact_table"))
+
+    def event(df: DataFrame, day: str, fact: int = 0, table: int | None = None, delta: int = 0) -> DataFrame:
+        deltas = [f"CAST({delta if i == table else 0} AS BIGINT) AS __delta{i}" for i in range(len(intervals))]
+        return df.selectExpr(*q, f"{day} AS __day", f"CAST({fact} AS BIGINT) AS __fact", *deltas)
+
+    parts = [event(df.where(F.col(date).isNotNull()), f"`{date}`", fact=1 << i) for i, (df, date) in enumerate(facts)]
+    for i, (df, start, end) in enumerate(intervals):
+        valid = df.where(f"`{start}` IS NOT NULL AND (`{end}` IS NULL OR `{start}` <= `{end}`)")
+        parts.append(event(valid, f"`{start}`", table=i, delta=1))
+        parts.append(event(valid.where(f"`{end}` IS NOT NULL"), f"date_add(`{end}`, 1)", table=i, delta=-1))
+    return union_all(parts)
+
+
+def day_changes(events: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """The events of each (ids, ``__day``) added up."""
+    deltas = [c for c in events.columns if c.startswith("__delta")]
+    return events.groupBy(*ids, "__day").agg(F.bit_or("__fact").alias("__fact"), *[F.sum(c).alias(c) for c in deltas])
+
+
+def fact_days(days: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """The days of ``day_changes`` on which a fact falls, with the number of
+    intervals of table ``i`` that are open then in ``__open<i>``."""
+    w = Window.partitionBy(*ids).orderBy("__day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    deltas = [c for c in days.columns if c.startswith("__delta")]
+    return days.select(*ids, "__day", "__fact", *[F.sum(c).over(w).alias(c.replace("delta", "open")) for c in deltas]) \
+        .where("__fact != 0")
+
+
+def coverage_findings(days: DataFrame, ids: Sequence[str], pairs: Sequence[tuple[int, int, str, str]]) -> DataFrame:
+    """Uncovered days as findings, from one sweep over ``day_changes``.
+
+    ``pairs`` lists the number of a fact table and of the interval table that
+    should cover it, with both names.
+    """
+    hits = ", ".join(
+        f"IF((__fact & {1 << fact}) != 0 AND __open{table} <= 0, named_struct('INPUT_TABLE', {_sql_text(f'{a} && {b}')}, "
+        f"'WARNING', {_sql_text(f'Dates from {a} not covered by {b}')}), NULL)" for fact, table, a, b in pairs)
+    return (fact_days(days, ids)
+            .selectExpr(*[f"`{c}`" for c in ids], "__day AS PERIOD_DT", f"explode(array_compact(array({hits}))) AS __p")
+            .selectExpr(*[f"`{c}`" for c in ids], "PERIOD_DT", "__p.INPUT_TABLE AS INPUT_TABLE",
+                        f"{_sql_text(TIME_CROSS)} AS WARNING_TYPE", "__p.WARNING AS WARNING"))
 
 
 def interval_time_findings(facts: DataFrame, intervals: DataFrame, a_name: str, b_name: str, threshold: float,
@@ -489,33 +552,8 @@ def interval_time_findings(facts: DataFrame, intervals: DataFrame, a_name: str,
     """Time cross-consistency findings where ``b`` holds intervals: the days of
     ``a`` that none covers, if more than ``threshold`` percent, and the ids
     seen on at most ``threshold`` days.  Null dates are no days."""
-    days = (fact_days({a_name: (facts, date)}, intervals, ids, start, end)
-            .select(*ids, F.col("__day").alias("PERIOD_DT"), F.when(F.col("__open") > 0, 3).otherwise(1).alias("__mask")))
+    days = (fact_days(day_changes(coverage_events([(facts, date)], [(intervals, start, end)], ids), ids), ids)
+            .select(*ids, F.col("__day").alias("PERIOD_DT"), F.when(F.col("__open0") > 0, 3).otherwise(1).alias("__mask")))
     rare = rare_keys(facts, ids, date, threshold)
     return union_all([gated_gaps(days, [*ids, "PERIOD_DT"], a_name, b_name, threshold),
                       rare_findings(rare, ids, a_name, threshold, threshold)])
-
-
-def fact_days(facts: dict[str, tuple[DataFrame, str]], intervals: DataFrame, ids: Sequence[str], start: str,
-              end: str) -> DataFrame:
-    """Each distinct (ids, ``__day``) of the fact tables, with a bit per table
-    in ``__fact`` and the number of intervals ``__open`` on that day."""
-    ids = list(ids)
-    q = [f"`{c}`" for c in ids]
-    names = list(facts)
-    parts = []
-    for i, name in enumerate(names):
-        df, date = facts[name]
-        parts.append(df.where(F.col(date).isNotNull())
-                     .selectExpr(*q, f"`{date}` AS __day", "CAST(0 AS BIGINT) AS __delta",
-                                 f"CAST({1 << i} AS BIGINT) AS __fact"))
-    valid = intervals.where(f"`{start}` IS NOT NULL AND (`{end}` IS NULL OR `{start}` <= `{end}`)")
-    parts.append(valid.selectExpr(*q, f"`{start}` AS __day", "CAST(1 AS BIGINT) AS __delta",
-                                  "CAST(0 AS BIGINT) AS __fact"))
-    parts.append(valid.where(f"`{end}` IS NOT NULL")
-                 .selectExpr(*q, f"date_add(`{end}`, 1) AS __day", "CAST(-1 AS BIGINT) AS __delta",
-                             "CAST(0 AS BIGINT) AS __fact"))
-    days = union_all(parts).groupBy(*ids, "__day").agg(F.sum("__delta").alias("__delta"),
-                                                         F.bit_or("__fact").alias("__fact"))
-    w = Window.partitionBy(*ids).orderBy("__day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.withColumn("__open", F.sum("__delta").over(w)).where("__fact != 0")

@@ -65,14 +65,20 @@ def canonical_issues(findings: DataFrame, levels: Mapping[str, int],
     the finding's ``PERIOD_DT`` (optionally moved to the start of its period
     at ``time_level``), and the five tags as the finding carries them.
     """
-    have = set(findings.columns)
+    have = dict(findings.dtypes)
 
     def pick(name: str, dtype: str) -> str:
         return f"CAST(`{name}` AS {dtype})" if name in have else f"CAST(NULL AS {dtype})"
 
+    def pick_id(name: str) -> str:
+        """The id, or null if it is no whole number and so has no place in the form."""
+        if name not in have or _integral(have[name]):
+            return pick(name, "BIGINT")
+        return f"TRY_CAST(CASE WHEN TRY_CAST(`{name}` AS DECIMAL(38, 10)) % 1 = 0 THEN `{name}` END AS BIGINT)"
+
     # One SQL projection, parsed in a single call (the form is fixed, so
     # there is nothing to build column by column).
-    exprs = [f"{pick(f'{d}_ID', 'BIGINT')} AS {d}_LVL_ID" for d in DIMENSIONS]
+    exprs = [f"{pick_id(f'{d}_ID')} AS {d}_LVL_ID" for d in DIMENSIONS]
     exprs += [f"CAST({int(levels[d]) if d in levels else 'NULL'} AS INT) AS {d}_LVL" for d in DIMENSIONS]
     exprs += [f"{pick('PERIOD_DT', 'DATE')} AS PERIOD_DT",
               f"{pick('INPUT_COLUMN', 'STRING')} AS INPUT_COLUMN",

@@ -143,6 +143,28 @@ def hierarchy_levels_of(tables: TableSet, hierarchies: Mapping[str, str]) -> dic
     return out
 
 
+def dated_sides(rule: Rule, t) -> tuple[DataFrame, DataFrame, fnd.TimeKeys | None]:
+    """The two tables of a time rule and the keys to compare: the dates the
+    rule names, as ``PERIOD_DT``, or all that both tables share."""
+    a, b = t(rule.input_table), t(rule.other_table)
+    if not rule.date:
+        return a, b, fnd.time_keys(a.columns, b.columns)
+    return (a.select(*rule.keys, F.col(rule.date).alias("PERIOD_DT")),
+            b.select(*rule.keys, F.col(rule.other_date).alias("PERIOD_DT")), fnd.TimeKeys(tuple(rule.keys), ("PERIOD_DT",)))
+
+
+def reverses(a: Rule, b: Rule) -> bool:
+    """Whether two time rules compare the same keys in opposite directions."""
+    return (a.check_name == b.check_name and a.input_table == b.other_table and a.other_table == b.input_table
+            and (a.date, a.other_date, a.other_end) == (b.other_date, b.date, None) and a.keys == b.keys)
+
+
+def gap_findings(presence: DataFrame, keys: fnd.TimeKeys, rule: Rule, side: int) -> DataFrame:
+    """The dated keys that only one side of ``presence`` has."""
+    return _dated(presence.where(F.col("__mask") == side).select(*keys.all), rule.input_table, rule.other_table,
+                  f"Dates from {rule.input_table} missing in {rule.other_table}")
+
+
 def _dated(df: DataFrame, a: str, b: str, warning: str) -> DataFrame:
     return df.select("*", F.lit(f"{a} && {b}").alias("INPUT_TABLE"),
                      F.lit(TIME_CROSS).alias("WARNING_TYPE"), F.lit(warning).alias("WARNING"))
@@ -173,86 +195,70 @@ def findings_of(rules: Sequence[Rule], tables: TableSet) -> list[DataFrame]:
         cross = fnd.cross_consistency({n: t(n) for n in names}, pairs)
         if cross is not None:
             out.append(cross)
-    out += _time_gap_findings([r for r in rules if r.check_name == TIME_GAPS], t)
-    out += _time_cross_findings([r for r in rules if r.check_name == TIME_CROSS], t)
+    out += _time_findings([r for r in rules if r.check_name in (TIME_GAPS, TIME_CROSS)], t)
     out += _coverage_findings([r for r in rules if r.check_name == COVERAGE], t)
     return out
 
 
-def _coverage_findings(rules: Sequence[Rule], t) -> list[DataFrame]:
-    """Fact days no interval covers; fact tables checked against the same
-    interval table share one sweep."""
-    groups: dict[tuple, list[Rule]] = {}
+@dataclass(frozen=True)
+class CoveragePlan:
+    """Coverage rules with the same ids, which share one sweep over the days of
+    all their tables."""
+
+    ids: tuple[str, ...]
+    facts: list[tuple[str, str]]
+    intervals: list[tuple[str, str, str]]
+    pairs: list[tuple[int, int, str, str]]
+
+    def events(self, t) -> DataFrame:
+        """The events of all tables; ``t`` gives a table by name."""
+        return fnd.coverage_events([(t(n), d) for n, d in self.facts], [(t(n), s, e) for n, s, e in self.intervals], self.ids)
+
+
+def coverage_plans(rules: Sequence[Rule]) -> list[CoveragePlan]:
+    plans: dict[tuple, CoveragePlan] = {}
     for r in rules:
-        groups.setdefault((r.other_table, r.other_date, r.other_end, tuple(r.keys)), []).append(r)
-    out = []
-    for (iv, s, e, keys), group in groups.items():
-        facts = {r.input_table: (t(r.input_table), r.date) for r in group}
-        found = fnd.uncovered_dates_of(facts, t(iv), list(keys), s, e)
-        for r in group:
-            days = found.where(F.col("__fact_table") == r.input_table).drop("__fact_table")
-            out.append(_dated(days, r.input_table, iv, f"Dates from {r.input_table} not covered by {iv}"))
-    return out
+        plan = plans.setdefault(tuple(r.keys), CoveragePlan(tuple(r.keys), [], [], []))
+        places = []
+        for known, entry in ((plan.facts, (r.input_table, r.date)),
+                             (plan.intervals, (r.other_table, r.other_date, r.other_end))):
+            if entry not in known:
+                known.append(entry)
+            places.append(known.index(entry))
+        plan.pairs.append((*places, r.input_table, r.other_table))
+    return list(plans.values())
+
+
+def _coverage_findings(rules: Sequence[Rule], t) -> list[DataFrame]:
+    return [fnd.coverage_findings(fnd.day_changes(p.events(t), p.ids), p.ids, p.pairs) for p in coverage_plans(rules)]
 
 
-def _time_cross_findings(rules: Sequence[Rule], t) -> list[DataFrame]:
-    """Time cross-consistency findings; a rule and its reverse (thresholds
-    may differ) share one presence aggregation of the pair's keys."""
+def _time_findings(rules: Sequence[Rule], t) -> list[DataFrame]:
+    """Findings of time-gap and time cross-consistency rules.  A rule and its
+    reverse (thresholds may differ) share one presence aggregation of the
+    pair's keys: keys only in the first table are one direction's gaps, keys
+    only in the second the other's."""
     out, done = [], set()
     for i, r in enumerate(rules):
         if i in done:
             continue
         done.add(i)
-        a, b = t(r.input_table), t(r.other_table)
         if r.other_end:
-            out.append(fnd.interval_time_findings(a, b, r.input_table, r.other_table, r.threshold, r.keys, r.date,
-                                                  r.other_date, r.other_end))
+            out.append(fnd.interval_time_findings(t(r.input_table), t(r.other_table), r.input_table, r.other_table,
+                                                  r.threshold, r.keys, r.date, r.other_date, r.other_end))
             continue
-        if r.date:
-            keys = fnd.TimeKeys(tuple(r.keys), ("PERIOD_DT",))
-            a = a.select(*r.keys, F.col(r.date).alias("PERIOD_DT"))
-            b = b.select(*r.keys, F.col(r.other_date).alias("PERIOD_DT"))
-        else:
-            keys = fnd.time_keys(a.columns, b.columns)
+        a, b, keys = dated_sides(r, t)
         if keys is None:
             continue
         presence = fnd.gap_presence(a, b, keys.all)
-        out.append(fnd.time_findings(presence, keys, r.input_table, r.other_table, float(r.threshold), side=1))
-        for j, q in enumerate(rules):
-            if (j not in done and q.input_table == r.other_table and q.other_table == r.input_table
-                    and (q.date, q.other_date, q.other_end) == (r.other_date, r.date, None)):
-                out.append(fnd.time_findings(presence, keys, q.input_table, q.other_table, float(q.threshold),
-                                             side=2))
-                done.add(j)
-                break
-    return out
-
-
-def _time_gap_findings(rules: Sequence[Rule], t) -> list[DataFrame]:
-    """Dated keys of one table missing from another.  A rule and its
-    reverse share one presence aggregation: keys only in the first table are
-    one direction's gaps, keys only in the second the other's."""
-    out, done = [], set()
-    for i, r in enumerate(rules):
-        if i in done:
-            continue
-        done.add(i)
-        ids = list(r.keys)
-        cols = ids + ["PERIOD_DT"]
-        a = t(r.input_table).select(*ids, F.col(r.date).alias("PERIOD_DT"))
-        b = t(r.other_table).select(*ids, F.col(r.other_date).alias("PERIOD_DT"))
-        presence = fnd.gap_presence(a, b, cols)
         directions = [(r, 1)]
-        for j, q in enumerate(rules):
-            if (j not in done and q.input_table == r.other_table and q.other_table == r.input_table
-                    and tuple(q.keys) == tuple(r.keys) and q.date == r.other_date and q.other_date == r.date):
-                directions.append((q, 2))
-                done.add(j)
-                break
-        for rule, only in directions:
-            gaps = presence.where(F.col("__mask") == only).select(*cols)
-            out.append(_dated(gaps, rule.input_table, rule.other_table,
-                              f"Dates from {rule.input_table} missing in {rule.other_table}"))
+        back = next((j for j, q in enumerate(rules) if j not in done and reverses(q, r)), None)
+        if back is not None:
+            done.add(back)
+            directions.append((rules[back], 2))
+        for rule, side in directions:
+            out.append(gap_findings(presence, keys, rule, side) if rule.check_name == TIME_GAPS else
+                       fnd.time_findings(presence, keys, rule.input_table, rule.other_table, float(rule.threshold), side=side))
     return out
 
 

@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -43,15 +44,20 @@ class TableSet:
     format: str = "parquet"
     where: Mapping[str, str] = field(default_factory=dict)
     _footer: dict = field(default_factory=dict, repr=False)
+    _found: set = field(default_factory=set, repr=False)
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.{self.format}"
 
     def exists(self, name: str) -> bool:
-        return storage.exists(self.spark, self.path(name))
+        """Whether the table has a file; a table once found is not sought again."""
+        if name not in self._found and storage.exists(self.spark, self.path(name)):
+            self._found.add(name)
+        return name in self._found
 
     def file_schema(self, name: str) -> StructType:
-        """The schema stored in the table's files (footers only, no scan).
+        """The schema stored in the table's files (footers only, no scan), or
+        the declared one while the table's folder has none.
 
         Local tables are remembered by path, size and modification time, so
         jobs over the same unchanged folder read each footer once.
@@ -68,7 +74,12 @@ class TableSet:
                     cached = StructType([StructField(c, StringType())
                                          for c in dict.fromkeys(c.strip() for h in headers for c in h.columns)])
                 else:
-                    cached = self.spark.read.format(self.format).load(path).schema
+                    try:
+                        cached = self.spark.read.format(self.format).load(path).schema
+                    except AnalysisException:
+                        if schema_of(name) is None or storage.data_files(self.spark, path):
+                            raise
+                        return schema_of(name)
                 if stamp:
                     _FOOTERS[(path, self.format, stamp)] = cached
             self._footer[name] = cached

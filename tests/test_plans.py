@@ -53,3 +53,8 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_cross_consistency_is_one_shuffle_per_suite(spark, sf001):
     text = plan(quality.cross_consistency_standard(spark, sf001))
     assert text.count("Exchange hashpartitioning") == 1, text
+
+
+def test_cross_consistency_scans_each_table_once(spark, sf001):
+    text = plan(quality.cross_consistency_standard(spark, sf001))
+    assert text.count("FileScan") == 7, text

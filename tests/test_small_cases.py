@@ -228,3 +228,66 @@ def test_life_cycle_moves_shares_and_closes(spark):
     out = apply_life_cycle(pieces, life, "PRODUCT_LVL_ID6", "PRODUCT_ID", "PRODUCT_SUCCESSOR_ID")
     got = sorted((r.PERIOD_DT.day, r.PRODUCT_LVL_ID6, r.VF_FORECAST_VALUE) for r in out.collect())
     assert got == [(5, 1, 10.0), (12, 1, 7.5), (12, 9, 2.5)]
+
+
+@pytest.mark.parametrize("left, right", [("STRING", "STRING"), ("DOUBLE", "DOUBLE"), ("DOUBLE", "INT"), ("DECIMAL(9,2)", "BIGINT")])
+def test_cross_consistency_compares_ids_in_their_own_type(spark, left, right):
+    # Made-up ids: text with leading zeros, or fractions that a whole number would cut off.
+    values = ["007", "7", "x-1", None] if left == "STRING" else ["1.5", "1", "2", None]
+    others = ["7", None] if left == "STRING" else ["1"]
+    a = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "v STRING, i INT").selectExpr(
+        f"CAST(v AS {left}) AS PRODUCT_ID", "i AS LOCATION_ID")
+    b = spark.createDataFrame([(v,) for v in others], "v STRING").selectExpr(f"CAST(v AS {right}) AS PRODUCT_ID")
+    c = a.selectExpr("PRODUCT_ID", "LOCATION_ID + 1 AS LOCATION_ID")
+    tables = {"a": a, "b": b, "c": c}
+    pairs = fnd.plan_pairs({n: f.columns for n, f in tables.items()}, [("a", "b"), ("b", "a"), ("a", "c"), ("c", "b")])
+    found = fnd.cross_consistency(tables, pairs)
+    for p in pairs:
+        got = found.where(f"INPUT_TABLE = '{p.a} && {p.b}'").select(*p.keys)
+        alone = fnd.orphan_keys(tables[p.a], tables[p.b])
+        assert sorted(map(str, map(tuple, got.selectExpr(*[f"CAST({k} AS DOUBLE) {k}" if left != "STRING" else k for k in p.keys]).collect()))) \
+            == sorted(map(str, map(tuple, alone.selectExpr(*[f"CAST({k} AS DOUBLE) {k}" if left != "STRING" else k for k in p.keys]).collect())))
+
+
+def test_the_sorted_forecast_comes_in_order(spark, sf01):
+    from planprep.jobs import forecast, sql_text
+    from tests.conftest import duck, normalized, spark_rows
+
+    keys = dis.forecast_sort_keys(FORECAST_DDL.replace(",", "").split()[::2])
+    found = normalized(spark_rows(forecast.forecast_disaggregate_sorted(spark, sf01)), keys)
+    assert len(set(found)) > 1000 and found == normalized(duck(sf01, sql_text("forecast_disaggregate_sorted")), keys)
+
+
+def test_seasonal_weights_move_volume_and_keep_totals(spark):
+    # Made-up sales: Mondays of January sell 30, its Saturdays 10; a repeat, a null and a return don't count.
+    sales = spark.createDataFrame(
+        [(1, D(2024, 1, 1), 20.0), (2, D(2024, 1, 1), 10.0), (2, D(2024, 1, 1), 10.0), (1, D(2024, 1, 8), 30.0),
+         (1, D(2023, 1, 7), 10.0), (1, D(2024, 1, 9), -5.0), (1, None, 9.0), (1, D(2024, 1, 3), float("nan"))],
+        "PRODUCT_ID BIGINT, PERIOD_DT DATE, SALES_QTY DOUBLE")
+    weights = dis.seasonal_day_weights(sales, "PERIOD_DT", "SALES_QTY")
+    assert sorted(map(tuple, weights.collect())) == [(1, 2, 30.0), (1, 7, 10.0)]
+    weight = dis.running_weight(weights, D(2025, 1, 1), D(2025, 3, 31))
+    rows = forecast_rows(spark, [(D(2025, 1, 1), D(2025, 1, 7), 80.0), (D(2025, 1, 8), D(2025, 1, 17), -7.0),
+                                 (D(2025, 2, 1), D(2025, 2, 7), 14.0), (D(2025, 1, 6), D(2025, 1, 12), 3.0)])
+    found = dis.disaggregate(rows, "W.2", weight=weight).select("PERIOD_DT", "VF_FORECAST_VALUE").collect()
+    assert sorted((d.day, d.month, v) for d, v in found) == [
+        (1, 1, 20.0), (1, 2, 4.0), (3, 2, 10.0), (6, 1, 3.0), (6, 1, 60.0), (8, 1, pytest.approx(-1.75)), (13, 1, pytest.approx(-5.25))]
+
+
+def test_equal_weights_give_the_plain_split(spark, sf001):
+    from planprep.sources.tables import TableSet
+    from tests.conftest import assert_same_rows, spark_rows
+
+    forecast = TableSet(spark, sf001).read("agg_hyb_fcst")
+    first, last = forecast.where(dis.valid_interval()).agg(F.min("PERIOD_DT"), F.max("PERIOD_END_DT")).first()
+    days = spark.range((last - first).days + 1).select(F.expr(f"date_add(DATE '{first}', CAST(id AS INT))").alias("DAY"),
+                                                       F.lit(2.0).alias("WEIGHT"))
+    found = dis.disaggregate(forecast, "W.2", weight=dis.running_weight(days, first, last))
+    assert_same_rows(found, spark_rows(dis.disaggregate(forecast, "W.2")))
+
+
+def test_impossible_seconds_are_no_stamp(spark):
+    from planprep.functions.text import parse_stamp
+
+    df = spark.createDataFrame([("01JAN2024:10:00:60",), ("01JAN2024:10:60:00",), ("01JAN2024:10:00:59",)], "t STRING")
+    assert [r[0] is None for r in df.select(parse_stamp(F.col("t"))).collect()] == [True, True, False]
