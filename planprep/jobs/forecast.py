@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from planprep.functions.periods import CALENDAR_LEVELS, period_end, period_start
 from planprep.operators import disaggregate as dis
+from planprep.operators.allocation import sales_weights, share_among_members
 from planprep.operators.life_cycle import apply_life_cycle, life_cycle_steps
+from planprep.operators.upsert import latest_versions, visible
 from planprep.session import run_folder
 from planprep.sources.schemas import schema_of
 from planprep.sources.tables import TableSet
@@ -202,3 +204,37 @@ def weekly_forecast_by_product_line(spark: SparkSession, folder: str) -> DataFra
              .withColumn("WEEK_START_DT", F.date_trunc("week", "PERIOD_DT").cast("date"))
              .groupBy("PRODUCT_LVL_ID6", *keys).agg(*sums()))
     return weeks.join(lines, "PRODUCT_LVL_ID6", "left").groupBy("PRODUCT_LVL_ID4", *keys).agg(*sums())
+
+
+def forecast_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The Monday-week forecast of each level-6 node, shared among its products
+    by their sales at the forecast's location."""
+    tables = TableSet(spark, folder)
+    weights = sales_weights(tables.read("in_sales"), ["PRODUCT_ID", "LOCATION_ID"], "SALES_QTY")
+    return share_among_members(_split_job(spark, folder, "W.2"), tables.read("in_product"),
+                               weights.withColumnRenamed("LOCATION_ID", "LOCATION_LVL_ID6"), "PRODUCT_LVL_ID6",
+                               "PRODUCT_ID", "LOCATION_LVL_ID6", dis.FORECAST_MEASURES)
+
+
+def forecast_vs_last_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's forecast per level-6 node and location beside the order
+    quantity of the same month a year earlier, to find implausible forecasts.
+
+    Both sides are summed up first and meet in one grouped union, so a month
+    that only one side has stays.
+    """
+    tables = TableSet(spark, folder)
+    keys = ["PRODUCT_LVL_ID6", "LOCATION_LVL_ID6", "MONTH_DT"]
+    forecast = (_split_job(spark, folder, "M").withColumn("MONTH_DT", F.trunc("PERIOD_DT", "MM"))
+                .groupBy(*keys).agg(*[F.sum(m).alias(m) for m in dis.FORECAST_MEASURES]))
+    nodes = tables.read("in_product").select("PRODUCT_ID", "PRODUCT_LVL_ID6").distinct()
+    history = (visible(latest_versions(tables.read("in_sell_out"))).where("PERIOD_DT IS NOT NULL")
+               .groupBy("PRODUCT_ID", F.col("LOCATION_ID").alias("LOCATION_LVL_ID6"),
+                        F.add_months(F.trunc("PERIOD_DT", "MM"), 12).alias("MONTH_DT"))
+               .agg(F.sum("ORDER_QTY").alias("LAST_YEAR_QTY"))
+               .join(nodes, "PRODUCT_ID").drop("PRODUCT_ID")
+               .join(forecast.select("MONTH_DT").distinct(), "MONTH_DT", "left_semi"))
+    both = forecast.unionByName(history, allowMissingColumns=True)
+    columns = [*dis.FORECAST_MEASURES, "LAST_YEAR_QTY"]
+    return (both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in columns])
+            .withColumn("RATIO", F.try_divide("HYBRID_FORECAST_VALUE", "LAST_YEAR_QTY")))

@@ -16,12 +16,14 @@ from planprep.operators import sketches
 from planprep.operators.price_conflicts import price_conflicts
 from planprep.operators.upsert import SELL_OUT_KEYS, latest_versions, visible
 from planprep.plans.configs import SELL_OUT_MEASURES, demo_rules, rules_from_parameters, standard_rules
+from planprep.plans.issue_table import IssueTable
 from planprep.plans.suite import (
     DEFAULT_HIERARCHIES,
     DIMENSION_IDS,
     hierarchy_levels_of,
     rule_status_frame,
     run_suite,
+    suite_changes,
     validate,
     write_issue_table,
 )
@@ -249,6 +251,22 @@ def _coverage(spark: SparkSession, folder: str, fact: str, date: str, intervals:
     return fnd.uncovered_dates(t.read(fact), t.read(intervals), ["PRODUCT_ID", "LOCATION_ID"], date, start, end)
 
 
+def duplicate_day_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Days that sales, stock or sell-out record more than once for one key:
+    mere repeats (one version) or records that differ."""
+    t = _tables(spark, folder)
+    keys = {"in_sales": PLD, "in_stock": PLD, "in_sell_out": SELL_OUT_KEYS}
+    parts = []
+    for name, key in keys.items():
+        rows = t.read(name)
+        if name == "in_stock":
+            rows = rows.withColumnRenamed("PERIOD_START_DT", "PERIOD_DT")
+        found = fnd.repeated_keys(rows.where("PERIOD_DT IS NOT NULL"), key, ignore=["MODIFIED_DTTM"])
+        parts.append(found.select(F.lit(name).alias("INPUT_TABLE"), *[
+            F.col(c) if c in key else F.lit(None).cast("long").alias(c) for c in SELL_OUT_KEYS], "ROW_COUNT", "VERSION_COUNT"))
+    return fnd.union_all(parts)
+
+
 def price_conflict_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Periods in which different prices are planned for one product, place,
     customer, channel and price type."""
@@ -338,9 +356,7 @@ def dq_standard_checks(spark: SparkSession, folder: str) -> DataFrame:
 def dq_issue_changes(spark: SparkSession, folder: str, since: str = "2024-07-01 00:00:00Z") -> DataFrame:
     """What the sell-out loads from ``since`` on changed: the demo suite's
     issues that they brought up or resolved."""
-    before = TableSet(spark, folder, where={"in_sell_out": f"MODIFIED_DTTM < TIMESTAMP '{since}'"})
-    previous = run_suite(spark, before, demo_rules()).issues
-    return iss.issue_changes(previous, demo_issues(spark, folder))
+    return suite_changes(spark, _tables(spark, folder), demo_rules(), "in_sell_out", f"MODIFIED_DTTM >= TIMESTAMP '{since}'")
 
 
 def _client_rules(spark: SparkSession, folder: str, client: str):
@@ -401,32 +417,43 @@ def hierarchy_levels(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
-def issues_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    return iss.issues_by_type(demo_issues(spark, folder))
+# Each report runs the demo suite, or takes its figures from the summary that is
+# stored with the issue table in the folder ``stored`` (see ``plans.issue_table``).
+
+def _counted(spark: SparkSession, folder: str, stored: str | None) -> DataFrame:
+    return IssueTable(spark, stored).counts() if stored else demo_issues(spark, folder)
+
+
+def _shown(spark: SparkSession, folder: str, stored: str | None) -> DataFrame:
+    return IssueTable(spark, stored).first() if stored else demo_issues(spark, folder)
+
+
+def issues_by_type(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    return iss.issues_by_type(_counted(spark, folder, stored))
 
 
-def issues_by_table(spark: SparkSession, folder: str) -> DataFrame:
-    return iss.issues_by_table(demo_issues(spark, folder))
+def issues_by_table(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    return iss.issues_by_table(_counted(spark, folder, stored))
 
 
-def issue_severity(spark: SparkSession, folder: str) -> DataFrame:
-    return iss.issue_severity(demo_issues(spark, folder))
+def issue_severity(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    return iss.issue_severity(_counted(spark, folder, stored))
 
 
-def dq_issue_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return iss.issue_summary(demo_issues(spark, folder), [fnd.VAL_RANGE, fnd.CROSS, fnd.TIME_CROSS])
+def dq_issue_summary(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    return iss.issue_summary(_counted(spark, folder, stored), [fnd.VAL_RANGE, fnd.CROSS, fnd.TIME_CROSS])
 
 
-def top_issue_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return iss.top_issue_tables(demo_issues(spark, folder), 5)
+def top_issue_tables(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    return iss.top_issue_tables(_counted(spark, folder, stored), 5)
 
 
-def issue_samples(spark: SparkSession, folder: str) -> DataFrame:
-    return iss.issue_samples(demo_issues(spark, folder), 3)
+def issue_samples(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    return iss.issue_samples(_shown(spark, folder, stored), 3)
 
 
-def issue_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return iss.issue_preview(demo_issues(spark, folder), 10)
+def issue_preview(spark: SparkSession, folder: str, stored: str | None = None) -> DataFrame:
+    return iss.issue_preview(_shown(spark, folder, stored), 10)
 
 
 def issue_csv_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from types import MappingProxyType
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -93,14 +94,33 @@ def value_range(df: DataFrame, table: str, columns: Sequence[str], threshold: fl
 
 # ---------------------------------------------------------------- key sets
 
-def key_presence(sides: Sequence[tuple[DataFrame, int]], keys: Sequence[str]) -> DataFrame:
+#: How far left of a table's own bit the bit of its late rows is.
+LATE = 31
+
+
+def bit_of(bit: int, late: str | None) -> str:
+    """A row's bit as SQL; rows that meet the condition ``late``, or may do so,
+    get another one."""
+    return f"CAST({bit} AS BIGINT)" if late is None else f"IF(NOT ({late}), {bit}L, {bit << LATE}L)"
+
+
+def without_late(presence: DataFrame) -> DataFrame:
+    """What ``presence`` would be had the late rows never arrived."""
+    return presence.withColumn("__mask", F.expr(f"__mask & {(1 << LATE) - 1}L")).where("__mask <> 0")
+
+
+def with_late(presence: DataFrame) -> DataFrame:
+    """``presence`` with late rows counted like all others."""
+    return presence.withColumn("__mask", F.expr(f"(__mask | shiftright(__mask, {LATE})) & {(1 << LATE) - 1}L"))
+
+
+def key_presence(sides: Sequence[tuple[DataFrame, int, str | None]], keys: Sequence[str]) -> DataFrame:
     """Distinct key combinations with a bit mask of the sides holding them.
 
-    ``sides`` pairs a frame (already projected or renamed to ``keys``) with
-    its bit.  Nulls group with nulls.
+    ``sides`` lists a frame with the columns ``keys``, its bit and an SQL condition
+    for its late rows, or None.  Nulls group with nulls.
     """
-    tagged = [df.select(*[F.col(k) for k in keys], F.lit(bit).cast("long").alias("__bit"))
-              for df, bit in sides]
+    tagged = [df.select(*[F.col(k) for k in keys], F.expr(bit_of(bit, late)).alias("__bit")) for df, bit, late in sides]
     return union_all(tagged).groupBy(*keys).agg(F.bit_or("__bit").alias("__mask"))
 
 
@@ -115,7 +135,7 @@ def orphan_keys(a: DataFrame, b: DataFrame, keys: Sequence[str] | None = None,
     keys = list(keys) if keys is not None else shared_id_columns(a.columns, b.columns)
     b_keys = list(b_keys) if b_keys is not None else keys
     b_side = b.select(*[F.col(bk).alias(k) for bk, k in zip(b_keys, keys)])
-    present = key_presence([(a, 1), (b_side, 2)], keys)
+    present = key_presence([(a, 1, None), (b_side, 2, None)], keys)
     return present.where(F.col("__mask") == 1).select(*keys)
 
 
@@ -209,11 +229,13 @@ def key_types(schemas: Mapping[str, StructType], key_sets: Sequence[KeySet]) ->
     return out
 
 
-def presence_events(tables: Mapping[str, DataFrame], key_sets: Sequence[KeySet]) -> DataFrame:
+def presence_events(tables: Mapping[str, DataFrame], key_sets: Sequence[KeySet],
+                    late: Mapping[str, str] = MappingProxyType({})) -> DataFrame:
     """One row per table row and key set it takes part in: the key set's
     label, the key columns (null where the key set lacks one) and the
     table's bit.  Each table is scanned once, whatever the number of key sets.
-    Works on batch and streaming frames alike."""
+    ``late`` gives tables an SQL condition for their late rows.  Works on batch
+    and streaming frames alike."""
     types = key_types({n: df.schema for n, df in tables.items()}, key_sets)
     parts = []
     for name, df in tables.items():
@@ -222,7 +244,7 @@ def presence_events(tables: Mapping[str, DataFrame], key_sets: Sequence[KeySet])
             if name in ks.bits:
                 keys = [f"'{c}', CAST({f'`{c}`' if c in ks.keys else 'NULL'} AS {t})" for c, t in types.items()]
                 rows.append(f"named_struct('__keyset', {_sql_text(ks.label)}, {', '.join(keys)}, "
-                            f"'__bit', CAST({ks.bits[name]} AS BIGINT))")
+                            f"'__bit', {bit_of(ks.bits[name], late.get(name))})")
         if rows:
             parts.append(df.selectExpr(f"inline(array({', '.join(rows)}))"))
     return union_all(parts)
@@ -290,13 +312,14 @@ def time_keys(a_columns: Sequence[str], b_columns: Sequence[str]) -> TimeKeys |
     return TimeKeys(tuple(ids), tuple(dates))
 
 
-def gap_presence(a: DataFrame, b: DataFrame, keys: Sequence[str],
-                 b_keys: Sequence[str] | None = None) -> DataFrame:
+def gap_presence(a: DataFrame, b: DataFrame, keys: Sequence[str], b_keys: Sequence[str] | None = None,
+                 late: tuple[str | None, str | None] = (None, None)) -> DataFrame:
     """Distinct key combinations of both sides with their presence mask
-    (1: only ``a``, 2: only ``b``, 3: both)."""
-    b_keys = list(b_keys) if b_keys is not None else list(keys)
-    b_side = b.select(*[F.col(bk).alias(k) for bk, k in zip(b_keys, keys)])
-    return key_presence([(a, 1), (b_side, 2)], keys)
+    (1: only ``a``, 2: only ``b``, 3: both).  ``late`` has each side's condition
+    for late rows."""
+    if b_keys is not None:
+        b = b.select(*[F.col(bk).alias(k) for bk, k in zip(b_keys, keys)])
+    return key_presence([(a, 1, late[0]), (b, 2, late[1])], keys)
 
 
 def time_gaps(a: DataFrame, b: DataFrame, keys: Sequence[str],
@@ -472,6 +495,18 @@ def gated_gaps(presence: DataFrame, cols: Sequence[str], a_name: str, b_name: st
                          f"{message} AS WARNING"))
 
 
+def repeated_keys(df: DataFrame, keys: Sequence[str], ignore: Sequence[str] = ()) -> DataFrame:
+    """Keys that several rows have, with their ``ROW_COUNT`` and ``VERSION_COUNT``,
+    the number of different rows among them (columns of ``ignore`` aside).
+
+    Null equals null, NaN equals NaN and the zeros are equal.  Repeats shrink
+    before both shuffles.
+    """
+    versions = df.groupBy(*[c for c in df.columns if c not in ignore]).agg(F.count("*").alias("n"))
+    return (versions.groupBy(*keys).agg(F.sum("n").alias("ROW_COUNT"), F.count("*").alias("VERSION_COUNT"))
+            .where("ROW_COUNT > 1"))
+
+
 # ---------------------------------------------------------------- coverage
 
 def uncovered_dates(facts: DataFrame, intervals: DataFrame, ids: Sequence[str], date: str,

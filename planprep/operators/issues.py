@@ -123,24 +123,44 @@ def severity(total: Column) -> Column:
             .when(total > 10, "MEDIUM").when(total >= 1, "LOW"))
 
 
+def issue_counts(issues: DataFrame) -> DataFrame:
+    """The number of issues per warning type and table: all that the counting
+    reports need.  Counts of several issue tables can be appended."""
+    return issues.groupBy("WARNING_TYPE", "INPUT_TABLE").agg(F.count("*").alias("ISSUE_COUNT"))
+
+
+def first_issues(issues: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` issues per warning type and table in review order: all
+    that samples and previews of up to ``n`` rows need."""
+    w = Window.partitionBy("WARNING_TYPE", "INPUT_TABLE").orderBy(*_review_order(["WARNING"]))
+    return issues.withColumn("__no", F.row_number().over(w)).where(F.col("__no") <= n).drop("__no")
+
+
+def _total(issues: DataFrame, where: Column | None = None) -> Column:
+    """The number of issues in an issue table or in ``issue_counts``."""
+    n = F.col("ISSUE_COUNT") if "ISSUE_COUNT" in issues.columns else F.lit(1)
+    return F.coalesce(F.sum(n if where is None else F.when(where, n)), F.lit(0)).cast("long")
+
+
 def issues_by_type(issues: DataFrame) -> DataFrame:
-    return issues.groupBy("WARNING_TYPE").agg(F.count(F.lit(1)).alias("ISSUE_COUNT"))
+    """Issues per warning type.  Like all counting reports it takes an issue
+    table or ``issue_counts`` of one."""
+    return issues.groupBy("WARNING_TYPE").agg(_total(issues).alias("ISSUE_COUNT"))
 
 
 def issues_by_table(issues: DataFrame) -> DataFrame:
-    return issues.groupBy("INPUT_TABLE").agg(F.count(F.lit(1)).alias("ISSUE_COUNT"))
+    return issues.groupBy("INPUT_TABLE").agg(_total(issues).alias("ISSUE_COUNT"))
 
 
 def issue_severity(issues: DataFrame) -> DataFrame:
-    total = issues.agg(F.count(F.lit(1)).alias("TOTAL_ISSUES"))
+    total = issues.agg(_total(issues).alias("TOTAL_ISSUES"))
     return total.select("TOTAL_ISSUES", severity(F.col("TOTAL_ISSUES")).alias("SEVERITY"))
 
 
 def issue_summary(issues: DataFrame, types: Sequence[str]) -> DataFrame:
     """One row: total, severity and the count of each listed warning type."""
-    counts = issues.agg(
-        F.count(F.lit(1)).alias("TOTAL_ISSUES"),
-        *[F.count_if(F.col("WARNING_TYPE") == t).alias(f"{t.upper()}_ISSUES") for t in types])
+    counts = issues.agg(_total(issues).alias("TOTAL_ISSUES"),
+                        *[_total(issues, F.col("WARNING_TYPE") == t).alias(f"{t.upper()}_ISSUES") for t in types])
     return counts.select("TOTAL_ISSUES", severity(F.col("TOTAL_ISSUES")).alias("SEVERITY"),
                          *[f"{t.upper()}_ISSUES" for t in types])
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql.types import NumericType
 
 from planprep.functions.roles import find_column, shared_id_columns
 from planprep.operators import findings as fnd
-from planprep.operators.issues import DIMENSIONS, canonical_issues, empty_issues, leaf_level
+from planprep.operators.issues import DIMENSIONS, canonical_issues, empty_issues, issue_changes, leaf_level
 from planprep.sources.schemas import schema_of
 from planprep.sources.tables import TableSet
 
@@ -149,8 +150,8 @@ def dated_sides(rule: Rule, t) -> tuple[DataFrame, DataFrame, fnd.TimeKeys | Non
     a, b = t(rule.input_table), t(rule.other_table)
     if not rule.date:
         return a, b, fnd.time_keys(a.columns, b.columns)
-    return (a.select(*rule.keys, F.col(rule.date).alias("PERIOD_DT")),
-            b.select(*rule.keys, F.col(rule.other_date).alias("PERIOD_DT")), fnd.TimeKeys(tuple(rule.keys), ("PERIOD_DT",)))
+    return (a.withColumn("PERIOD_DT", F.col(rule.date)), b.withColumn("PERIOD_DT", F.col(rule.other_date)),
+            fnd.TimeKeys(tuple(rule.keys), ("PERIOD_DT",)))
 
 
 def reverses(a: Rule, b: Rule) -> bool:
@@ -233,11 +234,13 @@ def _coverage_findings(rules: Sequence[Rule], t) -> list[DataFrame]:
     return [fnd.coverage_findings(fnd.day_changes(p.events(t), p.ids), p.ids, p.pairs) for p in coverage_plans(rules)]
 
 
-def _time_findings(rules: Sequence[Rule], t) -> list[DataFrame]:
+def _time_findings(rules: Sequence[Rule], t, late: Mapping[str, str] = MappingProxyType({}),
+                   view=lambda presence: presence) -> list[DataFrame]:
     """Findings of time-gap and time cross-consistency rules.  A rule and its
     reverse (thresholds may differ) share one presence aggregation of the
     pair's keys: keys only in the first table are one direction's gaps, keys
-    only in the second the other's."""
+    only in the second the other's.  ``view`` is applied to each presence table,
+    where ``late`` gives the conditions for late rows."""
     out, done = [], set()
     for i, r in enumerate(rules):
         if i in done:
@@ -250,7 +253,7 @@ def _time_findings(rules: Sequence[Rule], t) -> list[DataFrame]:
         a, b, keys = dated_sides(r, t)
         if keys is None:
             continue
-        presence = fnd.gap_presence(a, b, keys.all)
+        presence = view(fnd.gap_presence(a, b, keys.all, late=(late.get(r.input_table), late.get(r.other_table))))
         directions = [(r, 1)]
         back = next((j for j, q in enumerate(rules) if j not in done and reverses(q, r)), None)
         if back is not None:
@@ -298,6 +301,40 @@ def run_suite(spark: SparkSession, tables: TableSet, rules: Sequence[Rule],
     return SuiteResult(issues, statuses)
 
 
+def suite_changes(spark: SparkSession, tables: TableSet, rules: Sequence[Rule], table: str, late: str,
+                  hierarchies: Mapping[str, str] = DEFAULT_HIERARCHIES) -> DataFrame:
+    """What the ``late`` rows of ``table`` (an SQL condition) changed in the
+    issues of ``rules``; see ``operators.issues.issue_changes``.
+
+    Rules that don't read the table find the same either way and are left out.
+    The others aggregate their keys once, with a bit for keys that only late
+    rows have, and both runs are read from that.
+    """
+    plan = []
+    for rule in rules:
+        status, resolved = validate(rule, tables)
+        if status.status == "ok" and complete(resolved) and table in (rule.input_table, rule.other_table):
+            plan.append(resolved)
+    levels = hierarchy_levels_of(tables, hierarchies)
+    cross = [fnd.Pair(r.input_table, r.other_table, tuple(r.keys)) for r in plan if r.check_name == CROSS]
+    timed = [r for r in plan if r.check_name in (TIME_GAPS, TIME_CROSS) and r.other_end is None]
+    # Rows or intervals of their own: these few rules do run on both states.
+    others = [r for r in plan if r.check_name in (VAL_RANGE, COVERAGE) or r.other_end is not None]
+    early = replace(tables, where={**tables.where, table: f"NOT ({late})"})
+
+    runs = []
+    for view, state in ((fnd.without_late, early), (fnd.with_late, tables)):
+        found = findings_of(others, state)
+        if cross:
+            key_sets = fnd.plan_key_sets(cross)
+            frames = {n: tables.read(n) for ks in key_sets for n in ks.bits}
+            presence = fnd.presence_of(fnd.presence_events(frames, key_sets, {table: late}), key_sets)
+            found.append(fnd.orphans_from_presence(view(presence), key_sets))
+        found += _time_findings(timed, tables.read, {table: late}, view)
+        runs.append(fnd.union_all([canonical_issues(f, levels) for f in found] or [empty_issues(spark)]))
+    return issue_changes(*runs)
+
+
 def rule_status_frame(spark: SparkSession, statuses: Sequence[Status]) -> DataFrame:
     rows = [(s.rule.check_id, s.rule.check_name, s.rule.input_table, s.status, s.reason) for s in statuses]
     return spark.createDataFrame(

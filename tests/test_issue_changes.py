@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from planprep.jobs import quality, sql_text
 from planprep.operators.issues import issue_changes
 from planprep.sources.tables import load_csv
-from tests.conftest import Rows, duck, normalized, spark_rows
+from tests.conftest import Rows, assert_same_rows, duck, normalized, spark_rows
 
 
 def test_late_loads_change_the_issues_that_two_full_runs_tell_apart(spark, sf001, tmp_path):
@@ -48,3 +48,23 @@ def test_csv_deliveries_with_different_headers_load_into_one_table(spark, tmp_pa
     assert sorted(loaded) == sorted(normalized(wanted, wanted.columns))
     found = {(os.path.basename(r.PATH), r.COLUMN_NAME): (r.IN_FILE, r.UNREADABLE) for r in report.collect()}
     assert found["a.csv", "QTY"] == (True, 1) and found["b.csv", "QTY"] == (False, 0) and found["a.csv", "ID"] == (True, 0)
+
+
+def test_changes_of_all_rule_kinds_equal_those_of_two_runs(spark, sf001):
+    from planprep.plans.configs import standard_rules
+    from planprep.plans.suite import run_suite, suite_changes
+    from planprep.sources.tables import TableSet
+
+    late = "PERIOD_DT >= DATE '2024-03-01'"
+    earlier = TableSet(spark, sf001, where={"in_sales": f"NOT ({late})"})
+    tables = TableSet(spark, sf001)
+    found = suite_changes(spark, tables, standard_rules(), "in_sales", late)
+    previous, current = (run_suite(spark, t, standard_rules()).issues for t in (earlier, tables))
+    expected = spark_rows(issue_changes(previous, current))
+    assert {r[expected.columns.index("STATUS")] for r in expected.rows} == {"new", "resolved"}
+    assert_same_rows(found, expected)
+
+
+def test_rules_without_the_changed_table_do_not_run(spark, sf001):
+    plan = quality.dq_issue_changes(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "PROMO_PRICE" not in plan

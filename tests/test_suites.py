@@ -55,14 +55,14 @@ def test_parameter_rows_are_trimmed_and_deduplicated(spark):
     assert rules == [Rule("val_range", "in_price", column="PRICE", threshold=5.0, check_id=1)]
 
 
-def test_suite_isolates_bad_rules(spark, sf001):
-    tables = TableSet(spark, sf001)
+def test_suite_isolates_bad_rules(spark, sf01):
+    tables = TableSet(spark, sf01)
     rules = [Rule("val_range", "in_nowhere", column="X", threshold=0),
              Rule("val_range", "in_price", column="NOT_A_COLUMN", threshold=0),
              Rule("val_range", "in_price", column="price", threshold=0)]
     result = run_suite(spark, tables, rules)
     assert [s.status for s in result.statuses] == ["error", "skipped", "ok"]
-    assert result.issues.count() == quality.value_range_price(spark, sf001).count()
+    assert result.issues.count() == quality.value_range_price(spark, sf01).count() > 0
     assert validate(Rule("cross_consistency", "in_sales", other_table="in_customer", keys=("CUSTOMER_ID",)),
                     tables)[0].status == "skipped"
 
