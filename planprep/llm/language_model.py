@@ -28,7 +28,7 @@ from planprep.llm.common import id_and_text, mixed
 
 #: About how much text a block holds, and how many n-grams a shard gets.
 BLOCK_BYTES = 10_000_000
-SHARD_NGRAMS = 1_000_000
+SHARD_NGRAMS = 4_000_000
 #: Hashes that stand for the end and the start of a text.
 END, START = np.uint64(1), np.uint64(2)
 SCORES = ("doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double")
@@ -55,17 +55,33 @@ class Totals:
         return min(0.9, max(0.1, self.once / max(1, self.once + 2 * self.twice)))
 
 
-def corpus_totals(docs: DataFrame) -> Totals:
+def corpus_totals(docs: DataFrame, shards: int) -> Totals:
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                words, n = np.unique(np.concatenate([tokens(t) for t in batch["text"]]), return_counts=True)
-                yield pd.DataFrame({"word": words.view(np.int64), "n": n})
+                words, n = np.unique(mixed(np.concatenate([tokens(t) for t in batch["text"]])), return_counts=True)
+                found, edges = stretches(words, 64, shards)
+                yield pd.DataFrame({"shard": found, "keys": [packed(words[a:b]) for a, b in edges],
+                                    "counts": [planes(n[a:b]) for a, b in edges]})
 
-    words = docs.filter("not held_out").select("text").mapInPandas(counted, "word long, n long")
-    row = words.groupBy("word").agg(F.sum("n").alias("n")).agg(
-        F.sum("n"), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    return Totals(row[0] or 0, *row[1:])
+    def totals(rows: pd.DataFrame) -> pd.DataFrame:
+        _, at = np.unique(np.concatenate([unpacked(k) for k in rows["keys"]]), return_inverse=True)
+        n = np.bincount(at, np.concatenate([unplaned(c) for c in rows["counts"]])).astype(np.int64)
+        return pd.DataFrame([(n.sum(), len(n), (n == 1).sum(), (n == 2).sum())], columns=["tokens", "distinct", "once", "twice"])
+
+    words = docs.filter("not held_out").select("text").mapInPandas(counted, "shard long, keys binary, counts binary")
+    row = (words.groupBy("shard").applyInPandas(totals, "tokens long, distinct long, once long, twice long")
+           .groupBy().sum().first())
+    return Totals(*[n or 0 for n in row])
+
+
+def stretches(keys: np.ndarray, bits: int, shards: int) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """The shards that own ascending ``keys`` of so many bits, and from where to
+    where each one's keys go.  Shards that own none of them cost nothing."""
+    stretch = np.uint64(min(2**bits // shards, 2**64 - 1))
+    owner = np.minimum(keys // stretch, np.uint64(shards - 1)).astype(np.int64)
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(owner)) + 1, [len(keys)]]) if len(keys) else np.zeros(1, int)
+    return owner[edges[:-1]], list(zip(edges[:-1].tolist(), edges[1:].tolist()))
 
 
 def distinct_and_places(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,12 +115,12 @@ class Block:
         triples = mixed(pairs[self.third - 1] * np.uint64(5) + words[self.third])
         ngrams = np.concatenate([mixed(words), pairs, triples])
         del found, words, before, pairs, triples
-        # 48 bits within a shard are enough, and shorter hashes shuffle less.
-        bits = min(64, 48 + (shards - 1).bit_length())
+        # 47 bits within a shard are enough: one n-gram in some 50 million shares
+        # its hash there with another.  Shorter hashes shuffle less.
+        bits = min(64, 47 + (shards - 1).bit_length())
         ngrams >>= np.uint64(64 - bits)
         self.distinct, self.at = distinct_and_places(ngrams)
-        firsts = np.arange(shards, dtype=np.uint64) * np.uint64(2**bits // shards)
-        self.edges = np.append(np.searchsorted(self.distinct, firsts), len(self.distinct))
+        self.shards, self.edges = stretches(self.distinct, bits, shards)
 
     def counts(self, learn: np.ndarray) -> np.ndarray:
         """How often each n-gram occurs in the documents marked ``learn``."""
@@ -120,28 +136,32 @@ class Block:
         return counts[self.at[:n]], counts[self.at[n:2 * n]], triple
 
 
-def packed(keys: np.ndarray) -> bytes:
-    """Ascending numbers as differences, byte by byte: the high bytes are
-    nearly all zero, which Spark's compression of shuffles removes."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def planes(values: np.ndarray) -> bytes:
+    """Numbers bit by bit: how many, how many bits, then the lowest bit of all,
+    the next one and so on.  High bits are nearly all zero, which Spark's
+    compression of shuffles removes."""
+    width = int(values.max(initial=0)).bit_length()
+    octets = np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(4, "little") + bytes([width]) + b"".join(
+        np.packbits(octets[bit // 8] >> np.uint8(bit % 8) & np.uint8(1)).tobytes() for bit in range(width))
 
 
-def unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+def unplaned(data: bytes) -> np.ndarray:
+    n, width = int.from_bytes(data[:4], "little"), data[4]
+    bits = np.frombuffer(data, np.uint8, offset=5).reshape(width, -(-n // 8)) if width else []
+    octets = np.zeros((8, n), np.uint8)
+    for bit, plane in enumerate(bits):
+        octets[bit // 8] |= np.unpackbits(plane, count=n) << np.uint8(bit % 8)
+    return np.ascontiguousarray(octets.T).view("<i8").ravel()
 
 
-def planes(counts: np.ndarray) -> bytes:
-    """Counts byte by byte, as many bytes each as the largest needs, after that number."""
-    width = max(1, -(-int(counts.max(initial=0)).bit_length() // 8))
-    return bytes([width]) + counts.astype("<u8").view(np.uint8).reshape(-1, 8).T[:width].tobytes()
+def packed(keys: np.ndarray) -> bytes:
+    """Ascending numbers as the planes of their differences."""
+    return planes(np.diff(keys, prepend=np.uint64(0)))
 
 
-def unplaned(data: bytes) -> np.ndarray:
-    low = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
-    counts = np.zeros((low.shape[1], 8), np.uint8)
-    counts[:, :data[0]] = low.T
-    return counts.view("<i8").ravel()
+def unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(unplaned(data).view(np.uint64), dtype=np.uint64)
 
 
 def add_up(rows: pd.DataFrame) -> pd.DataFrame:
@@ -177,19 +197,17 @@ def language_model_scores(docs: DataFrame, held_out: Column, id_col: str = "doc_
     class.  Repeated rows count each time; other columns are ignored.
     """
     docs = id_and_text(docs, id_col, text_col).withColumn("held_out", F.coalesce(held_out, F.lit(False)))
-    totals = corpus_totals(docs)
     size = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
     blocks, shards = size // BLOCK_BYTES + 1, size // 2 // SHARD_NGRAMS + 1
+    totals = corpus_totals(docs, shards)
     docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(blocks))).repartition("block")
 
     def ask(rows: pd.DataFrame) -> pd.DataFrame:
         block = Block(rows["text"], shards)
         counts = block.counts(~rows["held_out"].to_numpy(bool))
-        asked = np.flatnonzero(np.diff(block.edges))
-        edges = list(zip(block.edges[asked], block.edges[asked + 1]))
-        return pd.DataFrame({"block": rows["block"].iloc[0], "shard": asked,
-                             "keys": [packed(block.distinct[a:b]) for a, b in edges],
-                             "counts": [planes(counts[a:b]) for a, b in edges]})
+        return pd.DataFrame({"block": rows["block"].iloc[0], "shard": block.shards,
+                             "keys": [packed(block.distinct[a:b]) for a, b in block.edges],
+                             "counts": [planes(counts[a:b]) for a, b in block.edges]})
 
     def read(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         block = Block(rows["text"], shards)

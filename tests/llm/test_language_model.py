@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from planprep.llm.language_model import Block, language_model_scores
+from planprep.llm.language_model import Block, language_model_scores, packed, planes, unpacked, unplaned
 
 
 def by_hand(rows, failure=0.7):
@@ -74,8 +74,16 @@ def test_every_ngram_has_one_shard_however_many_there_are(shards):
     blocks = [Block(pd.Series([" ".join(f"w{i}" for i in range(a, a + 900)), ""]), shards) for a in (0, 300)]
     owners = []
     for block in blocks:
-        sizes = np.diff(block.edges)
-        assert (sizes >= 0).all() and sizes.sum() == len(block.distinct)
-        owners.append(dict(zip(block.distinct.tolist(), np.repeat(np.arange(shards), sizes).tolist())))
+        sizes = [b - a for a, b in block.edges]
+        assert min(sizes) > 0 and sum(sizes) == len(block.distinct) and block.shards.max() < shards
+        owners.append(dict(zip(block.distinct.tolist(), np.repeat(block.shards, sizes).tolist())))
     shared = owners[0].keys() & owners[1].keys()
     assert len(shared) > 1000 and all(owners[0][k] == owners[1][k] for k in shared)
+
+
+@pytest.mark.parametrize("values", [[], [0], [0] * 9, [5, 0, 2**63 - 1], list(range(1000))])
+def test_planes_round_trip(values):
+    assert unplaned(planes(np.array(values, np.int64))).tolist() == values
+    keys = np.cumsum(np.array(values[:100], np.uint64) * np.uint64(2**50), dtype=np.uint64) if len(values) > 9 else np.array(values, np.uint64)
+    keys.sort()
+    assert unpacked(packed(keys)).tolist() == keys.tolist()
