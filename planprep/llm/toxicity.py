@@ -40,34 +40,59 @@ class ToxicWords:
         return sigmoid(np.array(margins, float) + self.bias)
 
 
-def telling_words(toxic: list[np.ndarray], unlabelled: list[np.ndarray], most: int) -> np.ndarray:
-    """Up to ``most`` words that are at least three times as frequent among
-    the toxic documents, those least likely by chance."""
-    words, counts = np.unique(np.concatenate([*toxic, *unlabelled]), return_counts=True)
-    inside = np.zeros(len(words))
-    np.add.at(inside, np.searchsorted(words, np.concatenate(toxic)), 1)
-    share, rest = inside / len(toxic), (counts - inside) / len(unlabelled)
-    both = counts / (len(toxic) + len(unlabelled))
-    spread = np.sqrt(both * (1 - both) * (1 / len(toxic) + 1 / len(unlabelled)) + 1e-12)
-    score = np.where((share > 3 * rest) & (inside > 2), (share - rest) / spread, 0)
-    best = np.argsort(-score, kind="stable")[:most]
-    return np.sort(words[best[score[best] > 0]])
-
-
-def fit_risk(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 300, rate: float = 0.1,
-             shrink: float = 1e-4) -> tuple[np.ndarray, float]:
+def telling_words(toxic: list[np.ndarray], unlabelled: list[np.ndarray]) -> np.ndarray:
+    """All words of three or more toxic documents that are at least half as
+    frequent again there as among the unlabelled ones."""
+    words, counts = np.unique(np.concatenate(toxic), return_counts=True)
+    others = np.concatenate(unlabelled)
+    elsewhere = np.bincount(np.searchsorted(words, others[np.isin(others, words)]), minlength=len(words))
+    return words[(counts > 2) & (counts / len(toxic) > 1.5 * elsewhere / len(unlabelled))]
+
+
+class Indicators:
+    """Which of the telling words each document has, as pairs of document and
+    word, so that memory grows with the words found and not with the vocabulary."""
+
+    def __init__(self, telling: np.ndarray, rows: list[np.ndarray]):
+        found = [np.flatnonzero(np.isin(telling, row)) for row in rows]
+        self.word = np.concatenate(found)
+        self.row = np.repeat(np.arange(len(rows)), [len(f) for f in found])
+        self.rows, self.words = len(rows), len(telling)
+
+    def __matmul__(self, weights: np.ndarray) -> np.ndarray:
+        """The sum of the weights of each document's words."""
+        return np.bincount(self.row, weights[self.word], self.rows)
+
+    def by_word(self, values: np.ndarray) -> np.ndarray:
+        """The sum of the documents' values over those that have each word."""
+        return np.bincount(self.word, values[self.row], self.words)
+
+
+def risk_and_slope(weights: np.ndarray, toxic: Indicators, unlabelled: Indicators,
+                   prior: float) -> tuple[float, float, np.ndarray]:
+    """The loss on toxic text, the estimated loss on clean text, and the slope to
+    follow.  ``weights`` ends with the bias.  It is the slope of the sum of both;
+    where the clean loss is below zero, it leads that back up instead."""
+    p, u = toxic @ weights[:-1] + weights[-1], unlabelled @ weights[:-1] + weights[-1]
+    toxic_risk = prior * np.logaddexp(0, -p).mean()
+    clean_risk = np.logaddexp(0, u).mean() - prior * np.logaddexp(0, p).mean()
+    slope_u, slope_p = sigmoid(u) / len(u), -prior * sigmoid(p) / len(p)
+    if clean_risk >= 0:
+        slope_p = slope_p - prior * sigmoid(-p) / len(p)
+    else:
+        slope_u, slope_p = -slope_u, -slope_p
+    slope = np.append(toxic.by_word(slope_p) + unlabelled.by_word(slope_u), slope_p.sum() + slope_u.sum())
+    return toxic_risk, clean_risk, slope
+
+
+def fit_risk(toxic: Indicators, unlabelled: Indicators, prior: float, steps: int = 300, rate: float = 0.1,
+             shrink: float = 3e-5) -> tuple[np.ndarray, float]:
     """Weights and bias with the least non-negative risk, by Adam."""
-    weights = np.zeros(toxic.shape[1] + 1)
+    weights = np.zeros(toxic.words + 1)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        p, u = toxic @ weights[:-1] + weights[-1], unlabelled @ weights[:-1] + weights[-1]
-        clean_risk = np.logaddexp(0, u).mean() - prior * np.logaddexp(0, p).mean()
-        slope_u, slope_p = sigmoid(u) / len(u), -prior * sigmoid(p) / len(p)
-        if clean_risk >= 0:
-            slope_p = slope_p - prior * sigmoid(-p) / len(p)
-        else:
-            slope_u, slope_p = -slope_u, -slope_p
-        slope = np.append(toxic.T @ slope_p + unlabelled.T @ slope_u + shrink * weights[:-1], slope_p.sum() + slope_u.sum())
+        slope = risk_and_slope(weights, toxic, unlabelled, prior)[2]
+        slope[:-1] += shrink * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope ** 2
         weights = weights - rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
     # Shift the bias until the mean score of unlabelled text is the prior.
@@ -79,27 +104,25 @@ def fit_risk(toxic: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 max_toxic: int = 4000, max_unlabelled: int = 8000, max_words: int = 256) -> ToxicWords:
+                 max_toxic: int = 4000, max_unlabelled: int = 8000) -> ToxicWords:
     """Learn from up to ``max_toxic`` documents that ``labels`` (``doc_id``,
-    ``toxic``) marks 1 and ``max_unlabelled`` others of ``docs``.
+    ``toxic``) marks 1 and ``max_unlabelled`` of all ``docs``, toxic or not.
 
-    Both samples are taken in hash order.  The prior is the share of toxic rows
-    in ``labels``.  Without toxic examples or other text, every score is 0.
+    Both samples are taken in hash order.  The prior, the share of toxic text
+    among all documents, is taken to be that among the labelled ones.  Without
+    toxic examples or any text, every score is 0.
     """
     docs = id_and_text(docs, id_col, text_col)
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").alias("label"))
     prior = labels.agg(F.avg("label")).first()[0] or 0.0
-    confirmed = labels.filter("label = 1").select("doc_id").distinct()
-    others = docs.select("doc_id").join(confirmed, "doc_id", "left_anti").distinct()
-    sample = (sampled(confirmed, max_toxic).select("doc_id", F.lit(1).alias("label"))
-              .unionAll(sampled(others, max_unlabelled).select("doc_id", F.lit(0).alias("label"))))
-    is_toxic, words = sample_features(docs, sample, distinct_words)
-    toxic, unlabelled = ([w for w, t in zip(words, is_toxic) if t == label] for label in (1, 0))
+    samples = ((1, sampled(labels.filter("label = 1").select("doc_id").distinct(), max_toxic)),
+               (0, sampled(docs.select("doc_id").distinct(), max_unlabelled)))
+    toxic, unlabelled = (sample_features(docs, sample.select("doc_id", F.lit(label).alias("label")), distinct_words)[1]
+                         for label, sample in samples)
     if not toxic or not unlabelled:
         return ToxicWords(np.zeros(0, np.uint32), np.zeros(0), -500.0)
-    telling = telling_words(toxic, unlabelled, max_words)
-    rows = [np.array([np.isin(telling, w) for w in group], np.float32) for group in (toxic, unlabelled)]
-    return ToxicWords(telling, *fit_risk(*rows, prior))
+    telling = telling_words(toxic, unlabelled)
+    return ToxicWords(telling, *fit_risk(Indicators(telling, toxic), Indicators(telling, unlabelled), prior))
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", folds: int = 4,

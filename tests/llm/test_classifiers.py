@@ -1,10 +1,11 @@
 import os
 import zlib
 
+import numpy as np
 import pytest
 
 from planprep.llm.quality import quality_scores
-from planprep.llm.toxicity import toxicity_scores, without_toxic
+from planprep.llm.toxicity import Indicators, risk_and_slope, toxicity_scores, without_toxic
 
 
 @pytest.fixture(scope="module")
@@ -52,3 +53,30 @@ def test_toxic_rows_go(spark):
     kept = without_toxic(docs, labels)
     assert {r.doc_id for r in kept.collect()} == {i for i in range(400) if i % 5}
     assert kept.columns == docs.columns
+
+
+def test_rows_without_text_are_not_toxic(spark, odd_docs, odd_texts):
+    labels = spark.createDataFrame([(i, int(i == 9)) for i in range(3, 12)], "doc_id long, toxic int")
+    assert without_toxic(odd_docs.filter("text is null or text = ''"), labels).count() == 2
+    assert without_toxic(odd_docs.limit(0), labels).count() == 0
+    assert without_toxic(odd_docs, labels.limit(0)).count() == len(odd_texts)
+
+
+@pytest.mark.parametrize("size, turned", [(0.1, False), (30.0, True)])
+def test_risk_and_slope_equal_a_plain_calculation(size, turned):
+    """Non-negative risk of random indicators; large weights make it overfit."""
+    rng = np.random.default_rng(6)
+    telling = np.arange(7, dtype=np.uint32)
+    toxic, unlabelled = ([telling[rng.random(7) < share] for _ in range(n)] for share, n in ((0.6, 20), (0.2, 50)))
+    weights, prior = size * np.append(rng.random(7), -0.5), 0.3
+
+    def plain(w):
+        loss = lambda rows, sign: np.mean([np.log1p(np.exp(-sign * (w[r].sum() + w[-1]))) for r in rows])
+        return prior * loss(toxic, 1), loss(unlabelled, -1) - prior * loss(toxic, -1)
+
+    parts = Indicators(telling, toxic), Indicators(telling, unlabelled)
+    toxic_risk, clean_risk, slope = risk_and_slope(weights, *parts, prior)
+    assert np.allclose((toxic_risk, clean_risk), plain(weights)) and (clean_risk < 0) == turned
+    followed = (lambda w: -plain(w)[1]) if turned else (lambda w: sum(plain(w)))
+    steps = 1e-5 * np.eye(8)
+    assert np.allclose(slope, [(followed(weights + d) - followed(weights - d)) / 2e-5 for d in steps], atol=1e-6)
