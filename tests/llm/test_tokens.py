@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from planprep.llm.encoding import TextEncoder, tokenizer_file
-from planprep.llm.packing import packed_sequences
+from planprep.llm.packing import pack, packed_sequences, step_groups
 from planprep.llm.token_files import Boundaries, encoded_documents
 
 
@@ -50,7 +50,7 @@ def test_token_files_give_every_document_its_place(odd_docs, odd_texts, ids_of):
 
 def test_packing_places_every_token_once(odd_docs, odd_texts, ids_of):
     texts = dict(odd_texts)
-    rows = packed_sequences(odd_docs.filter("doc_id is not null"), tokenizer_file(), context=256).collect()
+    rows = packed_sequences(odd_docs, tokenizer_file(), context=256).collect()
     documents, sequences = defaultdict(list), defaultdict(list)
     for row in rows:
         ids = ids_of(texts[row.doc_id])
@@ -58,7 +58,7 @@ def test_packing_places_every_token_once(odd_docs, odd_texts, ids_of):
         assert row.ids_crc32 == crc(ids[row.start:row.start + row.length])
         documents[row.doc_id].append((row.start, row.length))
         sequences[row.sequence_id].append((row.offset, row.length, row.sequence_length))
-    assert documents.keys() == texts.keys() - {None}
+    assert documents.keys() == texts.keys()
     for doc, pieces in documents.items():
         assert [a for a, _ in sorted(pieces)] == [0, *np.cumsum([n for _, n in sorted(pieces)])[:-1].tolist()]
         assert sum(n for _, n in pieces) == len(ids_of(texts[doc]))
@@ -68,6 +68,37 @@ def test_packing_places_every_token_once(odd_docs, odd_texts, ids_of):
         assert [a for a, *_ in sorted(pieces)] == [0, *np.cumsum([n for _, n, _ in sorted(pieces)])[:-1].tolist()]
 
 
+def test_documents_go_to_the_tier_of_their_length():
+    rng = random.Random(4)
+    pieces = [(min(5000, int(rng.expovariate(1 / 300)) + 1), i, 0) for i in range(4000)]
+    windows, left = pack(pieces, 1024, last=False)
+    for window in windows:
+        size = sum(length for length, *_ in window)
+        assert size in (64, 128, 256, 512, 1024) and (size == 64 or max(window)[0] > size // 2)
+    assert {sum(p[0] for p in w) for w in windows} >= {256, 512, 1024}
+    gaps = [p[0] for w in windows if sum(p[0] for p in w) == 1024 for p in w if p[0] <= 512]
+    assert gaps  # shorter tiers fill long windows
+    assert sum(p[0] for w in windows for p in w) + sum(p[0] for p in left) == sum(p[0] for p in pieces)
+    assert sum(p[0] for p in left) < 1024
+
+
+def test_steps_have_one_length_and_equal_work():
+    rng = random.Random(5)
+    windows, _ = pack([(rng.randrange(1, 1500), i, 0) for i in range(9000)], 1024, last=False)
+    steps = defaultdict(list)
+    for window, step in zip(windows, step_groups(windows, 16 * 1024)):
+        steps[step].append((sum(p[0] for p in window), sum(p[0] ** 2 for p in window)))
+    tiers = defaultdict(list)
+    for step in steps.values():
+        (size,) = {s for s, _ in step}
+        assert len(step) * size <= 16 * 1024
+        tiers[size].append((len(step), sum(work for _, work in step) / len(step)))
+    for size, found in tiers.items():
+        assert max(n for n, _ in found) - min(n for n, _ in found) <= 1
+        if len(found) > 1 and size > 256:
+            assert max(w for _, w in found) < 1.1 * min(w for _, w in found)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert encoded_documents(docs, tokenizer_file()).count() == 0
