@@ -5,8 +5,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from planprep.llm.minhash_dedup import near_duplicates, sketch, spanning_links
+from planprep.llm.minhash_dedup import in_blocks, near_duplicates, sketch, spanning_links
 
 
 def word_sets(rows, words):
@@ -101,3 +102,14 @@ def test_sketches_estimate_similarity():
         same = len(np.intersect1d(a, b)) / len(np.union1d(a, b))
         agree = 1 - np.bitwise_count(sketch(a) ^ sketch(b)).sum() / 256
         assert abs(agree - (1 + same) / 2) < 0.12
+
+
+def test_every_two_rows_of_a_split_group_share_a_block(spark):
+    rows = spark.createDataFrame([(g, bytes([g, i]), n) for g, n in ((1, 3), (2, 40)) for i in range(n)], "root long, set binary, n long")
+    blocks = {}
+    for row in in_blocks(rows, "root", F.col("n"), 10).collect():
+        blocks.setdefault(tuple(row.block), set()).add(row.set)
+    assert [len(b) for key, b in blocks.items() if key[0] == 1] == [3]
+    big = [b for key, b in blocks.items() if key[0] == 2]
+    assert len(big) == 6 and max(map(len, big)) < 40
+    assert all(any({bytes([2, i]), bytes([2, j])} <= b for b in big) for i in range(40) for j in range(i))
