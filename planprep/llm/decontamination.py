@@ -23,8 +23,13 @@ from xxhash import xxh64_intdigest
 
 from planprep.llm.common import id_and_text, keep_rows, mixed
 
-#: Five words each; the gaps let a hit straddle words that were replaced.
-MASKS = ("11111", "111101", "101111", "1101011", "11001011")
+#: Four words each, within a window of five.  Whichever word of the window was
+#: replaced, one of these fits the other four.
+MASKS = ("1111", "11101", "11011", "10111")
+#: Words beside a hit that are compared before the whole item is.
+NEAR = 15
+#: Alignments that are compared at a time.
+ALIGNMENTS = 50_000
 #: Most words of benchmark text that are sent to the tasks at once.
 BLOCK_WORDS = 1_000_000
 MATCH = "doc_id long, item_id long, item_words int, length int, matched int, at int"
@@ -50,34 +55,61 @@ class SeedIndex:
     A document matches an item if they agree, word by word, in at least
     ``share`` of a stretch of ``min_words`` words or of the whole item if it is
     shorter.  Items with fewer than five words match nothing.
+
+    With a ``share`` of 0.8 or more, no match is missed: cut such a stretch into
+    pieces of five to nine words, and in one of them at most one word differs,
+    so a mask fits there.  In the same way, one piece of 10 to 19 words
+    has that share of equal words.  It lies near the hit, which is how chance
+    hits of common words are told apart without comparing whole items.
     """
 
     def __init__(self, items: list[tuple[int | None, str]], min_words: int = 12, share: float = 0.8):
-        self.min_words, self.share = min_words, share
+        self.min_words, self.share = max(5, min_words), share
         self.items = [(item, word_hashes(text)) for item, text in items]
+        sizes = np.array([len(words) for _, words in self.items])
+        #: All items end to end, which item each word is of, and where each starts.
+        self.words = np.concatenate([words for _, words in self.items])
+        self.owner, self.starts = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
+        self.enough = np.ceil(share * np.minimum(sizes, min(10, self.min_words)) - 1e-9)
+        self.padded = np.pad(self.words, NEAR + 5)
         self.tables = []
         for mask in MASKS:
-            found = [seeds(words, mask) for _, words in self.items]
-            owner = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            place = np.concatenate([np.arange(len(f)) for f in found])
-            found = np.concatenate(found)
-            order = np.argsort(found)
+            found = seeds(self.words, mask)
+            first, last = self.owner[:len(found)], self.owner[len(mask) - 1:]
+            place = np.flatnonzero((first == last) & (sizes[first] >= 5))
+            place = place[np.argsort(found[place])]
             # Two bits of a hash rule out nearly all positions before the search.
             filled = np.zeros(1 << 22, bool)
-            filled[found >> np.uint64(42)] = True
-            self.tables.append((mask, filled, found[order], owner[order], place[order]))
+            filled[found[place] >> np.uint64(42)] = True
+            self.tables.append((filled, found[place], place))
+
+    def hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places in the items and in ``words`` where a mask finds the same
+        words, at most ``ALIGNMENTS`` at a time, however common a seed is."""
+        for mask, (filled, table, place) in zip(MASKS, self.tables):
+            found = seeds(words, mask)
+            at = np.flatnonzero(filled[found >> np.uint64(42)])
+            first = np.searchsorted(table, found[at])
+            stops = np.cumsum(np.searchsorted(table, found[at], "right") - first)
+            for start in range(0, int(stops[-1]) if len(stops) else 0, ALIGNMENTS):
+                n = np.arange(start, min(start + ALIGNMENTS, int(stops[-1])))
+                hit = np.searchsorted(stops, n, "right")
+                before = np.where(hit > 0, stops[hit - 1], 0)
+                yield place[first[hit] + n - before], at[hit]
 
     def matches(self, text: str) -> list[tuple]:
         """Per item found in ``text``: its id and number of words, the length
         and number of equal words of the best stretch, and where that starts."""
         words = word_hashes(text)
+        padded = np.pad(words, NEAR + 5, constant_values=1)
         lines = set()
-        for mask, filled, table, owner, place in self.tables:
-            found = seeds(words, mask)
-            at = np.flatnonzero(filled[found >> np.uint64(42)])
-            first, last = np.searchsorted(table, found[at]), np.searchsorted(table, found[at], "right")
-            for i, a, b in zip(at[first < last].tolist(), first[first < last].tolist(), last[first < last].tolist()):
-                lines.update(zip(owner[a:b].tolist(), (i - place[a:b]).tolist()))
+        for place, at in self.hits(words):
+            equal = np.zeros(len(at), np.int64)
+            for i in range(5, 2 * NEAR + 10):  # from NEAR words before the hit to NEAR + 4 after its start
+                equal += self.padded[place + i] == padded[at + i]
+            near = equal >= self.enough[self.owner[place]]
+            item = self.owner[place[near]]
+            lines.update(zip(item.tolist(), (at[near] - place[near] + self.starts[item]).tolist()))
         best: dict[int, tuple] = {}
         for item, shift in lines:
             if (found := self.stretch(self.items[item][1], words, shift)) and found > best.get(item, (0,)):

@@ -1,8 +1,10 @@
 import random
+import time
+from itertools import combinations
 
 import pytest
 
-from planprep.llm.decontamination import benchmark_matches, without_benchmark
+from planprep.llm.decontamination import SeedIndex, benchmark_matches, without_benchmark
 
 
 def words(rng, n):
@@ -57,3 +59,48 @@ def test_odd_rows(odd_docs, planted):
     assert benchmark_matches(odd_docs, items.limit(0)).count() == 0
     assert without_benchmark(odd_docs, items).count() == odd_docs.count()
     assert without_benchmark(odd_docs, items).columns == odd_docs.columns
+
+
+@pytest.mark.parametrize("length", [5, 6, 7, 9, 10, 11, 12, 14, 15, 16])
+def test_no_pattern_of_replaced_words_is_missed(length):
+    item = words(random.Random(length), length)
+    index = SeedIndex([(1, " ".join(item))])
+    for replaced in combinations(range(length), length // 5):
+        text = " ".join("changed" if i in replaced else w for i, w in enumerate(item))
+        assert index.matches(f"some words before {text} and after"), replaced
+
+
+def matches_of_all_alignments(items, text, min_words=12):
+    """The numbers of the items that agree in enough words of a long enough
+    stretch, by trying every stretch of every alignment."""
+    found = set()
+    for n, item in enumerate(items):
+        least = min(min_words, len(item))
+        for shift in range(-len(item), len(text)) if least >= 5 else ():
+            start, stop = max(0, shift), min(len(text), shift + len(item))
+            same = [text[i] == item[i - shift] for i in range(start, stop)]
+            if any(5 * sum(same[a:b]) >= 4 * (b - a) for a in range(len(same)) for b in range(a + least, len(same) + 1)):
+                found.add(n)
+    return found
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_equals_a_search_of_all_alignments(seed):
+    rng = random.Random(seed)
+    items = [rng.choices("abc" if seed % 2 else "abcdefgh", k=rng.choice([0, 1, 4, 5, 6, 8, 11, 12, 17, 26]))
+             for _ in range(25)]
+    index = SeedIndex([(n, " ".join(item)) for n, item in enumerate(items)])
+    for _ in range(12):
+        text = rng.choices("abcdefgh", k=rng.randrange(25))
+        for item in rng.sample(items, 2):
+            text += [rng.choice("abcdefgh") if rng.random() < 0.2 else w for w in item]
+        assert {m[0] for m in index.matches(" ".join(text))} == matches_of_all_alignments(items, text)
+
+
+def test_a_phrase_that_all_items_share_costs_little():
+    rng = random.Random(8)
+    phrase = "which of the following is"
+    index = SeedIndex([(n, f"{phrase} {' '.join(words(rng, 12))}") for n in range(20_000)])
+    began = time.monotonic()
+    assert index.matches(f"some text before {phrase} another thing " * 20) == []
+    assert time.monotonic() - began < 10
