@@ -134,8 +134,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     "n_tokens": ends - starts, "ids_crc32": [zlib.crc32(ids[a:b]) for a, b in zip(starts, ends)]})
 
     rows = files.mapInPandas(documents, "part int, segment int, doc_id long, start long, n_tokens long, ids_crc32 long")
-    before = Window.orderBy("part", "segment").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = files.select("part", "segment", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("offset"))
+    # Running sums within each part, then over the parts, of which there is one per task that wrote.
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    sizes = files.select("part", "segment", "n_ids")
+    within = sizes.withColumn("within", F.sum("n_ids").over(before.partitionBy("part").orderBy("segment")))
+    parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
+    parts = parts.select("part", F.sum("n_ids").over(before.orderBy("part")).alias("parts"))
+    offsets = within.join(parts, "part").select(
+        "part", "segment", (F.coalesce("within", F.lit(0)) + F.coalesce("parts", F.lit(0))).alias("offset"))
     return (rows.join(offsets, ["part", "segment"])
             .select("doc_id", (F.col("start") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32"))
 

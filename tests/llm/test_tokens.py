@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from planprep.llm.encoding import TextEncoder, tokenizer_file
 from planprep.llm.packing import pack, packed_sequences, step_groups
-from planprep.llm.token_files import Boundaries, encoded_documents
+from planprep.llm.token_files import Boundaries, encoded_documents, read_token_files, write_token_files
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,15 @@ def test_token_files_give_every_document_its_place(odd_docs, odd_texts, ids_of):
     assert found == expected
 
 
+def test_places_continue_over_parts_and_segments(spark, tmp_path, ids_of):
+    docs = spark.range(300).selectExpr("299 - id AS doc_id", "repeat('word ', CAST(id % 11 AS INT)) AS text")
+    write_token_files(docs.repartition(5), f"{tmp_path}/ids", tokenizer_file(), segment_ids=50)
+    found = read_token_files(spark, f"{tmp_path}/ids").orderBy("doc_id").collect()
+    sizes = [len(ids_of("word " * ((299 - i) % 11))) for i in range(300)]
+    assert [(r.start, r.n_tokens) for r in found] == list(zip([0, *np.cumsum(sizes)[:-1].tolist()], sizes))
+    assert spark.read.parquet(f"{tmp_path}/ids").count() > 20
+
+
 def test_packing_places_every_token_once(odd_docs, odd_texts, ids_of):
     texts = dict(odd_texts)
     rows = packed_sequences(odd_docs, tokenizer_file(), context=256).collect()
