@@ -20,15 +20,14 @@ def orphan_ids(stream: DataFrame, dimension: DataFrame, key: str = "PRODUCT_ID",
                stamp: str = "MODIFIED_DTTM") -> DataFrame:
     """Running count and first stamp of stream ids missing from a dimension.
 
-    A stream-static anti join (Spark sizes the static side and broadcasts it
-    only if its statistics allow) feeding a streaming aggregation whose
-    partial step runs before the shuffle.
+    Rows are counted per id, partly before the shuffle, and only the counts
+    meet a large dimension, so no task gets all rows of a frequent id.  Where
+    the dimension can be broadcast, Spark drops known ids before counting.
     """
     known = dimension.select(key).where(F.col(key).isNotNull()).distinct()
-    return (stream.where(F.col(key).isNotNull())
-            .join(known, key, "left_anti")
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("ROW_COUNT"), F.min(stamp).alias("FIRST_MODIFIED_DTTM")))
+    counts = (stream.where(F.col(key).isNotNull()).groupBy(key)
+              .agg(F.count(F.lit(1)).alias("ROW_COUNT"), F.min(stamp).alias("FIRST_MODIFIED_DTTM")))
+    return counts.join(known, key, "left_anti")
 
 
 def period_counts(stream: DataFrame, date: str = "PERIOD_DT") -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from planprep.jobs import forecast, quality
 from planprep.operators import disaggregate as dis
 from planprep.sources.tables import TableSet
+from planprep.streaming.checks import orphan_ids
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 PAIRWISE = ("BroadcastNestedLoopJoin", "CartesianProduct")
@@ -58,3 +59,17 @@ def test_cross_consistency_is_one_shuffle_per_suite(spark, sf001):
 def test_cross_consistency_scans_each_table_once(spark, sf001):
     text = plan(quality.cross_consistency_standard(spark, sf001))
     assert text.count("FileScan") == 7, text
+
+
+def test_orphan_ids_are_counted_before_they_meet_a_large_dimension(spark):
+    rows = spark.range(9000).selectExpr("IF(id % 3 = 0, 7, id % 5) AS PRODUCT_ID",
+                                        "timestamp_seconds(id) AS MODIFIED_DTTM")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = orphan_ids(rows, spark.range(5).selectExpr("id AS PRODUCT_ID"))
+        text = found._jdf.queryExecution().optimizedPlan().toString()
+        assert [(r.PRODUCT_ID, r.ROW_COUNT) for r in found.collect()] == [(7, 3000)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert text.index("Join LeftAnti") < text.index("min(MODIFIED_DTTM")  # the tree's root comes first
