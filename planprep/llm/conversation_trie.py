@@ -113,7 +113,8 @@ def conversation_trie(turns: DataFrame, ids: DataFrame | None = None) -> tuple[D
         "conv_id", "turn", *[F.coalesce(turns[c], F.lit("")).alias(c) for c in ("role", "text")])
     ids = (turns if ids is None else ids.filter("conv_id IS NOT NULL")).select("conv_id").distinct()
     marks = gathered(turns, ["conv_id"], ["turn", "role", "text"]).select(
-        "conv_id", F.unhex(F.md5(F.concat_ws("\0", "role", "text"))).alias("digest"),
+        # The role's length tells where it ends, whatever characters follow.
+        "conv_id", F.unhex(F.md5(F.concat_ws(":", F.length("role").cast("string"), "role", "text"))).alias("digest"),
         F.octet_length("text").cast("long").alias("size"))
     steps = stored(per_group(marks, prefixes, "conv_id long, depth long, key binary, before binary, size long, ended boolean"),
                    "trie_prefixes")

@@ -38,6 +38,13 @@ def test_small_trie(spark):
         (3, 3, 2), (5, 3, 2), (7, 3, 1), (8, 8, 2), (9, 3, 0)]
 
 
+def test_a_null_character_does_not_move_the_end_of_a_role(spark):
+    # Made-up turns that read alike once role and text are joined by a null character.
+    turns = [(1, 1, "a", "b\0c"), (2, 1, "a\0b", "c")]
+    nodes, _ = conversation_trie(spark.createDataFrame(turns, COLUMNS))
+    assert sorted((r.conv_id, r.depth, r.n_convs) for r in nodes.collect()) == [(1, 0, 2), (1, 1, 1), (2, 1, 1)]
+
+
 def test_no_conversations(spark):
     for table in conversation_trie(spark.createDataFrame([], COLUMNS)):
         assert table.count() == 0
