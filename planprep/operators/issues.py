@@ -8,8 +8,11 @@ summarise a canonical table by type, table and severity.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -132,8 +135,9 @@ def issue_counts(issues: DataFrame) -> DataFrame:
 def first_issues(issues: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` issues per warning type and table in review order: all
     that samples and previews of up to ``n`` rows need."""
-    w = Window.partitionBy("WARNING_TYPE", "INPUT_TABLE").orderBy(*_review_order(["WARNING"]))
-    return issues.withColumn("__no", F.row_number().over(w)).where(F.col("__no") <= n).drop("__no")
+    kind = ["WARNING_TYPE", "INPUT_TABLE"]
+    w = Window.partitionBy(*kind).orderBy(*_review_order(["WARNING"]))
+    return _candidates(issues, kind, ["WARNING"], n).withColumn("__no", F.row_number().over(w)).where(F.col("__no") <= n).drop("__no")
 
 
 def _total(issues: DataFrame, where: Column | None = None) -> Column:
@@ -177,19 +181,40 @@ def top_issue_tables(issues: DataFrame, n: int = 5) -> DataFrame:
                       "INPUT_TABLE", "ISSUE_COUNT")
 
 
+def _review_columns(first: Sequence[str]) -> list[str]:
+    return [*first, *[c for c in ISSUE_COLUMNS if c not in first]]
+
+
 def _review_order(first: Sequence[str]) -> list[Column]:
-    rest = [c for c in ISSUE_COLUMNS if c not in first]
-    return [F.col(c).asc_nulls_last() for c in list(first) + rest]
+    return [F.col(c).asc_nulls_last() for c in _review_columns(first)]
+
+
+def _candidates(issues: DataFrame, kind: Sequence[str], first: Sequence[str], n: int) -> DataFrame:
+    """``issues`` without rows that ``n`` others of their ``kind`` precede in
+    the same batch.  A window over the rest sorts a few rows for each batch, not
+    every issue of a task."""
+    order = [(c, "ascending") for c in _review_columns([*kind, *first])]
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.take(pc.sort_indices(batch, sort_keys=order, null_placement="at_end"))
+            early = np.arange(len(rows)) < n
+            for c in kind:
+                codes = rows.column(c).dictionary_encode(null_encoding="encode").indices.to_numpy()
+                early[n:] |= codes[n:] != codes[:max(len(codes) - n, 0)]
+            yield rows.filter(pa.array(early))
+
+    return issues.mapInArrow(kept, issues.schema)
 
 
 def issue_samples(issues: DataFrame, per_type: int = 3) -> DataFrame:
     """The first ``per_type`` issues of each warning type.
 
-    Spark pushes the per-type limit below the shuffle (a partial window group
-    limit), so each task forwards at most ``per_type`` rows per type.
+    Each task forwards at most ``per_type`` rows per type, and never holds or
+    sorts all its issues.
     """
     w = Window.partitionBy("WARNING_TYPE").orderBy(*_review_order(["INPUT_TABLE", "WARNING"]))
-    ranked = issues.withColumn("SAMPLE_NO", F.row_number().over(w).cast("int"))
+    ranked = _candidates(issues, ["WARNING_TYPE"], ["INPUT_TABLE", "WARNING"], per_type).withColumn("SAMPLE_NO", F.row_number().over(w).cast("int"))
     return (ranked.where(F.col("SAMPLE_NO") <= per_type)
             .select("WARNING_TYPE", "SAMPLE_NO", "INPUT_TABLE", "WARNING"))
 

@@ -7,7 +7,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 from planprep.jobs import quality, sql_text
-from planprep.operators.issues import issue_changes
+from planprep.operators.issues import first_issues, issue_changes, issue_samples
 from planprep.sources.tables import load_csv
 from tests.conftest import Rows, assert_same_rows, duck, normalized, spark_rows
 
@@ -68,3 +68,10 @@ def test_changes_of_all_rule_kinds_equal_those_of_two_runs(spark, sf001):
 def test_rules_without_the_changed_table_do_not_run(spark, sf001):
     plan = quality.dq_issue_changes(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "PROMO_PRICE" not in plan
+
+
+def test_samples_sort_a_few_issues_of_each_batch(spark, sf001):
+    issues = quality.demo_issues(spark, sf001)
+    for found in (issue_samples(issues), first_issues(issues)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "Sort [" in plan and "Sort [" not in plan[plan.index("MapInArrow"):]
