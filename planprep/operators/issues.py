@@ -110,11 +110,11 @@ def issue_changes(previous: DataFrame, current: DataFrame) -> DataFrame:
     counts.  One grouped union, so repeats shrink before the shuffle.
     """
     columns = issue_schema().fieldNames()
-    both = (previous.select(*columns, F.lit("resolved").alias("STATUS"))
-            .unionByName(current.select(*columns, F.lit("new").alias("STATUS"))))
-    return (both.groupBy(*columns)
-            .agg(F.min("STATUS").alias("STATUS"), F.max("STATUS").alias("__other"), F.count("*").alias("ISSUE_COUNT"))
-            .where("STATUS = __other").drop("__other"))
+    both = previous.select(*columns, F.lit(1).alias("__run")).unionByName(current.select(*columns, F.lit(2).alias("__run")))
+    # A number for the run, unlike a text, lets Spark aggregate without sorting.
+    return (both.groupBy(*columns).agg(F.bit_or("__run").alias("__runs"), F.count("*").alias("ISSUE_COUNT"))
+            .where("__runs <> 3")
+            .select(*columns, F.when(F.col("__runs") == 1, "resolved").otherwise("new").alias("STATUS"), "ISSUE_COUNT"))
 
 
 # ---------------------------------------------------------------- reports

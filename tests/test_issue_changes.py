@@ -70,6 +70,22 @@ def test_rules_without_the_changed_table_do_not_run(spark, sf001):
     assert "PROMO_PRICE" not in plan
 
 
+def test_changes_with_keys_that_issues_do_not_show_equal_those_of_two_runs(spark, sf001):
+    from planprep.plans.suite import CROSS, Rule, run_suite, suite_changes
+    from planprep.sources.tables import TableSet
+
+    late = "PERIOD_DT >= DATE '2024-03-01'"
+    rules = [Rule(CROSS, "in_sell_out", other_table="in_promo"), Rule(CROSS, "in_promo", other_table="in_sell_out")]
+    earlier, tables = TableSet(spark, sf001, where={"in_sell_out": f"NOT ({late})"}), TableSet(spark, sf001)
+    previous, current = (run_suite(spark, t, rules).issues for t in (earlier, tables))
+    assert_same_rows(suite_changes(spark, tables, rules, "in_sell_out", late), spark_rows(issue_changes(previous, current)))
+
+
+def test_changes_are_found_without_sorting_all_issues(spark, sf001):
+    plan = quality.dq_issue_changes(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+
+
 def test_samples_sort_a_few_issues_of_each_batch(spark, sf001):
     issues = quality.demo_issues(spark, sf001)
     for found in (issue_samples(issues), first_issues(issues)):
