@@ -3,22 +3,71 @@
 A byte-level BPE splits a text into words before it merges, and a single space
 between two non-space characters always begins a new word.  So each distinct
 word needs encoding only once, and the ids of a text are those of its words in
-order.
+order.  The marks after a word and a line break within it are encoded apart, so
+that "end", "end." and "end,\\nso" share their work.
 """
 
 from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
-
 #: A single space between two non-space characters.
 CUT = re.compile(r" (?=\S)(?<!\s )")
 #: White space next to a space, where a text can't be split at every space.
-WIDE = re.compile(r" \s|[^\S ] | \Z")
+WIDE = re.compile(r" (?:\s|\Z|(?<=\s\s))")
+#: Letters that the tokenizer's own word rule knows as such.
+LATIN = "".join(c for c in map(chr, [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0x250)]) if c.isalpha())
+#: Letters, perhaps after a line break; then marks (no apostrophe), then perhaps one more line.
+SIMPLE = re.compile(rf"(\n?)([{LATIN}]+)([!-&(-/:-@\[-`{{-~]*)(\n\S+)?").fullmatch
+
+
+class Words(dict):
+    """The ids of words that follow a space, and of those that begin with a
+    line break, each encoded when first asked for.  At most ``limit`` are
+    remembered; those not used for long go first."""
+
+    def __init__(self, tokenizer, limit: int):
+        self.tokenizer, self.half, self.older = tokenizer, limit // 2, {}
+        self.model = tokenizer.model
+        self.marks = lru_cache(maxsize=10_000)(self.whole)
+        as_bytes = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.letters = str.maketrans({c: as_bytes(c)[0][0] for c in LATIN})
+        added = [token.content.strip() for token in tokenizer.get_added_tokens_decoder().values()]
+        self.simple = tokenizer.normalizer is None and not any(SIMPLE("a" + token) for token in added)
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word) or self.encoded(word)
+        if len(self) >= self.half:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
+
+    def whole(self, text: str) -> bytes:
+        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def encoded(self, word: str) -> bytes:
+        """Nothing merges across the marks after a word or across a single line
+        break, and letters alone go to the model without further splitting."""
+        found = SIMPLE(word) if self.simple else None
+        if not found:
+            return self.whole(word if word[:1] == "\n" else " " + word)
+        broken, letters, marks, rest = found.groups()
+        if marks or rest:
+            return self[broken + letters] + (self.marks(marks) if marks else b"") + (self[rest] if rest else b"")
+        if not letters.isascii():
+            letters = letters.translate(self.letters)
+        if broken:
+            return self.marks(broken) + packed([token.id for token in self.model.tokenize(letters)])
+        return packed([token.id for token in self.model.tokenize("Ġ" + letters)])
+
+
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class TextEncoder:
@@ -30,25 +79,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.max_words = max_words
-        self.known: dict[str, bytes] = {}  # by the word that follows a space
-        size = self.tokenizer.get_vocab_size()
-        self.starts_word = np.array([(self.tokenizer.id_to_token(i) or "").startswith("Ġ") for i in range(size)])
-
-    def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words, 100 plain ones at a time: the ids of each begin
-        with the only one that holds its space."""
-        spaced = [w for w in words if " " in w]
-        self.known.update(zip(spaced, (ids.tobytes() for ids in self._ids([" " + w for w in spaced]))))
-        plain = list(words.difference(spaced))
-        groups = [plain[i:i + 100] for i in range(0, len(plain), 100)]
-        for group, ids in zip(groups, self._ids([" " + " ".join(g) for g in groups])):
-            ends = [*(4 * np.flatnonzero(self.starts_word[ids])).tolist(), 4 * len(ids)]
-            data = ids.tobytes()
-            self.known.update(zip(group, (data[a:b] for a, b in zip(ends, ends[1:]))))
+        self.known = Words(self.tokenizer, max_words)
 
     def encode(self, texts: Iterable[str], batch_chars: int = 2_000_000) -> Iterator[bytes]:
         """The ids of each text, working on about ``batch_chars`` at a time."""
@@ -62,15 +93,8 @@ class TextEncoder:
         yield from self._encode(batch)
 
     def _encode(self, batch: list[list[str]]) -> list[bytes]:
-        firsts = self._ids([words.pop(0) for words in batch]) if batch else []
-        words = set().union(*batch)
-        new = words - self.known.keys()
-        if len(self.known) + len(new) > self.max_words:
-            self.known.clear()
-            new = words
-        self._learn(new)
         get = self.known.__getitem__
-        return [first.tobytes() + b"".join(map(get, rest)) for first, rest in zip(firsts, batch)]
+        return [self.known.whole(words.pop(0)) + b"".join(map(get, words)) for words in batch]
 
 
 @lru_cache(maxsize=2)

@@ -30,6 +30,25 @@ def test_word_by_word_encoding_equals_whole_texts(ids_of):
         assert np.frombuffer(ids, "<u4").tolist() == ids_of(text)[:-1], text
 
 
+def test_a_word_is_encoded_once_whatever_marks_follow(ids_of, monkeypatch):
+    encoder, seen = TextEncoder(tokenizer_file()), []
+    whole = encoder.known.whole
+    monkeypatch.setattr(encoder.known, "whole", lambda text: seen.append(text) or whole(text))
+    text = "So größer, größer. größer!?\nUnd größer größer,\nUnd, don't größer"
+    ids, = encoder.encode([text])
+    assert np.frombuffer(ids, "<u4").tolist() == ids_of(text)[:-1]
+    assert seen == ["So", " don't"]
+
+
+def test_added_tokens_of_letters_or_marks_are_found_within_words(tmp_path):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    tokenizer.add_tokens(["###", "Turn"])
+    tokenizer.save(f"{tmp_path}/more.json")
+    text = "a word### inTurn Turn, end"
+    ids, = TextEncoder(f"{tmp_path}/more.json").encode([text])
+    assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text).ids
+
+
 @pytest.mark.parametrize("steps", [[1], [1] * 700, [5, 1, 100_000, 3], list(range(1, 3000))])
 def test_boundaries_round_trip(steps):
     values = np.cumsum(steps)
